@@ -204,3 +204,48 @@ def price_quantiles_approx(lines: DataFrame, year_min: int = YEAR_MIN, year_max:
         .alias("i", "qv"), "provider_count"
     ).select("hcpcs_code", "data_year", F.col("qv.q").cast("double").alias("q"),
              F.col("qv.v").cast("double").alias("payment_at_q"), "provider_count")
+
+
+def _price_variation_sql() -> str:
+    from caremart.sources.partb import PARTB_LINES_SQL
+    return f"""
+WITH lines AS ({PARTB_LINES_SQL}),
+base AS (SELECT * FROM lines WHERE data_year BETWEEN 2020 AND 2022 AND provider_state IS NOT NULL),
+prov AS (
+  SELECT hcpcs_code, provider_state, data_year, rendering_npi,
+         CAST(sum(total_medicare_payment) AS DOUBLE) / CAST(sum(number_of_services) AS DOUBLE) AS price
+  FROM base GROUP BY ALL
+  HAVING sum(number_of_services) > 0 AND sum(total_medicare_payment) IS NOT NULL),
+stats AS (
+  SELECT hcpcs_code, provider_state, data_year, count(*) AS provider_count,
+         CAST(round(CAST(avg(price) AS DECIMAL(38,8)), 2) AS DECIMAL(18,2)) AS avg_payment,
+         CAST(round(CAST(min(price) AS DECIMAL(38,8)), 2) AS DECIMAL(18,2)) AS min_payment,
+         CAST(round(CAST(max(price) AS DECIMAL(38,8)), 2) AS DECIMAL(18,2)) AS max_payment,
+         CAST(round(CAST(stddev_samp(price) AS DECIMAL(38,8)), 2) AS DECIMAL(18,2)) AS stddev_payment,
+         CAST(round(CAST(quantile_cont(price, 0.25) AS DECIMAL(38,8)), 2) AS DECIMAL(18,2)) AS p25_payment,
+         CAST(round(CAST(quantile_cont(price, 0.75) AS DECIMAL(38,8)), 2) AS DECIMAL(18,2)) AS p75_payment
+  FROM prov GROUP BY ALL),
+descs AS (
+  SELECT hcpcs_code, provider_state, data_year, hcpcs_description,
+         row_number() OVER (PARTITION BY hcpcs_code, provider_state, data_year
+                            ORDER BY count(*) DESC, hcpcs_description) AS rn
+  FROM base WHERE hcpcs_description IS NOT NULL
+  GROUP BY hcpcs_code, provider_state, data_year, hcpcs_description),
+totals AS (
+  SELECT hcpcs_code, provider_state, data_year,
+         CAST(sum(number_of_services) AS DECIMAL(22,1)) AS total_services,
+         CAST(sum(total_medicare_payment) AS DECIMAL(28,2)) AS total_medicare_payment
+  FROM base GROUP BY ALL)
+SELECT s.hcpcs_code, d.hcpcs_description, s.provider_state, s.data_year, s.provider_count,
+       t.total_services, t.total_medicare_payment, s.avg_payment, s.min_payment, s.max_payment,
+       s.stddev_payment, s.p25_payment, s.p75_payment,
+       CAST(CASE WHEN s.avg_payment > 0 THEN round(CAST(s.stddev_payment AS DOUBLE) / CAST(s.avg_payment AS DOUBLE), 4) END
+            AS DECIMAL(10,4)) AS coefficient_of_variation
+FROM stats s JOIN totals t USING (hcpcs_code, provider_state, data_year)
+LEFT JOIN descs d ON d.hcpcs_code = s.hcpcs_code AND d.provider_state = s.provider_state
+                 AND d.data_year = s.data_year AND d.rn = 1
+"""
+
+
+# Reference SQL (DuckDB, over the raw table ``partb_services``) of ``price_variation``.
+PRICE_VARIATION_SQL = _price_variation_sql()

@@ -143,3 +143,37 @@ def load(raw: DataFrame, run_id: int = -1, min_rows: int = 0, max_rows: int = 1
 def conformed_lines(raw: DataFrame) -> DataFrame:
     """The typed, de-duplicated, quarantine-filtered service lines."""
     return load(raw).lines
+
+
+def _lines_sql() -> str:
+    from caremart.functions import sql_text as S
+    svc = S.number("number_of_services")
+    totals = ",\n       ".join(
+        f"CAST(round_even(TRY_CAST({S.number('avg_' + n)} AS DECIMAL(24,12)) * "
+        f"TRY_CAST({svc} AS DECIMAL(13,2)), 2) AS DECIMAL(18,2)) AS total_{n}" for n in AVERAGES)
+    avgs = ",\n       ".join(
+        f"CAST(round_even({S.number('avg_' + n)}, 2) AS DECIMAL(18,2)) AS avg_{n}" for n in AVERAGES)
+    state = S.upper_clean("provider_state")
+    return f"""
+SELECT {S.npi('rendering_npi')} AS rendering_npi,
+       {S.clean('entity_type', S.NA)} AS entity_type,
+       {S.upper_clean('hcpcs_code')} AS hcpcs_code,
+       {S.clean('hcpcs_description', S.NA)} AS hcpcs_description,
+       {S.clean('hcpcs_drug_indicator', S.NA)} AS hcpcs_drug_indicator,
+       {S.clean('place_of_service', S.NA)} AS place_of_service,
+       CAST(round_even({svc}, 1) AS DECIMAL(12,1)) AS number_of_services,
+       {S.count('number_of_beneficiaries')} AS number_of_beneficiaries,
+       {avgs},
+       {totals},
+       {S.clean('provider_type', S.NA)} AS provider_type,
+       {state} AS provider_state,
+       {S.state_fips_case(state)} AS state_fips,
+       {S.clean('provider_zip5', S.NA)} AS provider_zip5,
+       CAST(data_year AS INTEGER) AS data_year
+FROM (SELECT DISTINCT * FROM partb_services) raw
+WHERE {S.upper_clean('hcpcs_code')} IS NOT NULL AND {S.npi('rendering_npi')} IS NOT NULL
+"""
+
+
+# Reference SQL (DuckDB, over the raw table ``partb_services``): the loaded service lines.
+PARTB_LINES_SQL = _lines_sql()
