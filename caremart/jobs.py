@@ -155,3 +155,68 @@ def load_procedure_fees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_drg_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models(spark, data_dir).drg_weights
+
+
+def distinct_prescribers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    from caremart.plans import opioids
+    return opioids.distinct_prescribers_approx(Models(spark, data_dir).partd_lines)
+
+
+# ------------------------------------------------------------------ geography
+def load_geo_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Models(spark, data_dir).geo
+
+
+def state_spending_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Models(spark, data_dir).state_spending_benchmarks
+
+
+def state_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Models(spark, data_dir).state_health_summary
+
+
+def state_spending_variation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Models(spark, data_dir).state_spending_variation
+
+
+def state_spending_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2022's states ranked by spending index, all regions."""
+    from caremart.plans import geography
+    return geography.spending_ranking(Models(spark, data_dir).state_spending_variation, 2022)
+
+
+def national_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Models(spark, data_dir).national_kpis
+
+
+# -------------------------------------------------------------------- opioids
+def opioid_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Models(spark, data_dir).opioid_by_state
+
+
+def opioid_prescriber_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Models(spark, data_dir).opioid_prescriber_ranks
+
+
+def opioid_top_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2022's top 100 opioid prescribers, all states."""
+    from caremart.plans import opioids
+    return opioids.top_prescribers(Models(spark, data_dir).opioid_prescriber_ranks, 2022)
+
+
+# ------------------------------------------------------------------ integrity
+def check_npi_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of service and prescription rows whose NPI is in the registry; orphan NPIs."""
+    from caremart.operators import integrity
+    raw = Models(spark, data_dir).raw
+    return integrity.npi_references(
+        {"partb_services": (raw.partb_services, "rendering_npi"),
+         "partd_prescriptions": (raw.partd_prescriptions, "prescriber_npi")},
+        raw.provider_registry)
+
+
+def row_count_delta_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    from caremart.operators import integrity
+    raw = Models(spark, data_dir).raw
+    return integrity.row_count_delta({"partb_services": raw.partb_services,
+                                      "partd_prescriptions": raw.partd_prescriptions})

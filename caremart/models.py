@@ -129,3 +129,42 @@ class Models:
     def procedure_trends(self) -> DataFrame:
         from caremart.plans import procedures
         return procedures.trends(self.procedure_utilization, self.fees)
+
+    # ------------------------------------------------------------- geography
+    @cached_property
+    def geo(self) -> DataFrame:
+        from caremart.sources import geography
+        return geography.conform(self.raw.geo_spending)
+
+    @cached_property
+    def state_spending_benchmarks(self) -> DataFrame:
+        from caremart.plans import geography
+        return geography.spending_benchmarks(self.geo, self.year_min, self.year_max)
+
+    @cached_property
+    def state_health_summary(self) -> DataFrame:
+        from caremart.plans import geography
+        return geography.state_health_summary(self.state_spending_benchmarks, self.services_by_year,
+                                              self.prescriptions_by_year)
+
+    @cached_property
+    def state_spending_variation(self) -> DataFrame:
+        from caremart.plans import geography
+        return geography.spending_variation(self.geo, self.services_by_year, self.year_min, self.year_max)
+
+    @cached_property
+    def national_kpis(self) -> DataFrame:
+        from caremart.plans import geography
+        return geography.national_kpis(self.services_by_year, self.prescriptions_by_year, self.geo,
+                                       self.year_min, self.year_max)
+
+    # ---------------------------------------------------------------- opioids
+    @cached_property
+    def opioid_by_state(self) -> DataFrame:
+        from caremart.plans import opioids
+        return opioids.by_state(self.prescriptions_by_year)
+
+    @cached_property
+    def opioid_prescriber_ranks(self) -> DataFrame:
+        from caremart.plans import opioids
+        return opioids.prescriber_ranks(self.prescriptions_by_year, self.active_providers)
