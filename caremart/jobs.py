@@ -220,3 +220,69 @@ def row_count_delta_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = Models(spark, data_dir).raw
     return integrity.row_count_delta({"partb_services": raw.partb_services,
                                       "partd_prescriptions": raw.partd_prescriptions})
+
+
+# ---------------------------------------------------------------- facilities
+def load_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Models(spark, data_dir).facilities
+
+
+def load_inpatient_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Models(spark, data_dir).stays
+
+
+def load_cost_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Models(spark, data_dir).cost_reports
+
+
+def load_staffing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Models(spark, data_dir).staffing_days
+
+
+def hospital_discharges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Models(spark, data_dir).hospital_discharges
+
+
+def hospital_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Models(spark, data_dir).hospital_performance
+
+
+def hospital_charge_variation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Models(spark, data_dir).hospital_charge_variation
+
+
+def hospital_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2022's top 100 hospitals by discharges and stay lines by charge ratio."""
+    from caremart.plans import hospitals
+    m = Models(spark, data_dir)
+    return hospitals.rankings(m.hospital_performance, m.hospital_charge_variation)
+
+
+def facility_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Models(spark, data_dir).facility_financials
+
+
+def facility_financial_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2022's post-acute cost reports by operating revenue."""
+    from caremart.plans import hospitals
+    m = Models(spark, data_dir)
+    return hospitals.financial_ranking(m.facility_financials, m.facilities, year=2022)
+
+
+def facility_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry record and latest cost report of the facility with the smallest CCN."""
+    from pyspark.sql import functions as F
+    from caremart.plans import hospitals
+    m = Models(spark, data_dir)
+    first = m.facilities.agg(F.min("ccn")).first()[0] or "000000"
+    return hospitals.facility_lookup(m.facilities, m.facility_financials_all, first)
+
+
+def nursing_home_staffing_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Models(spark, data_dir).nursing_home_staffing_quarterly
+
+
+def dashboard_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    from caremart.plans import hospitals
+    m = Models(spark, data_dir)
+    return hospitals.dashboard_rollups(m.state_spending_variation, m.opioid_by_state, m.hospital_performance)

@@ -168,3 +168,62 @@ class Models:
     def opioid_prescriber_ranks(self) -> DataFrame:
         from caremart.plans import opioids
         return opioids.prescriber_ranks(self.prescriptions_by_year, self.active_providers)
+
+    # ------------------------------------------------------------- facilities
+    @cached_property
+    def facilities(self) -> DataFrame:
+        from caremart.sources import facilities
+        return facilities.conform_facilities(self.raw.facilities)
+
+    @cached_property
+    def stays_load(self):
+        from caremart.sources import facilities
+        return facilities.load_stays(self.raw.inpatient_stays, run_id=self.run_id)
+
+    @cached_property
+    def stays(self) -> DataFrame:
+        return self.stays_load.stays
+
+    @cached_property
+    def cost_reports(self) -> DataFrame:
+        from caremart.sources import facilities
+        return facilities.conform_cost_reports(self.raw.cost_reports, self.raw.cost_report_cells)
+
+    @cached_property
+    def staffing_load(self):
+        from caremart.sources import facilities
+        return facilities.load_staffing(self.raw.staffing_days, run_id=self.run_id)
+
+    @cached_property
+    def staffing_days(self) -> DataFrame:
+        return self.staffing_load.days
+
+    @cached_property
+    def hospital_discharges(self) -> DataFrame:
+        from caremart.plans import hospitals
+        return hospitals.discharges(self.stays, self.drg_weights, self.facilities, self.year_min, self.year_max)
+
+    @cached_property
+    def hospital_performance(self) -> DataFrame:
+        from caremart.plans import hospitals
+        return hospitals.performance(self.hospital_discharges, self.facilities)
+
+    @cached_property
+    def hospital_charge_variation(self) -> DataFrame:
+        from caremart.plans import hospitals
+        return hospitals.charge_variation(self.stays)
+
+    @cached_property
+    def facility_financials(self) -> DataFrame:
+        from caremart.plans import hospitals
+        return hospitals.financials(self.cost_reports, self.facilities)
+
+    @cached_property
+    def facility_financials_all(self) -> DataFrame:
+        from caremart.plans import hospitals
+        return hospitals.financials(self.cost_reports, self.facilities, kinds=None)
+
+    @cached_property
+    def nursing_home_staffing_quarterly(self) -> DataFrame:
+        from caremart.plans import hospitals
+        return hospitals.staffing_quarterly(self.staffing_days, self.year_min, self.year_max)
