@@ -64,3 +64,30 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         return current
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Ship this package to the Python workers (once per SparkContext).
+
+    Jobs that run Python on executors (grouped-map state, Arrow readers) need the package
+    importable there. When it is not installed on the cluster, it is zipped once and
+    distributed with ``addPyFile``.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_caremart_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix="caremart-pkg-"), "caremart.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(target)
+    sc._caremart_shipped = True

@@ -185,14 +185,14 @@ class StaffingLoad:
     quarantined: DataFrame
 
 
-def conform_staffing(df: DataFrame) -> DataFrame:
+def conform_staffing(df: DataFrame, carry=()) -> DataFrame:
     work_date = parse_date("work_date", "yyyyMMdd")
     cols = {"ccn": ccn(), "state": F.upper(clean("state")), "work_date": work_date,
             "mds_census": parse_count("mds_census"), "submitted_at": F.col("submitted_at"),
             "data_year": F.year(work_date)}
     for h in HOURS:
         cols[h] = round_even(parse_number(h), 2, "decimal(10,2)")
-    return df.select(*[cols[c].alias(c) for c in STAFFING_COLUMNS])
+    return df.select(*[cols[c].alias(c) for c in STAFFING_COLUMNS], *carry)
 
 
 def load_staffing(raw: DataFrame, run_id: int = -1) -> StaffingLoad:
