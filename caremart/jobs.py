@@ -286,3 +286,21 @@ def dashboard_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     from caremart.plans import hospitals
     m = Models(spark, data_dir)
     return hospitals.dashboard_rollups(m.state_spending_variation, m.opioid_by_state, m.hospital_performance)
+
+
+# -------------------------------------------------------------- publishing
+def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the six served marts under the session's shared checkpoint folder."""
+    import uuid
+    from caremart.plans.export import export_marts as publish
+    from caremart.session import checkpoint_dir
+    base = checkpoint_dir(spark)
+    if not base:
+        raise ValueError("spark.checkpoint.dir is not set; it names the shared output folder")
+    return publish(Models(spark, data_dir), f"{base.rstrip('/')}/exports/{uuid.uuid4().hex[:12]}")
+
+
+def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Not-null, unique and accepted-value tests of every built model and mart."""
+    from caremart.operators.model_tests import run_model_tests
+    return run_model_tests(Models(spark, data_dir))
