@@ -65,6 +65,19 @@ def rule_suite(min_rows: int = 0, max_rows: int = 1 << 62, null_rate: float = 0.
     ))
 
 
+def load_suite(min_rows: int = 0, max_rows: int = 1 << 62, null_rate: float = 0.05) -> Q.Suite:
+    """Gate of the load: only missing headers block; row rules warn and their failing rows
+    are quarantined, and repeated keys are reported while exact repeats load once."""
+    return Q.Suite(SOURCE, (
+        Q.RequiredColumns(expected=REQUIRED_COLUMNS),
+        Q.NotNull(column="hcpcs_code", severity=Q.WARN),
+        Q.Format(column="rendering_npi", pattern=r"^\d{10}$", severity=Q.WARN),
+        Q.Unique(columns=KEY, rule_name="key_unique", severity=Q.WARN),
+        Q.RowCount(min_rows=min_rows, max_rows=max_rows, severity=Q.WARN),
+        Q.NullRate(column="avg_medicare_payment", max_rate=null_rate, severity=Q.WARN),
+    ))
+
+
 def validate(raw: DataFrame, min_rows: int = 0, max_rows: int = 1 << 62) -> DataFrame:
     """One result row per rule over the stripped raw lines."""
     return rule_suite(min_rows, max_rows).evaluate(strip_text(raw))

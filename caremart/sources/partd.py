@@ -32,7 +32,7 @@ QUARANTINE_REASONS = {
 def rule_suite(min_rows: int = 0, max_rows: int = 1 << 62) -> Q.Suite:
     return Q.Suite(SOURCE, (
         Q.RequiredColumns(expected=("prescriber_npi", "drug_name", "data_year")),
-        Q.NotNull(column="drug_name", severity=Q.BLOCK),
+        Q.NotNull(column="drug_name", severity=Q.WARN),
         Q.Format(column="prescriber_npi", pattern=r"^\d{10}$", severity=Q.WARN),
         Q.RowCount(min_rows=min_rows, max_rows=max_rows, severity=Q.WARN),
     ))
