@@ -40,3 +40,8 @@ def mid_dir(data_root):
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="caremart-run-")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    return os.path.join(data_root, "odd")

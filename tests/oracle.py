@@ -60,3 +60,18 @@ def assert_matches(df, sql: str, data_dir: str, key: list[str], max_mismatch: in
             if not _close(g[c], w[c]):
                 bad.append((k, c, g[c], w[c]))
     assert len(bad) <= max_mismatch, bad[:10]
+
+
+def assert_same_rows(df, sql: str, data_dir: str, max_mismatch: int = 0):
+    """The rows of ``df`` equal the SQL result as a multiset (no key needed)."""
+    cols, want = duck_rows(sql, data_dir)
+    assert [c.lower() for c in cols] == [c.lower() for c in df.columns], (cols, df.columns)
+    got = [tuple(r) for r in df.collect()]
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+
+    def key(r):
+        return tuple("" if v is None else str(v) for v in r)
+
+    bad = [(g, w) for g, w in zip(sorted(got, key=key), sorted(want, key=key))
+           if not all(_close(a, b) for a, b in zip(g, w))]
+    assert len(bad) <= max_mismatch, bad[:5]
