@@ -40,6 +40,15 @@ def parse_number(c, null_tokens=NA_TOKENS, strip_chars: str = "") -> Column:
     return s.try_cast(PARSE_TYPE)
 
 
+def number_of_clean(c) -> Column:
+    """Already-cleaned text to a wide decimal; unparsable text is NULL."""
+    return col_(c).try_cast(PARSE_TYPE)
+
+
+def count_of_clean(c) -> Column:
+    return to_whole(number_of_clean(c))
+
+
 def parse_money_text(c) -> Column:
     """Dollar text such as "$12,345.67" or "Not Available" to a wide decimal."""
     s = F.regexp_replace(clean(c, NA_TOKENS), r"Not Available", "")

@@ -18,9 +18,18 @@ def col_(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters stripped from both ends of text values: space, tab, line feed, carriage
+# return, form feed and vertical tab (the same set as the regular-expression class \s).
+WHITESPACE = " \t\n\r\f\x0b"
+
+
 def strip(c) -> Column:
-    """Remove leading and trailing white space, tabs and line breaks included."""
-    return F.regexp_replace(col_(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space, tabs and line breaks included.
+
+    Uses character trimming rather than a regular expression: it is evaluated for every
+    text value of every raw row, so it must stay cheap.
+    """
+    return F.btrim(col_(c), F.lit(WHITESPACE))
 
 
 def clean(c, null_tokens=("",)) -> Column:
@@ -49,6 +58,31 @@ def normalize_npi(c, null_tokens=NA_TOKENS) -> Column:
              .when(s.rlike(r"^[0-9]{10}$"), s))
 
 
+def npi_of_clean(c) -> Column:
+    """``normalize_npi`` for text that is already stripped and NULL-for-empty."""
+    s = col_(c)
+    return (F.when(s.rlike(r"^[0-9]{1,9}$"), F.lpad(s, 10, "0"))
+             .when(s.rlike(r"^[0-9]{10}$"), s))
+
+
+def clean_all(df, null_tokens=NA_TOKENS, prefix: str = "", keep=()):
+    """One projection that strips every text column (``null_tokens`` become NULL).
+
+    Cleaned columns are named ``prefix + name``; columns in ``keep`` are carried as they
+    are. Computing the cleaned text once, in its own projection, keeps later expressions
+    (masks, parsing, derived columns) from repeating the trimming work.
+    """
+    cols = [F.col(c) for c in keep]
+    for f in df.schema.fields:
+        if f.dataType.simpleString() == "string":
+            cols.append(clean(F.col(f.name), null_tokens).alias(prefix + f.name))
+        elif prefix:
+            cols.append(F.col(f.name).alias(prefix + f.name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)
+
+
 def pad_digits(c, width: int) -> Column:
     """Zero-pad a code to ``width`` when shorter; longer values pass unchanged."""
     return pad_left(clean(c), width)

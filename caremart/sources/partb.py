@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremart.functions.geo_codes import state_fips
-from caremart.functions.numbers import (MONEY, SERVICES, UNROUNDED_TYPE, parse_count,
-                                        parse_number, round_even)
-from caremart.functions.text import NA_TOKENS, clean, normalize_npi
+from caremart.functions.numbers import (MONEY, SERVICES, UNROUNDED_TYPE, count_of_clean,
+                                        number_of_clean, round_even)
+from caremart.functions.text import NA_TOKENS, clean, clean_all, npi_of_clean
 from caremart.operators import quality as Q
 
 SOURCE = "partb"
@@ -98,33 +98,38 @@ def quarantine_rows(raw: DataFrame, run_id: int = -1, enabled: bool = True) -> D
     return bad
 
 
-def conform_columns(df: DataFrame) -> DataFrame:
-    """Typed, cleaned columns of one raw line (no row is dropped here)."""
-    services_raw = parse_number("number_of_services")
+def conform_cleaned(df: DataFrame) -> DataFrame:
+    """Typed columns from lines whose text is already cleaned (``clean_all``)."""
+    services_raw = number_of_clean("number_of_services")
+    services_exact = services_raw.try_cast("decimal(13,2)")
     cols = {
-        "rendering_npi": normalize_npi("rendering_npi"),
-        "entity_type": clean("entity_type", NA_TOKENS),
-        "hcpcs_code": F.upper(clean("hcpcs_code", NA_TOKENS)),
-        "hcpcs_description": clean("hcpcs_description", NA_TOKENS),
-        "hcpcs_drug_indicator": clean("hcpcs_drug_indicator", NA_TOKENS),
-        "place_of_service": clean("place_of_service", NA_TOKENS),
+        "rendering_npi": npi_of_clean("rendering_npi"),
+        "entity_type": F.col("entity_type"),
+        "hcpcs_code": F.upper("hcpcs_code"),
+        "hcpcs_description": F.col("hcpcs_description"),
+        "hcpcs_drug_indicator": F.col("hcpcs_drug_indicator"),
+        "place_of_service": F.col("place_of_service"),
         "number_of_services": round_even(services_raw, 1, SERVICES),
-        "number_of_beneficiaries": parse_count("number_of_beneficiaries"),
+        "number_of_beneficiaries": count_of_clean("number_of_beneficiaries"),
     }
-    services_exact = services_raw.try_cast("decimal(13,2)")
     for name in AVERAGES:
-        avg = parse_number(f"avg_{name}")
+        avg = number_of_clean(f"avg_{name}")
         cols[f"avg_{name}"] = round_even(avg, 2, MONEY)
         cols[f"total_{name}"] = round_even(avg.try_cast(UNROUNDED_TYPE) * services_exact, 2, MONEY)
-    state = F.upper(clean("provider_state", NA_TOKENS))
-    cols["provider_type"] = clean("provider_type", NA_TOKENS)
+    state = F.upper("provider_state")
+    cols["provider_type"] = F.col("provider_type")
     cols["provider_state"] = state
     cols["state_fips"] = state_fips(state)
-    cols["provider_zip5"] = clean("provider_zip5", NA_TOKENS)
+    cols["provider_zip5"] = F.col("provider_zip5")
     cols["data_year"] = F.col("data_year").cast("int")
     return df.select(*[cols[c].alias(c) for c in OUTPUT_COLUMNS])
 
 
+def conform_columns(df: DataFrame) -> DataFrame:
+    """Typed, cleaned columns of raw lines (no row is dropped here)."""
+    return conform_cleaned(clean_all(df, NA_TOKENS))
+
+
 @dataclass
 class PartBLoad:
     """Result of loading service lines: typed rows, quarantined rows, rule results."""
@@ -145,12 +150,16 @@ def load(raw: DataFrame, run_id: int = -1, min_rows: int = 0, max_rows: int = 1
     results = validate(raw, min_rows, max_rows)
     if missing:
         raise Q.ValidationBlocked(f"{SOURCE}: missing required columns {sorted(missing)}")
-    distinct_raw = raw.distinct()
-    masks = [("hcpcs_code_not_null", F.upper(clean("hcpcs_code", NA_TOKENS)).isNull()),
-             ("rendering_npi_format", normalize_npi("rendering_npi").isNull())]
-    kept, bad = Q.quarantine(distinct_raw, masks, run_id, SOURCE, raw_columns=raw.columns,
+    # Exact repeats are removed on the raw values; text is then cleaned once and both the
+    # quarantine rules and the typed columns read the cleaned copies.
+    prefix = "_c_"
+    both = clean_all(raw.distinct(), NA_TOKENS, prefix=prefix, keep=raw.columns)
+    masks = [("hcpcs_code_not_null", F.col(prefix + "hcpcs_code").isNull()),
+             ("rendering_npi_format", npi_of_clean(F.col(prefix + "rendering_npi")).isNull())]
+    kept, bad = Q.quarantine(both, masks, run_id, SOURCE, raw_columns=raw.columns,
                              reasons=QUARANTINE_REASONS, enabled=quarantine_enabled)
-    return PartBLoad(conform_columns(kept), bad, results)
+    cleaned = kept.select(*[F.col(prefix + c).alias(c) for c in raw.columns])
+    return PartBLoad(conform_cleaned(cleaned), bad, results)
 
 
 def conformed_lines(raw: DataFrame) -> DataFrame:
