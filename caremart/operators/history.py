@@ -108,6 +108,10 @@ def apply_snapshot(history: DataFrame, snapshot: DataFrame, snapshot_date) -> Da
     return closed.select(*HISTORY_COLUMNS).unionByName(out)
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    return df.checkpoint(eager=True)
+
+
 def applied_through(history: DataFrame):
     """Latest snapshot date already folded into ``history`` (None when empty)."""
     row = history.agg(F.greatest(F.max("valid_from"), F.max("valid_to")).alias("d")).first()
@@ -122,6 +126,10 @@ def replay(providers: DataFrame, history: DataFrame | None = None, checkpoint=No
     """
     spark = providers.sparkSession
     history = history if history is not None else empty_history(spark)
+    if checkpoint is None and spark.sparkContext.getCheckpointDir():
+        # Each fold adds a join to the plan; a reliable checkpoint in the shared
+        # checkpoint folder keeps the lineage (and a lost executor's recompute) short.
+        checkpoint = _checkpointed
     done = applied_through(history)
     dates = [r.snapshot_date for r in
              providers.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
