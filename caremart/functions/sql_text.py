@@ -54,3 +54,20 @@ def ratio(num: str, den: str, scale: int, dtype: str) -> str:
 def pct(num: str, den: str, scale: int, dtype: str) -> str:
     return (f"CAST(CASE WHEN {den} > 0 THEN round(100.0 * CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE), {scale}) "
             f"END AS {dtype})")
+
+
+def date_mdy(c: str) -> str:
+    """MM/dd/yyyy text (one- or two-digit month and day) to a date; NULL when unparsable."""
+    return f"CAST(try_strptime({clean(c)}, '%m/%d/%Y') AS DATE)"
+
+
+def date_any(c: str) -> str:
+    s = clean(c)
+    return (f"coalesce(CAST(try_strptime({s}, '%Y-%m-%d') AS DATE), CAST(try_strptime({s}, '%m/%d/%Y') AS DATE), "
+            f"CASE WHEN regexp_full_match({s}, '[0-9]{{8}}') THEN CAST(try_strptime({s}, '%Y%m%d') AS DATE) END)")
+
+
+def money(c: str) -> str:
+    """Dollar text ("$12,345.67", "Not Available") to a wide decimal."""
+    s = f"trim(regexp_replace(regexp_replace({clean(c, NA)}, 'Not Available', '', 'g'), '[$,]', '', 'g'))"
+    return f"TRY_CAST(CASE WHEN {s} <> '' THEN {s} END AS DECIMAL(38,12))"

@@ -83,3 +83,58 @@ def drg_weights(raw: DataFrame) -> DataFrame:
         parse_number("geometric_mean_los").cast("double").alias("geometric_mean_los"),
         parse_number("arithmetic_mean_los").cast("double").alias("arithmetic_mean_los"),
         F.col("fiscal_year").cast("int").alias("fiscal_year"))
+
+
+def _taxonomy_sql() -> str:
+    from caremart.functions import sql_text as S
+    spec, cls, grp = S.clean("specialization"), S.clean("classification"), S.clean("grouping")
+    words = " OR ".join(f"contains(lower({grp}), '{w}')" for w in ORGANIZATION_WORDS)
+    return f"""
+SELECT {S.clean('code')} AS taxonomy_code, {grp} AS grouping, {cls} AS classification,
+       {spec} AS specialization, {S.clean('definition')} AS definition,
+       CASE WHEN {spec} IS NOT NULL THEN {cls} || ' - ' || {spec} ELSE {cls} END AS display_name,
+       NOT coalesce({words}, false) AS is_individual
+FROM taxonomy_codes
+"""
+
+
+def _fees_sql() -> str:
+    from caremart.functions import sql_text as S
+
+    def rvu(c):
+        return f"CAST(round_even({S.number(c)}, 4) AS DECIMAL(10,4))"
+    tf = f"CAST(coalesce({rvu('work_rvu')}, 0) + coalesce({rvu('facility_pe_rvu')}, 0) + coalesce({rvu('malpractice_rvu')}, 0) AS DECIMAL(10,4))"
+    tn = f"CAST(coalesce({rvu('work_rvu')}, 0) + coalesce({rvu('nonfacility_pe_rvu')}, 0) + coalesce({rvu('malpractice_rvu')}, 0) AS DECIMAL(10,4))"
+    cf = f"coalesce({rvu('conversion_factor')}, 0)"
+    return f"""
+SELECT upper({S.clean('hcpcs_code')}) AS hcpcs_code, coalesce({S.clean('modifier')}, '') AS modifier,
+       {S.clean('description')} AS description, {S.clean('status_code')} AS status_code,
+       {rvu('work_rvu')} AS work_rvu, {rvu('facility_pe_rvu')} AS facility_pe_rvu,
+       {rvu('nonfacility_pe_rvu')} AS nonfacility_pe_rvu, {rvu('malpractice_rvu')} AS malpractice_rvu,
+       {rvu('conversion_factor')} AS conversion_factor, {tf} AS total_facility_rvu, {tn} AS total_nonfacility_rvu,
+       CAST(round_even({tf} * {cf}, 2) AS DECIMAL(18,2)) AS facility_payment,
+       CAST(round_even({tn} * {cf}, 2) AS DECIMAL(18,2)) AS nonfacility_payment,
+       CAST(fee_year AS INTEGER) AS fee_year
+FROM procedure_fees
+"""
+
+
+def _drg_sql() -> str:
+    from caremart.functions import sql_text as S
+    title = S.clean("drg_title")
+    words = " OR ".join(f"contains(lower({title}), '{w}')" for w in SURGICAL_KEYWORDS)
+    return f"""
+SELECT {S.pad(S.clean('drg_code'), 3)} AS drg_code, {title} AS drg_title,
+       CASE WHEN coalesce({words}, false) THEN 'Surgical' ELSE 'Medical' END AS drg_type,
+       CAST({S.number('weight')} AS DOUBLE) AS weight,
+       CAST({S.number('geometric_mean_los')} AS DOUBLE) AS geometric_mean_los,
+       CAST({S.number('arithmetic_mean_los')} AS DOUBLE) AS arithmetic_mean_los,
+       CAST(fiscal_year AS INTEGER) AS fiscal_year
+FROM drg_weights
+"""
+
+
+# Reference SQL (DuckDB) of the taxonomy list, fee schedule and diagnosis-group weights.
+TAXONOMY_SQL = _taxonomy_sql()
+FEES_SQL = _fees_sql()
+DRG_WEIGHTS_SQL = _drg_sql()

@@ -201,3 +201,88 @@ def load_staffing(raw: DataFrame, run_id: int = -1) -> StaffingLoad:
     kept, bad = Q.quarantine(raw.distinct(), masks, run_id, "pbj", raw_columns=raw.columns,
                              reasons={"work_date_format": "work_date failed work_date_format"})
     return StaffingLoad(conform_staffing(kept), bad)
+
+
+def _facilities_sql() -> str:
+    from caremart.functions import sql_text as S
+    state = f"upper({S.clean('state')})"
+    term = S.date_any("termination_date")
+    return f"""
+SELECT {S.pad(S.clean('ccn'), 6)} AS ccn, upper({S.clean('facility_name')}) AS facility_name,
+       {S.clean('facility_type_code')} AS facility_type_code, {S.clean('facility_type')} AS facility_type,
+       {S.clean('ownership_type')} AS ownership_type, {state} AS state, {S.state_fips_case(state)} AS state_fips,
+       upper({S.clean('city')}) AS city, substr({S.clean('zip_full')}, 1, 5) AS zip5,
+       {S.count('bed_count')} AS bed_count, {S.date_any('certification_date')} AS certification_date,
+       {term} AS termination_date, {term} IS NULL AS is_active,
+       coalesce({S.clean('medicare_participation_code')} IN ('1', 'Y', 'M'), false) AS medicare_participant,
+       coalesce({S.clean('medicaid_participation_code')} IN ('1', 'Y', 'D'), false) AS medicaid_participant
+FROM facilities
+"""
+
+
+def _stays_sql() -> str:
+    from caremart.functions import sql_text as S
+    derived = f"regexp_extract({S.clean('drg_description')}, '^([0-9]+)', 1)"
+    code = S.pad(f"coalesce({S.clean('drg_code', S.NA)}, CASE WHEN {derived} <> '' THEN {derived} END)", 3)
+    disc = S.count("total_discharges")
+    state = f"upper({S.clean('provider_state')})"
+    avgs, totals = [], []
+    for avg, total in STAY_AVERAGES.items():
+        v = S.money(avg)
+        avgs.append(f"CAST(round_even({v}, 2) AS DECIMAL(18,2)) AS {avg}")
+        totals.append(f"CAST(round_even(TRY_CAST({v} AS DECIMAL(24,12)) * CAST({disc} AS DECIMAL(13,0)), 2) "
+                      f"AS DECIMAL(18,2)) AS {total}")
+    return f"""
+SELECT {S.pad(S.clean('ccn'), 6)} AS ccn, {S.clean('facility_name')} AS facility_name, {state} AS provider_state,
+       {S.state_fips_case(state)} AS state_fips, {code} AS drg_code, {S.clean('drg_description')} AS drg_description,
+       {disc} AS total_discharges, {', '.join(avgs)}, {', '.join(totals)}, CAST(data_year AS INTEGER) AS data_year
+FROM inpatient_stays WHERE {code} IS NOT NULL
+"""
+
+
+def _staffing_sql() -> str:
+    from caremart.functions import sql_text as S
+    wd = f"CAST(try_strptime({S.clean('work_date')}, '%Y%m%d') AS DATE)"
+    hours = ", ".join(f"CAST(round_even({S.number(h)}, 2) AS DECIMAL(10,2)) AS {h}" for h in HOURS)
+    return f"""
+SELECT {S.pad(S.clean('ccn'), 6)} AS ccn, upper({S.clean('state')}) AS state, {wd} AS work_date,
+       {S.count('mds_census')} AS mds_census, {hours}, submitted_at, CAST(year({wd}) AS INTEGER) AS data_year
+FROM (SELECT DISTINCT * FROM staffing_days) raw WHERE {wd} IS NOT NULL
+"""
+
+
+def _cost_reports_sql() -> str:
+    from caremart.functions import sql_text as S
+    address = f"{S.clean('wksht_cd')} || '/' || {S.pad(S.clean('line_num'), 4)} || '/' || {S.pad(S.clean('clmn_num'), 4)}"
+    cells = " ".join(f"WHEN '{w}/{line}/{col}' THEN '{name}'" for (w, line, col), name in COST_REPORT_CELLS.items())
+    pivots = ", ".join(f"max(value) FILTER (WHERE metric = '{m}') AS {m}" for m in METRICS)
+    flag = S.clean("last_report")
+
+    def ratio(num, den):
+        return f"CAST(CASE WHEN {den} <> 0 THEN round_even(({num}) / ({den}), 4) END AS DECIMAL(10,4))"
+    return f"""
+WITH cells AS (
+  SELECT rpt_rec_num, CASE {address} {cells} END AS metric, CAST(itm_val_num AS DOUBLE) AS value
+  FROM cost_report_cells),
+wide AS (SELECT rpt_rec_num, {pivots} FROM cells WHERE metric IS NOT NULL GROUP BY rpt_rec_num),
+head AS (
+  SELECT CAST(rpt_rec_num AS BIGINT) AS rpt_rec_num, {S.pad(S.clean('ccn'), 6)} AS ccn,
+         upper({S.clean('report_kind')}) AS report_kind, {S.clean('report_status_code')} AS report_status_code,
+         {S.date_mdy('fiscal_year_begin')} AS fiscal_year_begin, {S.date_mdy('fiscal_year_end')} AS fiscal_year_end,
+         CASE WHEN {flag} = 'Y' THEN true WHEN {flag} = 'N' THEN false END AS is_last_report,
+         CAST(data_year AS INTEGER) AS data_year
+  FROM cost_reports)
+SELECT h.*, {', '.join('p.' + m for m in METRICS)},
+       {ratio('p.total_operating_revenue - p.total_operating_expenses', 'p.total_operating_revenue')} AS operating_margin,
+       {ratio('p.total_costs', 'p.total_charges')} AS cost_to_charge_ratio,
+       {ratio('p.total_inpatient_days', 'p.total_beds_available * 365')} AS occupancy_rate
+FROM head h LEFT JOIN wide p USING (rpt_rec_num)
+"""
+
+
+# Reference SQL (DuckDB, over the raw tables) of the facility, discharge, staffing and
+# cost-report loads.
+FACILITIES_SQL = _facilities_sql()
+STAYS_SQL = _stays_sql()
+STAFFING_SQL = _staffing_sql()
+COST_REPORTS_SQL = _cost_reports_sql()

@@ -62,3 +62,41 @@ def rule_suite() -> Q.Suite:
         Q.RequiredColumns(expected=("bene_geo_lvl", "data_year")),
         Q.ValueSet(column="bene_geo_lvl", allowed=LEVELS, severity=Q.WARN),
     ))
+
+
+def _geo_sql() -> str:
+    from caremart.functions import sql_text as S
+    tokens = NULL_TOKENS
+    level = f"(CASE lower({S.clean('bene_geo_lvl', tokens)}) WHEN 'national' THEN 'National' WHEN 'state' THEN 'State' " \
+            f"WHEN 'county' THEN 'County' ELSE {S.clean('bene_geo_lvl', tokens)} END)"
+    code = S.clean("bene_geo_cd", tokens)
+    county = S.pad(code, 5)
+
+    def num(c):
+        return f"TRY_CAST(regexp_replace({S.clean(c, tokens)}, '[$,]', '', 'g') AS DECIMAL(38,12))"
+
+    def rate(c):
+        x = f"TRY_CAST(replace({S.clean(c, tokens)}, '%', '') AS DECIMAL(38,12))"
+        return f"CAST(round_even(CASE WHEN {x} > 1 THEN {x} / 100 ELSE {x} END, 4) AS DECIMAL(7,4))"
+
+    def cnt(c):
+        n = S.number(c, tokens)
+        return f"(CASE WHEN {n} = floor({n}) THEN CAST({n} AS BIGINT) END)"
+    per_capita = ", ".join(f"CAST(round_even({num(p + '_per_capita_costs')}, 2) AS DECIMAL(18,2)) AS {p}_per_capita_costs"
+                           for p in PER_CAPITA)
+    return f"""
+SELECT CAST(data_year AS INTEGER) AS data_year, {level} AS bene_geo_lvl,
+       {S.clean('bene_geo_desc', tokens)} AS bene_geo_desc,
+       CASE WHEN {level} = 'State' THEN {S.pad(code, 2)} WHEN {level} = 'County' THEN substr({county}, 1, 2) END AS state_fips,
+       CASE WHEN {level} = 'County' THEN {county} END AS county_fips,
+       {cnt('total_beneficiaries')} AS total_beneficiaries, {cnt('total_beneficiaries_ffs')} AS total_beneficiaries_ffs,
+       {cnt('total_beneficiaries_ma')} AS total_beneficiaries_ma, {rate('ma_participation_rate')} AS ma_participation_rate,
+       CAST(round_even({num('total_actual_costs')}, 2) AS DECIMAL(18,2)) AS total_actual_costs, {per_capita},
+       {rate('readmission_rate')} AS readmission_rate,
+       CAST(round_even({num('er_visits_per_1000')}, 1) AS DECIMAL(10,1)) AS er_visits_per_1000
+FROM geo_spending
+"""
+
+
+# Reference SQL (DuckDB, over the raw table ``geo_spending``) of the conformed rows.
+GEO_SQL = _geo_sql()

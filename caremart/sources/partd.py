@@ -82,3 +82,35 @@ def load(raw: DataFrame, run_id: int = -1, min_rows: int = 0, max_rows: int = 1
     kept, bad = Q.quarantine(raw.distinct(), masks, run_id, SOURCE, raw_columns=raw.columns,
                              reasons=QUARANTINE_REASONS)
     return PartDLoad(conform_columns(kept), bad, results)
+
+
+def _lines_sql() -> str:
+    from caremart.functions import sql_text as S
+    drug, generic = S.clean("drug_name", S.NA), S.clean("generic_name", S.NA)
+    claims, days = S.count("total_claim_count"), S.count("total_day_supply")
+    cost = f"CAST(round_even({S.number('total_drug_cost')}, 2) AS DECIMAL(18,2))"
+    is_generic = f"coalesce(lower({drug}) = lower({generic}), false)"
+
+    def unit(den):
+        return (f"CAST(CASE WHEN {den} <> 0 THEN round_even(CAST({cost} AS DECIMAL(38,12)) / {den}, 2) END "
+                f"AS DECIMAL(18,2))")
+    return f"""
+SELECT {S.npi('prescriber_npi')} AS prescriber_npi,
+       {S.clean('prescriber_last_name', S.NA)} AS prescriber_last_name,
+       {S.clean('prescriber_first_name', S.NA)} AS prescriber_first_name,
+       {S.upper_clean('prescriber_state')} AS prescriber_state,
+       {S.clean('specialty_description', S.NA)} AS specialty_description,
+       {drug} AS drug_name, {generic} AS generic_name,
+       {claims} AS total_claim_count, {days} AS total_day_supply, {cost} AS total_drug_cost,
+       {S.count('total_beneficiary_count')} AS total_beneficiary_count,
+       coalesce({S.clean('is_opioid_flag')} IN ('Y', '1', 'True'), false) AS is_opioid,
+       {is_generic} AS is_generic, NOT {is_generic} AS is_brand,
+       {unit(claims)} AS cost_per_claim, {unit(days)} AS cost_per_day,
+       CAST(data_year AS INTEGER) AS data_year
+FROM (SELECT DISTINCT * FROM partd_prescriptions) raw
+WHERE {drug} IS NOT NULL AND {S.npi('prescriber_npi')} IS NOT NULL
+"""
+
+
+# Reference SQL (DuckDB, over the raw table ``partd_prescriptions``): the loaded lines.
+PARTD_LINES_SQL = _lines_sql()
