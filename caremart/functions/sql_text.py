@@ -71,3 +71,25 @@ def money(c: str) -> str:
     """Dollar text ("$12,345.67", "Not Available") to a wide decimal."""
     s = f"trim(regexp_replace(regexp_replace({clean(c, NA)}, 'Not Available', '', 'g'), '[$,]', '', 'g'))"
     return f"TRY_CAST(CASE WHEN {s} <> '' THEN {s} END AS DECIMAL(38,12))"
+
+
+def mode_cte(name: str, source: str, keys: list[str], col: str) -> str:
+    """CTE ``name``(keys..., v): most frequent non-NULL ``col`` per keys, ties to the lowest."""
+    k = ", ".join(keys)
+    return (f"{name} AS (SELECT {k}, v FROM (SELECT {k}, {col} AS v, row_number() OVER "
+            f"(PARTITION BY {k} ORDER BY count(*) DESC, {col}) AS rn FROM {source} WHERE {col} IS NOT NULL "
+            f"GROUP BY {k}, {col}) WHERE rn = 1)")
+
+
+def census_case(fips: str, field: int) -> str:
+    """State name (0), Census region (1) or division (2) of a two-digit state FIPS code."""
+    from caremart.functions.geo_codes import STATE_CENSUS
+    whens = " ".join(f"WHEN '{k}' THEN '{v[field]}'" for k, v in STATE_CENSUS.items())
+    return f"(CASE {fips} {whens} END)"
+
+
+def round_div(num: str, den: str, scale: int, dtype: str, factor: str = "") -> str:
+    """``factor * num / den`` rounded half away from zero; NULL unless ``den > 0``."""
+    mult = f"{factor} * " if factor else ""
+    return (f"CAST(CASE WHEN {den} > 0 THEN round({mult}CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE), {scale}) "
+            f"END AS {dtype})")

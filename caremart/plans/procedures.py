@@ -249,3 +249,56 @@ LEFT JOIN descs d ON d.hcpcs_code = s.hcpcs_code AND d.provider_state = s.provid
 
 # Reference SQL (DuckDB, over the raw table ``partb_services``) of ``price_variation``.
 PRICE_VARIATION_SQL = _price_variation_sql()
+
+
+def _utilization_sql() -> str:
+    from caremart.functions import sql_text as S
+    from caremart.sources.partb import PARTB_LINES_SQL
+    return f"""
+WITH lines AS ({PARTB_LINES_SQL}),
+base AS (SELECT * FROM lines WHERE data_year BETWEEN 2020 AND 2022),
+{S.mode_cte('d', 'base', ['hcpcs_code', 'data_year'], 'hcpcs_description')},
+a AS (
+  SELECT hcpcs_code, data_year, count(DISTINCT rendering_npi) AS provider_count,
+         CAST(sum(number_of_services) AS DECIMAL(22,1)) AS total_services,
+         CAST(sum(number_of_beneficiaries) AS BIGINT) AS total_beneficiaries,
+         CAST(sum(total_submitted_charge) AS DECIMAL(28,2)) AS total_submitted_charges,
+         CAST(sum(total_medicare_payment) AS DECIMAL(28,2)) AS total_medicare_payments,
+         coalesce(sum(number_of_services) FILTER (WHERE place_of_service = 'O'), 0) AS office,
+         coalesce(sum(number_of_services) FILTER (WHERE place_of_service = 'F'), 0) AS facility
+  FROM base GROUP BY hcpcs_code, data_year)
+SELECT a.hcpcs_code, a.data_year, d.v AS hcpcs_description, provider_count, total_services, total_beneficiaries,
+       total_submitted_charges, total_medicare_payments,
+       {S.round_div('total_medicare_payments', 'total_services', 2, 'DECIMAL(18,2)')} AS avg_payment_per_service,
+       {S.round_div('total_submitted_charges', 'total_services', 2, 'DECIMAL(18,2)')} AS avg_charge_per_service,
+       {S.round_div('total_medicare_payments', 'total_beneficiaries', 2, 'DECIMAL(18,2)')} AS payment_per_beneficiary,
+       {S.round_div('office', 'total_services', 1, 'DECIMAL(6,1)', '100.0')} AS pct_office,
+       {S.round_div('facility', 'total_services', 1, 'DECIMAL(6,1)', '100.0')} AS pct_facility
+FROM a LEFT JOIN d ON d.hcpcs_code = a.hcpcs_code AND d.data_year = a.data_year
+"""
+
+
+def _trends_sql() -> str:
+    from caremart.sources.code_sets import FEES_SQL
+    return f"""
+WITH u AS ({UTILIZATION_SQL}),
+fees AS ({FEES_SQL}),
+rvu AS (SELECT hcpcs_code, arg_max(work_rvu, fee_year) AS work_rvu, arg_max(total_facility_rvu, fee_year) AS tfr
+        FROM fees WHERE modifier = '' GROUP BY hcpcs_code),
+t AS (SELECT u.*, rvu.work_rvu, rvu.tfr,
+             lag(data_year) OVER w AS py, lag(total_services) OVER w AS ps, lag(total_medicare_payments) OVER w AS pp
+      FROM u LEFT JOIN rvu USING (hcpcs_code) WINDOW w AS (PARTITION BY hcpcs_code ORDER BY data_year))
+SELECT hcpcs_code, data_year, hcpcs_description, provider_count, total_services, total_medicare_payments, pct_office,
+       work_rvu, tfr AS total_facility_rvu,
+       CAST(round(total_services * tfr, 2) AS DECIMAL(28,2)) AS total_rvu_volume,
+       CAST(CASE WHEN py = data_year - 1 AND ps <> 0 THEN round(100.0 * CAST(total_services - ps AS DOUBLE) / CAST(ps AS DOUBLE), 2) END
+            AS DECIMAL(12,2)) AS yoy_services_change_pct,
+       CAST(CASE WHEN py = data_year - 1 AND pp <> 0 THEN round(100.0 * CAST(total_medicare_payments - pp AS DOUBLE) / CAST(pp AS DOUBLE), 2) END
+            AS DECIMAL(12,2)) AS yoy_payment_change_pct
+FROM t
+"""
+
+
+# Reference SQL (DuckDB, over the raw tables) of ``utilization`` and ``trends``.
+UTILIZATION_SQL = _utilization_sql()
+TRENDS_SQL = _trends_sql()

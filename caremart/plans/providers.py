@@ -164,3 +164,81 @@ def history_profile(history: DataFrame, taxonomy: DataFrame, as_of) -> DataFrame
         changed(F.col("practice_state"), prev_state).alias("state_changed"),
         changed(F.col("primary_taxonomy_code"), prev_tax).alias("taxonomy_changed"),
         "is_active")
+
+
+def _services_sql() -> str:
+    from caremart.functions import sql_text as S
+    from caremart.sources.partb import PARTB_LINES_SQL
+    keys = ["rendering_npi", "data_year"]
+    cats = {"em": "hcpcs_code BETWEEN '99201' AND '99499'",
+            "drug": "(starts_with(hcpcs_code, 'J') OR hcpcs_drug_indicator = 'Y')",
+            "imaging": "hcpcs_code BETWEEN '70010' AND '79999'",
+            "surgical": "hcpcs_code BETWEEN '10004' AND '69990'"}
+    cat_sums = ", ".join(f"CAST(coalesce(sum(number_of_services) FILTER (WHERE {c}), 0) AS DECIMAL(22,1)) AS {k}_services"
+                         for k, c in cats.items())
+    return f"""
+WITH lines AS ({PARTB_LINES_SQL}),
+base AS (SELECT * FROM lines WHERE data_year BETWEEN 2020 AND 2022),
+{S.mode_cte('mt', 'base', keys, 'provider_type')},
+{S.mode_cte('ms', 'base', keys, 'provider_state')},
+{S.mode_cte('mf', 'base', keys, 'state_fips')},
+a AS (
+  SELECT rendering_npi, data_year, count(DISTINCT hcpcs_code) AS unique_hcpcs_count,
+         CAST(sum(number_of_services) AS DECIMAL(22,1)) AS total_services,
+         CAST(sum(number_of_beneficiaries) AS BIGINT) AS total_beneficiaries,
+         CAST(sum(total_submitted_charge) AS DECIMAL(28,2)) AS total_submitted_charges,
+         CAST(sum(total_medicare_allowed) AS DECIMAL(28,2)) AS total_medicare_allowed,
+         CAST(sum(total_medicare_payment) AS DECIMAL(28,2)) AS total_medicare_payments,
+         CAST(sum(total_medicare_standardized) AS DECIMAL(28,2)) AS total_medicare_standardized, {cat_sums}
+  FROM base GROUP BY rendering_npi, data_year)
+SELECT a.rendering_npi, a.data_year, mt.v AS provider_type, ms.v AS provider_state, mf.v AS provider_state_fips,
+       unique_hcpcs_count, total_services, total_beneficiaries, total_submitted_charges, total_medicare_allowed,
+       total_medicare_payments, total_medicare_standardized,
+       {S.round_div('total_medicare_payments', 'total_beneficiaries', 2, 'DECIMAL(18,2)')} AS payment_per_beneficiary,
+       em_services, drug_services, imaging_services, surgical_services,
+       {S.round_div('em_services', 'total_services', 1, 'DECIMAL(6,1)', '100.0')} AS em_services_pct,
+       {S.round_div('drug_services', 'total_services', 1, 'DECIMAL(6,1)', '100.0')} AS drug_services_pct
+FROM a LEFT JOIN mt USING (rendering_npi, data_year) LEFT JOIN ms USING (rendering_npi, data_year)
+LEFT JOIN mf USING (rendering_npi, data_year)
+"""
+
+
+def _prescriptions_sql() -> str:
+    from caremart.functions import sql_text as S
+    from caremart.sources.partd import PARTD_LINES_SQL
+    keys = ["prescriber_npi", "data_year"]
+    return f"""
+WITH lines AS ({PARTD_LINES_SQL}),
+base AS (SELECT * FROM lines WHERE data_year BETWEEN 2020 AND 2022),
+{S.mode_cte('msp', 'base', keys, 'specialty_description')},
+{S.mode_cte('mst', 'base', keys, 'prescriber_state')},
+a AS (
+  SELECT prescriber_npi, data_year, count(DISTINCT generic_name) AS distinct_generics,
+         CAST(sum(total_claim_count) AS BIGINT) AS total_claims, CAST(sum(total_day_supply) AS BIGINT) AS total_day_supply,
+         CAST(sum(total_drug_cost) AS DECIMAL(28,2)) AS total_drug_cost,
+         CAST(sum(total_beneficiary_count) AS BIGINT) AS total_beneficiaries,
+         CAST(coalesce(sum(total_claim_count) FILTER (WHERE is_brand), 0) AS BIGINT) AS brand_claims,
+         CAST(coalesce(sum(total_drug_cost) FILTER (WHERE is_brand), 0) AS DECIMAL(28,2)) AS brand_cost,
+         CAST(coalesce(sum(total_claim_count) FILTER (WHERE is_generic), 0) AS BIGINT) AS generic_claims,
+         CAST(coalesce(sum(total_drug_cost) FILTER (WHERE is_generic), 0) AS DECIMAL(28,2)) AS generic_cost,
+         CAST(coalesce(sum(total_claim_count) FILTER (WHERE is_opioid), 0) AS BIGINT) AS opioid_claims,
+         CAST(coalesce(sum(total_drug_cost) FILTER (WHERE is_opioid), 0) AS DECIMAL(28,2)) AS opioid_cost,
+         count(DISTINCT drug_name) FILTER (WHERE is_opioid) AS opioid_drugs
+  FROM base GROUP BY prescriber_npi, data_year)
+SELECT a.prescriber_npi, a.data_year, msp.v AS specialty, mst.v AS state, distinct_generics, total_claims,
+       total_day_supply, total_drug_cost, total_beneficiaries,
+       {S.round_div('total_drug_cost', 'total_claims', 2, 'DECIMAL(18,2)')} AS cost_per_claim,
+       {S.round_div('total_drug_cost', 'total_day_supply', 2, 'DECIMAL(18,2)')} AS cost_per_day,
+       brand_claims, brand_cost, generic_claims, generic_cost,
+       {S.round_div('generic_claims', 'total_claims', 1, 'DECIMAL(6,1)', '100.0')} AS generic_pct,
+       opioid_claims, opioid_cost, opioid_drugs,
+       {S.round_div('opioid_claims', 'total_claims', 2, 'DECIMAL(6,2)', '100.0')} AS opioid_pct,
+       opioid_claims > 0 AS has_opioid_prescriptions,
+       coalesce(total_claims > 0 AND opioid_claims * 5 > total_claims, false) AS is_high_opioid_prescriber
+FROM a LEFT JOIN msp USING (prescriber_npi, data_year) LEFT JOIN mst USING (prescriber_npi, data_year)
+"""
+
+
+# Reference SQL (DuckDB, over the raw tables) of the yearly provider summaries.
+SERVICES_BY_YEAR_SQL = _services_sql()
+PRESCRIPTIONS_BY_YEAR_SQL = _prescriptions_sql()
