@@ -150,3 +150,102 @@ def national_kpis(services: DataFrame, prescriptions: DataFrame, geo: DataFrame,
         "total_beneficiaries", "actual_per_capita_costs",
         change("total_medicare_payments").alias("payment_change_pct"),
         change("total_drug_cost").alias("drug_cost_change_pct"))
+
+
+def _benchmarks_sql(extra: str = "") -> str:
+    from caremart.functions import sql_text as S
+    from caremart.sources.geography import GEO_SQL
+    fips = "s.state_fips"
+    return f"""
+WITH geo AS ({GEO_SQL}),
+g AS (SELECT * FROM geo WHERE data_year BETWEEN 2020 AND 2022),
+nat AS (SELECT data_year, max(actual_per_capita_costs) AS na, max(standardized_per_capita_costs) AS ns,
+               max(ma_participation_rate) AS nr FROM g WHERE bene_geo_lvl = 'National' GROUP BY data_year),
+s AS (SELECT * FROM g WHERE bene_geo_lvl = 'State')
+SELECT s.state_fips, s.bene_geo_desc AS state, {S.census_case(fips, 0)} AS state_name,
+       {S.census_case(fips, 1)} AS census_region, s.data_year, s.total_beneficiaries, s.ma_participation_rate,
+       s.actual_per_capita_costs, s.standardized_per_capita_costs, nat.na AS national_actual_per_capita,
+       {S.round_div('s.actual_per_capita_costs', 'nat.na', 4, 'DECIMAL(10,4)')} AS spending_index,
+       {S.round_div('s.standardized_per_capita_costs', 'nat.ns', 4, 'DECIMAL(10,4)')} AS standardized_index,
+       {S.round_div('s.ma_participation_rate', 'nat.nr', 4, 'DECIMAL(10,4)')} AS ma_penetration_index{extra}
+FROM s LEFT JOIN nat USING (data_year)
+"""
+
+
+def _health_summary_sql() -> str:
+    from caremart.functions import sql_text as S
+    from caremart.plans.providers import PRESCRIPTIONS_BY_YEAR_SQL, SERVICES_BY_YEAR_SQL
+    return f"""
+WITH b AS ({BENCHMARKS_SQL}),
+sv AS (SELECT provider_state_fips AS state_fips, data_year, count(*) AS n, sum(total_services) AS svc,
+              sum(total_medicare_payments) AS pay FROM ({SERVICES_BY_YEAR_SQL}) GROUP BY 1, 2),
+rx AS (SELECT {S.state_fips_case('state')} AS state_fips, data_year, count(*) AS n, sum(total_claims) AS claims,
+              sum(total_drug_cost) AS cost, sum(generic_pct) AS gs, count(generic_pct) AS gn
+       FROM ({PRESCRIPTIONS_BY_YEAR_SQL}) GROUP BY 1, 2)
+SELECT b.state_fips, b.state_name, b.data_year, b.spending_index, b.actual_per_capita_costs,
+       CAST(coalesce(sv.n, 0) AS BIGINT) AS partb_providers, CAST(coalesce(sv.svc, 0) AS DECIMAL(28,1)) AS partb_services,
+       CAST(coalesce(sv.pay, 0) AS DECIMAL(28,2)) AS partb_payments, CAST(coalesce(rx.n, 0) AS BIGINT) AS partd_prescribers,
+       CAST(coalesce(rx.claims, 0) AS BIGINT) AS partd_claims, CAST(coalesce(rx.cost, 0) AS DECIMAL(28,2)) AS partd_drug_cost,
+       {S.round_div('rx.gs', 'rx.gn', 1, 'DECIMAL(6,1)')} AS avg_generic_pct
+FROM b LEFT JOIN sv ON sv.state_fips = b.state_fips AND sv.data_year = b.data_year
+LEFT JOIN rx ON rx.state_fips = b.state_fips AND rx.data_year = b.data_year
+"""
+
+
+def _variation_sql() -> str:
+    from caremart.functions import sql_text as S
+    from caremart.plans.providers import SERVICES_BY_YEAR_SQL
+    from caremart.sources.geography import CATEGORIES
+    cats = ", ".join(f"s.{c}_per_capita_costs" for c in CATEGORIES)
+    base = _benchmarks_sql(extra=", " + cats + ", nat.ns AS national_standardized_per_capita")
+    return f"""
+WITH b AS ({base}),
+sv AS (SELECT provider_state_fips AS state_fips, data_year, count(*) AS n FROM ({SERVICES_BY_YEAR_SQL}) GROUP BY 1, 2)
+SELECT b.state_fips, b.state_name, b.census_region, b.data_year, b.spending_index, b.standardized_index,
+       {', '.join('b.' + c + '_per_capita_costs' for c in CATEGORIES)},
+       b.national_actual_per_capita, b.national_standardized_per_capita, sv.n AS provider_count,
+       CAST(CASE WHEN sv.n IS NOT NULL AND b.total_beneficiaries > 0
+                 THEN round(1000.0 * sv.n / b.total_beneficiaries, 2) END AS DECIMAL(12,2)) AS providers_per_1000_beneficiaries
+FROM b LEFT JOIN sv ON sv.state_fips = b.state_fips AND sv.data_year = b.data_year
+"""
+
+
+def _national_sql() -> str:
+    from caremart.functions import sql_text as S
+    from caremart.plans.providers import PRESCRIPTIONS_BY_YEAR_SQL, SERVICES_BY_YEAR_SQL
+    from caremart.sources.geography import GEO_SQL
+    return f"""
+WITH sv AS (SELECT data_year, count(*) AS total_providers, CAST(sum(total_services) AS DECIMAL(28,1)) AS total_services,
+                   CAST(sum(total_medicare_payments) AS DECIMAL(28,2)) AS total_medicare_payments,
+                   count(total_medicare_payments) AS paid
+            FROM ({SERVICES_BY_YEAR_SQL}) GROUP BY data_year),
+rx AS (SELECT data_year, count(*) AS total_prescribers, CAST(sum(total_claims) AS BIGINT) AS total_claims,
+              CAST(sum(total_drug_cost) AS DECIMAL(28,2)) AS total_drug_cost,
+              count(*) FILTER (WHERE has_opioid_prescriptions) AS opioid_prescribers,
+              CAST(sum(opioid_claims) AS BIGINT) AS total_opioid_claims, sum(generic_pct) AS gs, count(generic_pct) AS gn
+       FROM ({PRESCRIPTIONS_BY_YEAR_SQL}) GROUP BY data_year),
+nat AS (SELECT data_year, max(total_beneficiaries) AS total_beneficiaries,
+               max(actual_per_capita_costs) AS actual_per_capita_costs
+        FROM ({GEO_SQL}) WHERE bene_geo_lvl = 'National' AND data_year BETWEEN 2020 AND 2022 GROUP BY data_year),
+j AS (SELECT coalesce(sv.data_year, rx.data_year, nat.data_year) AS data_year, sv.*, rx.*, nat.*
+      FROM sv FULL OUTER JOIN rx ON sv.data_year = rx.data_year
+      FULL OUTER JOIN nat ON coalesce(sv.data_year, rx.data_year) = nat.data_year),
+w AS (SELECT *, lag(total_medicare_payments) OVER (ORDER BY data_year) AS pp,
+             lag(total_drug_cost) OVER (ORDER BY data_year) AS pc FROM j)
+SELECT data_year, total_providers, total_services, total_medicare_payments,
+       {S.round_div('total_medicare_payments', 'paid', 2, 'DECIMAL(18,2)')} AS avg_payment_per_provider,
+       total_prescribers, total_claims, total_drug_cost, opioid_prescribers, total_opioid_claims,
+       {S.round_div('gs', 'gn', 1, 'DECIMAL(6,1)')} AS avg_generic_pct, total_beneficiaries, actual_per_capita_costs,
+       CAST(CASE WHEN pp <> 0 THEN round(100.0 * CAST(total_medicare_payments - pp AS DOUBLE) / CAST(pp AS DOUBLE), 2) END
+            AS DECIMAL(12,2)) AS payment_change_pct,
+       CAST(CASE WHEN pc <> 0 THEN round(100.0 * CAST(total_drug_cost - pc AS DOUBLE) / CAST(pc AS DOUBLE), 2) END
+            AS DECIMAL(12,2)) AS drug_cost_change_pct
+FROM w
+"""
+
+
+# Reference SQL (DuckDB, over the raw tables) of the state and national marts.
+BENCHMARKS_SQL = _benchmarks_sql()
+HEALTH_SUMMARY_SQL = _health_summary_sql()
+VARIATION_SQL = _variation_sql()
+NATIONAL_KPIS_SQL = _national_sql()

@@ -85,3 +85,31 @@ def distinct_prescribers_approx(lines: DataFrame, rsd: float = 0.01) -> DataFram
         F.approx_count_distinct("prescriber_npi", rsd).cast("double").alias("prescriber_count"),
         F.size(F.collect_set("prescriber_state")).cast("bigint").alias("state_count"),
         F.sum("total_claim_count").alias("total_claims"))
+
+
+def _by_state_sql() -> str:
+    from caremart.functions import sql_text as S
+    from caremart.plans.providers import PRESCRIPTIONS_BY_YEAR_SQL
+    fips = S.state_fips_case("state")
+    return f"""
+WITH p AS ({PRESCRIPTIONS_BY_YEAR_SQL}),
+a AS (
+  SELECT state, data_year, count(*) AS total_prescribers,
+         count(*) FILTER (WHERE has_opioid_prescriptions) AS opioid_prescribers,
+         count(*) FILTER (WHERE is_high_opioid_prescriber) AS high_opioid_prescribers,
+         CAST(sum(total_claims) AS BIGINT) AS total_claims, CAST(sum(opioid_claims) AS BIGINT) AS opioid_claims,
+         CAST(sum(total_drug_cost) AS DECIMAL(28,2)) AS total_drug_cost,
+         CAST(sum(opioid_cost) AS DECIMAL(28,2)) AS opioid_cost
+  FROM p WHERE state IS NOT NULL GROUP BY state, data_year)
+SELECT state, {fips} AS state_fips, {S.census_case(fips, 0)} AS state_name, data_year, total_prescribers,
+       opioid_prescribers, high_opioid_prescribers, total_claims, opioid_claims, total_drug_cost, opioid_cost,
+       {S.round_div('opioid_prescribers', 'total_prescribers', 2, 'DECIMAL(6,2)', '100.0')} AS opioid_prescriber_pct,
+       {S.round_div('opioid_claims', 'total_claims', 2, 'DECIMAL(6,2)', '100.0')} AS opioid_claim_pct,
+       {S.round_div('opioid_cost', 'total_drug_cost', 2, 'DECIMAL(6,2)', '100.0')} AS opioid_cost_pct,
+       {S.round_div('opioid_claims', 'opioid_prescribers', 1, 'DECIMAL(12,1)')} AS claims_per_opioid_prescriber
+FROM a
+"""
+
+
+# Reference SQL (DuckDB, over the raw prescriptions) of ``by_state``.
+OPIOID_BY_STATE_SQL = _by_state_sql()
