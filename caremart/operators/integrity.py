@@ -54,3 +54,45 @@ def row_count_delta(tables: dict[str, DataFrame], year_column: str = "data_year"
                         pct.cast("decimal(10,4)").alias("pct_change"))
     return out.withColumn("passed", F.col("pct_change").isNull()
                           | (F.col("pct_change") <= F.lit(max_pct_change)))
+
+
+def _row_count_delta_sql() -> str:
+    return """
+WITH c AS (SELECT 'partb_services' AS source, CAST(data_year AS INTEGER) AS data_year, count(*) AS row_count
+           FROM partb_services GROUP BY 2
+           UNION ALL
+           SELECT 'partd_prescriptions', CAST(data_year AS INTEGER), count(*) FROM partd_prescriptions GROUP BY 2),
+w AS (SELECT *, lag(row_count) OVER (PARTITION BY source ORDER BY data_year) AS previous_count FROM c)
+SELECT source, data_year, row_count, previous_count,
+       CAST(CASE WHEN previous_count > 0 THEN round_even(abs(row_count - previous_count) / CAST(previous_count AS DECIMAL(20,0)), 4) END
+            AS DECIMAL(10,4)) AS pct_change,
+       previous_count IS NULL OR previous_count = 0
+         OR round_even(abs(row_count - previous_count) / CAST(previous_count AS DECIMAL(20,0)), 4) <= 0.5 AS passed
+FROM w
+"""
+
+
+def _npi_references_sql() -> str:
+    from caremart.functions import sql_text as S
+    npi = S.npi
+    return f"""
+WITH known AS (SELECT DISTINCT {npi('npi', ('',))} AS npi FROM provider_registry),
+facts AS (SELECT 'partb_services' AS source, {npi('rendering_npi', ('',))} AS npi FROM partb_services
+          UNION ALL SELECT 'partd_prescriptions', {npi('prescriber_npi', ('',))} FROM partd_prescriptions),
+f AS (SELECT facts.source, facts.npi, known.npi IS NOT NULL AS found FROM facts LEFT JOIN known USING (npi)
+      WHERE facts.npi IS NOT NULL),
+orphans AS (SELECT source, npi, count(*) AS orphan_rows, CAST(NULL AS DECIMAL(7,4)) AS match_rate,
+                   CAST(NULL AS BOOLEAN) AS passed FROM f WHERE NOT found GROUP BY source, npi),
+summary AS (SELECT s.source, CAST(NULL AS VARCHAR) AS npi, coalesce(count(*) FILTER (WHERE NOT f.found), 0) AS orphan_rows,
+                   CAST(CASE WHEN count(f.npi) > 0 THEN round_even(CAST(count(*) FILTER (WHERE f.found) AS DECIMAL(20,0))
+                        / count(f.npi), 4) ELSE 1 END AS DECIMAL(7,4)) AS match_rate
+            FROM (VALUES ('partb_services'), ('partd_prescriptions')) s(source) LEFT JOIN f USING (source)
+            GROUP BY s.source)
+SELECT * FROM orphans
+UNION ALL SELECT source, npi, orphan_rows, match_rate, match_rate >= 0.95 FROM summary
+"""
+
+
+# Reference SQL (DuckDB, over the raw tables) of the row-count and NPI reference checks.
+ROW_COUNT_DELTA_SQL = _row_count_delta_sql()
+NPI_REFERENCES_SQL = _npi_references_sql()

@@ -197,3 +197,89 @@ def dashboard_rollups(variation: DataFrame, opioid_states: DataFrame, perf: Data
                            for c, (src, t) in cols.items()]) for k, df in parts.items()]
     union = reduce(DataFrame.unionByName, aligned)
     return union.agg(F.lit(year).alias("data_year"), *[F.max(c).cast(t).alias(c) for c, (_, t) in cols.items()])
+
+
+def _charge_variation_sql() -> str:
+    from caremart.functions import sql_text as S
+    from caremart.sources.facilities import STAYS_SQL
+    return f"""
+SELECT ccn, drg_code, drg_description, data_year, provider_state, total_discharges, avg_covered_charges,
+       avg_total_payments, avg_medicare_payments,
+       {S.round_div('avg_covered_charges', 'avg_total_payments', 2, 'DECIMAL(12,2)')} AS charge_to_payment_ratio,
+       {S.round_div('avg_medicare_payments', 'avg_total_payments', 4, 'DECIMAL(10,4)')} AS medicare_share
+FROM ({STAYS_SQL})
+"""
+
+
+def _discharges_sql() -> str:
+    from caremart.functions import sql_text as S
+    from caremart.sources.code_sets import DRG_WEIGHTS_SQL
+    from caremart.sources.facilities import FACILITIES_SQL, STAYS_SQL
+    return f"""
+WITH s AS (SELECT * FROM ({STAYS_SQL}) WHERE data_year BETWEEN 2020 AND 2022),
+w AS (SELECT drg_code, arg_max(weight, fiscal_year) AS weight FROM ({DRG_WEIGHTS_SQL}) GROUP BY drg_code),
+f AS ({FACILITIES_SQL}),
+a AS (SELECT s.ccn, s.data_year, CAST(sum(total_discharges) AS BIGINT) AS total_discharges,
+             sum(total_discharges * coalesce(CAST(w.weight AS DECIMAL(18,8)), 1)) AS weighted,
+             count(DISTINCT s.drg_code) AS drg_count,
+             CAST(sum(total_covered_charges) AS DECIMAL(28,2)) AS total_covered_charges,
+             CAST(sum(total_payments) AS DECIMAL(28,2)) AS total_payments,
+             CAST(sum(total_medicare_payments) AS DECIMAL(28,2)) AS total_medicare_payments,
+             max(facility_name) AS sn, max(provider_state) AS ss
+      FROM s LEFT JOIN w USING (drg_code) GROUP BY s.ccn, s.data_year)
+SELECT a.ccn, a.data_year, coalesce(f.facility_name, a.sn) AS facility_name, coalesce(f.state, a.ss) AS state,
+       total_discharges, {S.round_div('weighted', 'total_discharges', 4, 'DECIMAL(10,4)')} AS case_mix_index,
+       drg_count, total_covered_charges, total_payments, total_medicare_payments,
+       {S.round_div('total_medicare_payments', 'total_discharges', 2, 'DECIMAL(18,2)')} AS medicare_payment_per_discharge
+FROM a LEFT JOIN f USING (ccn)
+"""
+
+
+def _performance_sql() -> str:
+    from caremart.sources.facilities import FACILITIES_SQL
+    return f"""
+SELECT d.ccn, d.data_year, d.facility_name, d.state, f.facility_type, f.ownership_type, f.is_active,
+       d.total_discharges, d.case_mix_index, d.drg_count, d.total_medicare_payments, d.medicare_payment_per_discharge
+FROM ({DISCHARGES_SQL}) d LEFT JOIN ({FACILITIES_SQL}) f USING (ccn)
+"""
+
+
+def _staffing_quarterly_sql() -> str:
+    from caremart.sources.facilities import STAFFING_SQL
+
+    def mean(c):
+        return f"CAST(round(CAST(sum({c}) AS DOUBLE) / count({c}), 2) AS DECIMAL(10,2))"
+    return f"""
+WITH d AS (SELECT *, CAST(year(work_date) AS INTEGER) AS year, CAST(quarter(work_date) AS INTEGER) AS quarter
+           FROM ({STAFFING_SQL}))
+SELECT ccn, year, quarter, count(*) AS days_reported, {mean('rn_hours')} AS avg_rn_hours,
+       {mean('lpn_hours')} AS avg_lpn_hours, {mean('cna_hours')} AS avg_cna_hours,
+       {mean('total_hours')} AS avg_total_hours, {mean('mds_census')} AS avg_census,
+       CAST(sum(rn_hours) AS DECIMAL(18,2)) AS total_rn_hours, CAST(sum(total_hours) AS DECIMAL(18,2)) AS total_hours,
+       CAST(CASE WHEN sum(total_hours) > 0 THEN round(CAST(sum(rn_hours) AS DOUBLE) / CAST(sum(total_hours) AS DOUBLE), 4) END
+            AS DECIMAL(10,4)) AS rn_ratio
+FROM d WHERE year BETWEEN 2020 AND 2022 GROUP BY ccn, year, quarter
+"""
+
+
+def _financials_sql() -> str:
+    from caremart.sources.facilities import COST_REPORTS_SQL, FACILITIES_SQL
+    return f"""
+SELECT r.rpt_rec_num, r.ccn, r.report_kind, f.facility_name, f.state, r.data_year, r.is_last_report,
+       r.total_operating_revenue, r.total_operating_expenses, r.net_income, r.total_discharges,
+       CAST(CASE WHEN r.total_discharges > 0 THEN round(CAST(r.total_operating_revenue AS DECIMAL(30,8))
+            / CAST(r.total_discharges AS DECIMAL(30,8)), 2) END AS DECIMAL(18,2)) AS revenue_per_discharge,
+       CAST(CASE WHEN r.fiscal_year_begin IS NOT NULL AND r.fiscal_year_end IS NOT NULL
+            THEN round(CAST(r.total_inpatient_days AS DECIMAL(30,8)) / 365, 1) END AS DECIMAL(12,1)) AS avg_daily_census,
+       r.occupancy_rate, r.operating_margin, r.cost_to_charge_ratio
+FROM ({COST_REPORTS_SQL}) r LEFT JOIN ({FACILITIES_SQL}) f USING (ccn)
+WHERE r.report_kind IN ('SNF', 'HHA', 'HOSPICE')
+"""
+
+
+# Reference SQL (DuckDB, over the raw tables) of the hospital and facility marts.
+CHARGE_VARIATION_SQL = _charge_variation_sql()
+DISCHARGES_SQL = _discharges_sql()
+PERFORMANCE_SQL = _performance_sql()
+STAFFING_QUARTERLY_SQL = _staffing_quarterly_sql()
+FINANCIALS_SQL = _financials_sql()

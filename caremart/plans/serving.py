@@ -156,3 +156,19 @@ def specialty_summary(profile: DataFrame, min_providers: int = 10) -> DataFrame:
                        .cast("decimal(6,1)").alias("avg_generic_pct"),
                        "opioid_prescribers")
                .orderBy(F.col("total_payments").desc_nulls_last(), F.col("provider_type")))
+
+
+def _top_procedures_sql() -> str:
+    from caremart.plans.procedures import TRENDS_SQL
+    return f"""
+WITH t AS (SELECT * FROM ({TRENDS_SQL}) WHERE data_year = 2022),
+r AS (SELECT *, row_number() OVER (ORDER BY total_services DESC NULLS LAST, hcpcs_code) AS position,
+             count(*) OVER () AS total FROM t)
+SELECT CAST(position AS BIGINT) AS position, hcpcs_code, hcpcs_description, total_services, total_medicare_payments,
+       provider_count, total, 25 < total AS has_next
+FROM r WHERE position <= 25
+"""
+
+
+# Reference SQL (DuckDB, over the raw tables): the first page of 2022's procedures by services.
+TOP_PROCEDURES_SQL = _top_procedures_sql()
