@@ -242,3 +242,86 @@ FROM a LEFT JOIN msp USING (prescriber_npi, data_year) LEFT JOIN mst USING (pres
 # Reference SQL (DuckDB, over the raw tables) of the yearly provider summaries.
 SERVICES_BY_YEAR_SQL = _services_sql()
 PRESCRIPTIONS_BY_YEAR_SQL = _prescriptions_sql()
+
+
+def _active_sql() -> str:
+    from caremart.functions import sql_text as S
+    from caremart.sources.code_sets import TAXONOMY_SQL
+    from caremart.sources.registry import REGISTRY_SQL
+    f = "p.state_fips"
+    return f"""
+WITH p0 AS ({REGISTRY_SQL}),
+p AS (SELECT * FROM p0 WHERE snapshot_date = (SELECT max(snapshot_date) FROM p0) AND is_active),
+t AS ({TAXONOMY_SQL})
+SELECT p.npi, p.entity_type, p.display_name,
+       CASE p.provider_gender_code WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'Unknown' END AS gender,
+       p.practice_state, p.state_fips, {S.census_case(f, 0)} AS state_name, {S.census_case(f, 1)} AS census_region,
+       {S.census_case(f, 2)} AS census_division, p.practice_zip5, p.primary_taxonomy_code,
+       t.classification AS specialty_classification, t.specialization AS specialty_specialization,
+       t.display_name AS specialty_display_name, t.grouping AS specialty_grouping,
+       p.enumeration_date, p.deactivation_date, p.years_since_enumeration
+FROM p LEFT JOIN t ON t.taxonomy_code = p.primary_taxonomy_code
+"""
+
+
+def _history_sql() -> str:
+    from caremart.sources.registry import REGISTRY_SQL
+    tracked = ["primary_taxonomy_code", "practice_state", "practice_zip5", "is_active", "entity_type"]
+    lags = ", ".join(f"lag({c}) OVER w AS prev_{c}" for c in tracked)
+    changed = " OR ".join(f"{c} IS DISTINCT FROM prev_{c}" for c in tracked)
+    firsts = ", ".join(f"first({c} ORDER BY snapshot_date) AS {c}" for c in tracked)
+    return f"""
+WITH p AS ({REGISTRY_SQL}),
+cal AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev_s,
+               lead(snapshot_date) OVER (ORDER BY snapshot_date) AS next_s FROM (SELECT DISTINCT snapshot_date FROM p)),
+r AS (SELECT p.npi, p.snapshot_date, {', '.join('p.' + c for c in tracked)}, cal.prev_s, cal.next_s,
+             lag(p.snapshot_date) OVER w AS prev_seen, {lags}
+      FROM p JOIN cal USING (snapshot_date) WINDOW w AS (PARTITION BY p.npi ORDER BY p.snapshot_date)),
+g AS (SELECT *, sum(CASE WHEN prev_seen IS NULL OR prev_seen IS DISTINCT FROM prev_s OR {changed} THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY npi ORDER BY snapshot_date ROWS UNBOUNDED PRECEDING) AS period FROM r)
+SELECT npi || '|' || strftime(min(snapshot_date), '%Y-%m-%d') AS scd_id, npi, {firsts},
+       min(snapshot_date) AS valid_from, last(next_s ORDER BY snapshot_date) AS valid_to
+FROM g GROUP BY npi, period
+"""
+
+
+def _history_profile_sql() -> str:
+    from caremart.sources.code_sets import TAXONOMY_SQL
+    return f"""
+WITH h AS ({HISTORY_SQL}), t AS ({TAXONOMY_SQL})
+SELECT h.npi, CAST(row_number() OVER w AS INTEGER) AS version_number, h.valid_from, h.valid_to,
+       h.valid_to IS NULL AS is_current,
+       CAST(date_diff('day', h.valid_from, coalesce(h.valid_to, DATE '2025-01-06')) AS INTEGER) AS days_in_version,
+       h.practice_state, h.primary_taxonomy_code, t.display_name AS specialty_display_name,
+       lag(h.practice_state) OVER w AS previous_state, lag(h.primary_taxonomy_code) OVER w AS previous_taxonomy_code,
+       coalesce(lag(h.practice_state) OVER w <> h.practice_state, false) AS state_changed,
+       coalesce(lag(h.primary_taxonomy_code) OVER w <> h.primary_taxonomy_code, false) AS taxonomy_changed,
+       h.is_active
+FROM h LEFT JOIN t ON t.taxonomy_code = h.primary_taxonomy_code
+WINDOW w AS (PARTITION BY h.npi ORDER BY h.valid_from)
+"""
+
+
+def _profile_sql() -> str:
+    return f"""
+WITH a AS ({ACTIVE_SQL}),
+s AS (SELECT * FROM ({SERVICES_BY_YEAR_SQL}) WHERE data_year = 2022),
+p AS (SELECT * FROM ({PRESCRIPTIONS_BY_YEAR_SQL}) WHERE data_year = 2022),
+h AS (SELECT npi, count(*) AS version_count, min(valid_from) AS first_seen, count(DISTINCT practice_state) AS state_count,
+             count(DISTINCT primary_taxonomy_code) AS specialty_count FROM ({HISTORY_SQL}) GROUP BY npi)
+SELECT a.npi, a.display_name, a.entity_type, a.gender, a.practice_state, a.state_name, a.specialty_display_name,
+       coalesce(s.provider_type, a.specialty_classification) AS provider_type, s.rendering_npi IS NOT NULL AS has_part_b,
+       p.prescriber_npi IS NOT NULL AS has_part_d, s.total_services, s.total_medicare_payments, s.unique_hcpcs_count,
+       p.total_claims, p.total_drug_cost, p.generic_pct, p.opioid_claims, p.is_high_opioid_prescriber,
+       coalesce(h.version_count, 1) AS version_count, h.first_seen, coalesce(h.state_count, 1) AS state_count,
+       coalesce(h.specialty_count, 1) AS specialty_count
+FROM a LEFT JOIN s ON s.rendering_npi = a.npi LEFT JOIN p ON p.prescriber_npi = a.npi LEFT JOIN h ON h.npi = a.npi
+"""
+
+
+# Reference SQL (DuckDB, over the raw tables) of the active providers, the history, the
+# numbered history and the provider profile.
+ACTIVE_SQL = _active_sql()
+HISTORY_SQL = _history_sql()
+HISTORY_PROFILE_SQL = _history_profile_sql()
+PROFILE_SQL = _profile_sql()

@@ -143,3 +143,58 @@ def latest_snapshot(providers: DataFrame) -> DataFrame:
     latest = providers.agg(F.max("snapshot_date")).scalar()
     return providers.where(F.col("snapshot_date") == latest)
 
+
+
+def _registry_sql() -> str:
+    from caremart.functions import sql_text as S
+    cols = ["entity_type_code", "provider_credential", "provider_gender_code", "practice_zip_full",
+            "taxonomy_code_1", "taxonomy_primary_switch_1", "taxonomy_code_2", "taxonomy_primary_switch_2",
+            "taxonomy_code_3", "taxonomy_primary_switch_3", "license_number_1", "license_state_1",
+            "enumeration_date", "last_update_date", "deactivation_date", "reactivation_date"]
+    cleaned = ", ".join([f"{S.npi('npi', ('',))} AS npi", "snapshot_date"]
+                        + [f"upper({S.clean(c)}) AS {c}" for c in UPPER_COLUMNS]
+                        + [f"{S.clean(c)} AS {c}" for c in cols])
+    enum = "CAST(try_strptime(enumeration_date, '%m/%d/%Y') AS DATE)"
+    deact = "CAST(try_strptime(deactivation_date, '%m/%d/%Y') AS DATE)"
+    primary = ("coalesce(CASE WHEN taxonomy_primary_switch_1 = 'Y' THEN taxonomy_code_1 END, "
+               "CASE WHEN taxonomy_primary_switch_2 = 'Y' THEN taxonomy_code_2 END, "
+               "CASE WHEN taxonomy_primary_switch_3 = 'Y' THEN taxonomy_code_3 END, taxonomy_code_1)")
+    person = ("coalesce(provider_last_name, '') || ', ' || coalesce(provider_first_name, '') || "
+              "CASE WHEN provider_credential IS NOT NULL THEN ' ' || provider_credential ELSE '' END")
+    return f"""
+WITH c AS (SELECT DISTINCT {cleaned} FROM provider_registry),
+k AS (SELECT *, count(*) OVER (PARTITION BY npi, snapshot_date) AS n FROM c WHERE npi IS NOT NULL)
+SELECT npi, CAST(snapshot_date AS DATE) AS snapshot_date,
+       CASE entity_type_code WHEN '1' THEN 'Individual' WHEN '2' THEN 'Organization' END AS entity_type,
+       CASE WHEN entity_type_code = '1' THEN {person} WHEN entity_type_code = '2' THEN coalesce(provider_organization_name, '')
+            ELSE '' END AS display_name,
+       provider_last_name, provider_first_name, provider_organization_name, provider_gender_code, practice_city,
+       practice_state, {S.state_fips_case('practice_state')} AS state_fips, substr(practice_zip_full, 1, 5) AS practice_zip5,
+       {primary} AS primary_taxonomy_code,
+       CAST((taxonomy_code_1 IS NOT NULL)::INT + (taxonomy_code_2 IS NOT NULL)::INT + (taxonomy_code_3 IS NOT NULL)::INT
+            AS INTEGER) AS taxonomy_count,
+       {enum} AS enumeration_date, {deact} AS deactivation_date,
+       CAST(try_strptime(reactivation_date, '%m/%d/%Y') AS DATE) AS reactivation_date, {deact} IS NULL AS is_active,
+       CAST(round_even(CAST(date_diff('day', {enum}, CAST(snapshot_date AS DATE)) AS DECIMAL(10,0)) / 365.25, 1)
+            AS DECIMAL(6,1)) AS years_since_enumeration
+FROM k WHERE n = 1
+"""
+
+
+def _taxonomies_sql() -> str:
+    from caremart.functions import sql_text as S
+    slots = " UNION ALL ".join(
+        f"SELECT npi, CAST(snapshot_date AS DATE) AS snapshot_date, taxonomy_code_{i} AS taxonomy_code, {i} AS taxonomy_slot, "
+        f"coalesce(taxonomy_primary_switch_{i} = 'Y', false) AS is_primary, "
+        + ("license_number_1 AS license_number, license_state_1 AS license_state" if i == 1 else
+           "CAST(NULL AS VARCHAR) AS license_number, CAST(NULL AS VARCHAR) AS license_state")
+        + f" FROM k WHERE n = 1 AND taxonomy_code_{i} IS NOT NULL AND try_strptime(deactivation_date, '%m/%d/%Y') IS NULL"
+        for i in (1, 2, 3))
+    body = REGISTRY_SQL.split("SELECT npi, CAST(snapshot_date AS DATE) AS snapshot_date,\n       CASE entity_type_code")[0]
+    return f"{body}{slots}"
+
+
+# Reference SQL (DuckDB, over the raw table ``provider_registry``) of the typed provider
+# rows and of the taxonomy-slot rows of active providers.
+REGISTRY_SQL = _registry_sql()
+TAXONOMIES_SQL = _taxonomies_sql()
