@@ -249,3 +249,15 @@ BENCHMARKS_SQL = _benchmarks_sql()
 HEALTH_SUMMARY_SQL = _health_summary_sql()
 VARIATION_SQL = _variation_sql()
 NATIONAL_KPIS_SQL = _national_sql()
+
+
+def _ranking_sql() -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY spending_index DESC NULLS LAST, state_fips) AS INTEGER) AS position,
+       state_fips, state_name, census_region, spending_index, providers_per_1000_beneficiaries
+FROM ({VARIATION_SQL}) WHERE data_year = 2022
+"""
+
+
+# Reference SQL (DuckDB, over the raw tables): 2022's states by spending index.
+RANKING_SQL = _ranking_sql()

@@ -283,3 +283,45 @@ DISCHARGES_SQL = _discharges_sql()
 PERFORMANCE_SQL = _performance_sql()
 STAFFING_QUARTERLY_SQL = _staffing_quarterly_sql()
 FINANCIALS_SQL = _financials_sql()
+
+
+def _rankings_sql() -> str:
+    return f"""
+WITH p AS (SELECT 'performance' AS kind,
+                  CAST(row_number() OVER (ORDER BY total_discharges DESC NULLS LAST, ccn) AS INTEGER) AS position,
+                  ccn, CAST(NULL AS VARCHAR) AS drg_code, state, total_discharges, case_mix_index,
+                  CAST(NULL AS DECIMAL(12,2)) AS charge_to_payment_ratio
+           FROM ({PERFORMANCE_SQL}) WHERE data_year = 2022),
+c AS (SELECT 'charges' AS kind,
+             CAST(row_number() OVER (ORDER BY charge_to_payment_ratio DESC NULLS LAST, ccn, drg_code) AS INTEGER) AS position,
+             ccn, drg_code, provider_state AS state, total_discharges, CAST(NULL AS DECIMAL(10,4)) AS case_mix_index,
+             charge_to_payment_ratio
+      FROM ({CHARGE_VARIATION_SQL}) WHERE data_year = 2022)
+SELECT * FROM p WHERE position <= 100 UNION ALL SELECT * FROM c WHERE position <= 100
+"""
+
+
+def _dashboard_sql() -> str:
+    from caremart.plans.geography import VARIATION_SQL
+    from caremart.plans.opioids import OPIOID_BY_STATE_SQL
+    return f"""
+WITH v AS (SELECT * FROM ({VARIATION_SQL}) WHERE data_year = 2022),
+o AS (SELECT * FROM ({OPIOID_BY_STATE_SQL}) WHERE data_year = 2022),
+h AS (SELECT * FROM ({PERFORMANCE_SQL}) WHERE data_year = 2022)
+SELECT 2022 AS data_year,
+       (SELECT count(*) FROM v) AS state_count,
+       (SELECT CAST(round(avg(coalesce(spending_index, 0)), 4) AS DECIMAL(10,4)) FROM v) AS avg_spending_index,
+       (SELECT count(*) FILTER (WHERE spending_index > 1.1) FROM v) AS high_spending_states,
+       (SELECT count(*) FILTER (WHERE spending_index < 0.9) FROM v) AS low_spending_states,
+       (SELECT CAST(coalesce(sum(opioid_prescribers), 0) AS BIGINT) FROM o) AS total_opioid_prescribers,
+       (SELECT CAST(round(avg(coalesce(opioid_claim_pct, 0)), 2) AS DECIMAL(6,2)) FROM o) AS avg_opioid_claim_pct,
+       (SELECT count(*) FROM h) AS hospital_count,
+       (SELECT CAST(coalesce(sum(total_discharges), 0) AS BIGINT) FROM h) AS total_discharges,
+       (SELECT CAST(round(avg(coalesce(case_mix_index, 0)), 4) AS DECIMAL(10,4)) FROM h) AS avg_case_mix_index
+"""
+
+
+# Reference SQL (DuckDB, over the raw tables) of 2022's hospital rankings (top 100 of
+# each kind) and 2022's dashboard roll-ups.
+RANKINGS_SQL = _rankings_sql()
+DASHBOARD_SQL = _dashboard_sql()

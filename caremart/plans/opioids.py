@@ -113,3 +113,29 @@ FROM a
 
 # Reference SQL (DuckDB, over the raw prescriptions) of ``by_state``.
 OPIOID_BY_STATE_SQL = _by_state_sql()
+
+
+def _ranks_sql() -> str:
+    from caremart.plans.providers import ACTIVE_SQL, PRESCRIPTIONS_BY_YEAR_SQL
+    return f"""
+WITH p AS (SELECT * FROM ({PRESCRIPTIONS_BY_YEAR_SQL}) WHERE opioid_claims > 0),
+a AS ({ACTIVE_SQL})
+SELECT p.prescriber_npi, p.data_year, p.state, a.display_name, a.practice_state, a.specialty_display_name,
+       p.opioid_claims, p.opioid_cost, p.opioid_pct, p.total_claims, p.is_high_opioid_prescriber,
+       CAST(rank() OVER (PARTITION BY p.state, p.data_year ORDER BY p.opioid_claims DESC) AS INTEGER) AS state_rank
+FROM p LEFT JOIN a ON a.npi = p.prescriber_npi
+"""
+
+
+def _top_sql() -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY opioid_claims DESC NULLS LAST, prescriber_npi) AS INTEGER) AS position,
+       prescriber_npi, display_name, practice_state, opioid_claims, opioid_pct, state_rank
+FROM ({RANKS_SQL}) WHERE data_year = 2022
+ORDER BY position LIMIT 100
+"""
+
+
+# Reference SQL (DuckDB, over the raw tables) of the prescriber ranks and 2022's top 100.
+RANKS_SQL = _ranks_sql()
+TOP_PRESCRIBERS_SQL = _top_sql()

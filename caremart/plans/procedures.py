@@ -302,3 +302,42 @@ FROM t
 # Reference SQL (DuckDB, over the raw tables) of ``utilization`` and ``trends``.
 UTILIZATION_SQL = _utilization_sql()
 TRENDS_SQL = _trends_sql()
+
+
+def _by_specialty_sql() -> str:
+    from caremart.plans.providers import ACTIVE_SQL
+    from caremart.sources.partb import PARTB_LINES_SQL
+    return f"""
+WITH l AS (SELECT * FROM ({PARTB_LINES_SQL}) WHERE data_year BETWEEN 2020 AND 2022),
+a AS (SELECT npi, specialty_classification FROM ({ACTIVE_SQL}) WHERE specialty_classification IS NOT NULL),
+g AS (SELECT l.hcpcs_code, a.specialty_classification, l.data_year, count(DISTINCT l.rendering_npi) AS provider_count,
+             CAST(sum(number_of_services) AS DECIMAL(22,1)) AS total_services,
+             CAST(sum(number_of_beneficiaries) AS BIGINT) AS total_beneficiaries,
+             CAST(sum(total_medicare_payment) AS DECIMAL(28,2)) AS total_medicare_payments
+      FROM l JOIN a ON a.npi = l.rendering_npi GROUP BY 1, 2, 3)
+SELECT *, CAST(CASE WHEN total_services > 0 THEN round(CAST(total_medicare_payments AS DOUBLE) / CAST(total_services AS DOUBLE), 2) END
+               AS DECIMAL(18,2)) AS avg_payment_per_service
+FROM g
+"""
+
+
+def _specialty_mix_sql() -> str:
+    return f"""
+WITH s AS ({BY_SPECIALTY_SQL}),
+w AS (SELECT *, sum(total_services) OVER p AS ts, sum(total_medicare_payments) OVER p AS tp,
+             row_number() OVER (PARTITION BY hcpcs_code, data_year ORDER BY total_services DESC NULLS LAST,
+                                specialty_classification) AS r
+      FROM s WINDOW p AS (PARTITION BY hcpcs_code, data_year))
+SELECT hcpcs_code, specialty_classification, data_year, provider_count, total_services, total_medicare_payments,
+       CAST(CASE WHEN ts > 0 THEN round(100.0 * CAST(total_services AS DOUBLE) / CAST(ts AS DOUBLE), 2) END AS DECIMAL(6,2))
+         AS services_share_pct,
+       CAST(CASE WHEN tp > 0 THEN round(100.0 * CAST(total_medicare_payments AS DOUBLE) / CAST(tp AS DOUBLE), 2) END AS DECIMAL(6,2))
+         AS payment_share_pct,
+       CAST(r AS INTEGER) AS specialty_rank
+FROM w
+"""
+
+
+# Reference SQL (DuckDB, over the raw tables) of ``by_specialty`` and ``specialty_mix``.
+BY_SPECIALTY_SQL = _by_specialty_sql()
+SPECIALTY_MIX_SQL = _specialty_mix_sql()

@@ -172,3 +172,36 @@ FROM r WHERE position <= 25
 
 # Reference SQL (DuckDB, over the raw tables): the first page of 2022's procedures by services.
 TOP_PROCEDURES_SQL = _top_procedures_sql()
+
+
+def _specialty_summary_sql() -> str:
+    from caremart.plans.providers import PROFILE_SQL
+    return f"""
+WITH g AS (SELECT provider_type, count(*) AS provider_count, CAST(sum(total_services) AS DECIMAL(28,1)) AS total_services,
+                  CAST(sum(total_medicare_payments) AS DECIMAL(28,2)) AS total_payments,
+                  count(total_medicare_payments) AS paid, CAST(sum(total_drug_cost) AS DECIMAL(28,2)) AS total_drug_cost,
+                  sum(generic_pct) AS gs, count(generic_pct) AS gn,
+                  count(*) FILTER (WHERE opioid_claims > 0) AS opioid_prescribers
+           FROM ({PROFILE_SQL}) WHERE provider_type IS NOT NULL GROUP BY provider_type)
+SELECT provider_type, provider_count, total_services, total_payments,
+       CAST(CASE WHEN paid > 0 THEN round(CAST(total_payments AS DOUBLE) / paid, 2) END AS DECIMAL(18,2)) AS avg_payment,
+       total_drug_cost, CAST(CASE WHEN gn > 0 THEN round(CAST(gs AS DOUBLE) / gn, 1) END AS DECIMAL(6,1)) AS avg_generic_pct,
+       opioid_prescribers
+FROM g WHERE provider_count >= 10
+"""
+
+
+def _by_specialty_sql() -> str:
+    from caremart.plans.providers import PROFILE_SQL
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY total_medicare_payments DESC NULLS LAST, npi) AS INTEGER) AS rank, npi,
+       display_name, practice_state, specialty_display_name, total_medicare_payments
+FROM ({PROFILE_SQL}) WHERE contains(lower(specialty_display_name), 'medicine')
+ORDER BY rank LIMIT 50
+"""
+
+
+# Reference SQL (DuckDB, over the raw tables) of ``specialty_summary`` (at least ten
+# providers) and ``providers_by_specialty`` ("medicine", top 50).
+SPECIALTY_SUMMARY_SQL = _specialty_summary_sql()
+PROVIDERS_BY_SPECIALTY_SQL = _by_specialty_sql()
