@@ -325,3 +325,35 @@ SELECT 2022 AS data_year,
 # each kind) and 2022's dashboard roll-ups.
 RANKINGS_SQL = _rankings_sql()
 DASHBOARD_SQL = _dashboard_sql()
+
+
+def _financial_ranking_sql() -> str:
+    from caremart.sources.facilities import FACILITIES_SQL
+    return f"""
+WITH r AS (SELECT f.*, fac.facility_type, fac.ownership_type
+           FROM ({FINANCIALS_SQL}) f LEFT JOIN ({FACILITIES_SQL}) fac USING (ccn) WHERE f.data_year = 2022)
+SELECT CAST(row_number() OVER (ORDER BY total_operating_revenue DESC NULLS LAST, rpt_rec_num) AS INTEGER) AS position,
+       rpt_rec_num, ccn, facility_name, state, facility_type, ownership_type, data_year, total_operating_revenue,
+       operating_margin
+FROM r ORDER BY position LIMIT 100
+"""
+
+
+def _facility_lookup_sql() -> str:
+    from caremart.sources.facilities import COST_REPORTS_SQL, FACILITIES_SQL
+    return f"""
+WITH f AS (SELECT * FROM ({FACILITIES_SQL}) WHERE ccn = (SELECT min(ccn) FROM ({FACILITIES_SQL}))),
+r AS (SELECT ccn, data_year, operating_margin,
+             row_number() OVER (PARTITION BY ccn ORDER BY data_year DESC, coalesce(is_last_report, false) DESC,
+                                rpt_rec_num DESC) AS rn
+      FROM ({COST_REPORTS_SQL}))
+SELECT f.ccn, f.facility_name, f.facility_type, f.state, f.is_active, f.bed_count,
+       r.data_year AS latest_report_year, r.operating_margin AS latest_operating_margin
+FROM f LEFT JOIN r ON r.ccn = f.ccn AND r.rn = 1
+"""
+
+
+# Reference SQL (DuckDB, over the raw tables): 2022's post-acute reports by revenue
+# (top 100) and the lookup of the facility with the smallest CCN.
+FINANCIAL_RANKING_SQL = _financial_ranking_sql()
+FACILITY_LOOKUP_SQL = _facility_lookup_sql()

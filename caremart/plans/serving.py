@@ -205,3 +205,55 @@ ORDER BY rank LIMIT 50
 # providers) and ``providers_by_specialty`` ("medicine", top 50).
 SPECIALTY_SUMMARY_SQL = _specialty_summary_sql()
 PROVIDERS_BY_SPECIALTY_SQL = _by_specialty_sql()
+
+
+def _lookup_sql() -> str:
+    from caremart.plans.providers import ACTIVE_SQL, PROFILE_SQL
+    return f"""
+SELECT npi, display_name, practice_state, specialty_display_name, provider_type, total_medicare_payments,
+       total_drug_cost, version_count
+FROM ({PROFILE_SQL}) WHERE npi = (SELECT min(npi) FROM ({ACTIVE_SQL}))
+"""
+
+
+def _compare_sql() -> str:
+    from caremart.plans.providers import ACTIVE_SQL, PROFILE_SQL
+    return f"""
+WITH req AS (SELECT npi FROM (SELECT npi FROM ({ACTIVE_SQL}) ORDER BY npi LIMIT 3) UNION SELECT '0000000000'),
+p AS ({PROFILE_SQL})
+SELECT req.npi, p.npi IS NOT NULL AS found, p.display_name, p.practice_state, p.specialty_display_name,
+       p.total_medicare_payments, p.total_drug_cost
+FROM req LEFT JOIN p ON p.npi = req.npi
+"""
+
+
+def _search_sql() -> str:
+    from caremart.plans.providers import PROFILE_SQL
+    return f"""
+WITH m AS (SELECT * FROM ({PROFILE_SQL}) WHERE contains(lower(display_name), 'a')),
+r AS (SELECT *, row_number() OVER (ORDER BY display_name COLLATE "C" NULLS LAST, npi) AS pos,
+             count(*) OVER () AS total FROM m)
+SELECT npi, display_name, practice_state, specialty_display_name, entity_type, total, 25 < total AS has_next
+FROM r WHERE pos <= 25
+"""
+
+
+def _detail_sql() -> str:
+    from caremart.plans.procedures import PRICE_VARIATION_SQL, TRENDS_SQL
+    return f"""
+SELECT 'price' AS kind, hcpcs_code, provider_state, data_year, avg_payment, p25_payment, p75_payment, provider_count,
+       CAST(NULL AS DECIMAL(22,1)) AS total_services, CAST(NULL AS DECIMAL(12,2)) AS yoy_services_change_pct
+FROM ({PRICE_VARIATION_SQL}) WHERE hcpcs_code = '99232'
+UNION ALL
+SELECT 'trend', hcpcs_code, NULL, data_year, NULL, NULL, NULL, provider_count, total_services, yoy_services_change_pct
+FROM ({TRENDS_SQL}) WHERE hcpcs_code = '99232'
+"""
+
+
+# Reference SQL (DuckDB, over the raw tables) of the parameterised queries as the named
+# jobs call them: lookup of the smallest active NPI, comparison of the three smallest
+# and an unknown NPI, the first page of names containing "a", and the detail of 99232.
+LOOKUP_SQL = _lookup_sql()
+COMPARE_SQL = _compare_sql()
+SEARCH_SQL = _search_sql()
+DETAIL_SQL = _detail_sql()

@@ -199,3 +199,23 @@ WHERE {S.upper_clean('hcpcs_code')} IS NOT NULL AND {S.npi('rendering_npi')} IS
 
 # Reference SQL (DuckDB, over the raw table ``partb_services``): the loaded service lines.
 PARTB_LINES_SQL = _lines_sql()
+
+
+def _quarantine_sql() -> str:
+    from caremart.functions import sql_text as S
+    code, npi = S.clean("hcpcs_code"), S.clean("rendering_npi")
+    rule = (f"CASE WHEN {code} IS NULL THEN 'hcpcs_code_not_null' "
+            f"WHEN {npi} IS NULL OR NOT regexp_full_match({npi}, '[0-9]{{10}}') THEN 'rendering_npi_format' END")
+    fields = ", ".join(f"'{c}', {c}" for c in RAW_COLUMNS)
+    return f"""
+WITH r AS (SELECT DISTINCT * FROM partb_services), q AS (SELECT *, {rule} AS rule_name FROM r)
+SELECT CAST(-1 AS BIGINT) AS run_id, 'partb' AS source, rule_name,
+       CASE rule_name WHEN 'hcpcs_code_not_null' THEN 'hcpcs_code failed hcpcs_code_not_null'
+            ELSE 'rendering_npi failed rendering_npi_format' END AS reason,
+       CAST(json_object({fields}) AS VARCHAR) AS row_json, CAST(data_year AS INTEGER) AS data_year
+FROM q WHERE rule_name IS NOT NULL
+"""
+
+
+# Reference SQL (DuckDB, over the raw table): raw lines set aside by the row rules.
+QUARANTINE_SQL = _quarantine_sql()
