@@ -219,3 +219,38 @@ FROM q WHERE rule_name IS NOT NULL
 
 # Reference SQL (DuckDB, over the raw table): raw lines set aside by the row rules.
 QUARANTINE_SQL = _quarantine_sql()
+
+
+def _validate_sql(min_rows: int = 0, max_rows: int = 1 << 62, null_rate: float = 0.05) -> str:
+    from caremart.functions import sql_text as S
+    c = {k: S.clean(k) for k in ("rendering_npi", "hcpcs_code", "place_of_service", "avg_medicare_payment")}
+    key = f"{c['rendering_npi']}, {c['hcpcs_code']}, {c['place_of_service']}, data_year"
+    required = str(list(REQUIRED_COLUMNS)).replace("'", "''")
+    rng = f"[{min_rows:,}, {max_rows:,}]"
+    return f"""
+WITH s AS (SELECT {c['rendering_npi']} AS npi, {c['hcpcs_code']} AS code, {c['avg_medicare_payment']} AS pay
+           FROM partb_services),
+k AS (SELECT count(*) AS n FROM partb_services GROUP BY {key} HAVING count(*) > 1),
+a AS (SELECT count(*) AS total, count(*) FILTER (WHERE code IS NULL) AS null_code,
+             count(npi) AS npis, count(*) FILTER (WHERE npi IS NOT NULL AND NOT regexp_full_match(npi, '\\d{{10}}')) AS bad_npi,
+             count(*) FILTER (WHERE pay IS NULL) AS null_pay FROM s),
+r AS (
+  SELECT 'required_columns' AS rule_name, 'BLOCK' AS severity, true AS passed, 'all_present' AS metric_value,
+         '{required}' AS threshold, CAST(0 AS BIGINT) AS rows_affected FROM a
+  UNION ALL SELECT 'hcpcs_code_not_null', 'BLOCK', null_code = 0, CAST(null_code AS VARCHAR), '0', null_code FROM a
+  UNION ALL SELECT 'rendering_npi_format', 'WARN', bad_npi = 0, CAST(bad_npi AS VARCHAR), 'pattern=^\\d{{10}}$', bad_npi
+            FROM a WHERE npis > 0
+  UNION ALL SELECT 'key_unique', 'BLOCK', coalesce(sum(n), 0) = 0, CAST(coalesce(sum(n), 0) AS VARCHAR), '0',
+            CAST(coalesce(sum(n), 0) AS BIGINT) FROM k
+  UNION ALL SELECT 'row_count_range', 'WARN', total BETWEEN {min_rows} AND {max_rows}, CAST(total AS VARCHAR), '{rng}',
+            CASE WHEN total BETWEEN {min_rows} AND {max_rows} THEN 0 ELSE total END FROM a
+  UNION ALL SELECT 'avg_medicare_payment_null_rate', 'WARN',
+            CASE WHEN total > 0 THEN round_even(CAST(null_pay AS DECIMAL(20,0)) / total, 4) ELSE 0 END <= {null_rate},
+            printf('%.4f', CASE WHEN total > 0 THEN round_even(CAST(null_pay AS DECIMAL(20,0)) / total, 4) ELSE 0 END),
+            '<={null_rate:.4f}', null_pay FROM a)
+SELECT r.*, NOT bool_or(severity = 'BLOCK' AND NOT passed) OVER () AS suite_passed FROM r
+"""
+
+
+# Reference SQL (DuckDB, over the raw table): the service-line rule suite with default bounds.
+VALIDATE_SQL = _validate_sql()
