@@ -176,3 +176,23 @@ def changed_files(manifest: DataFrame, recorded: DataFrame) -> DataFrame:
                .when(~unchanged, "changed"))
     return (j.withColumn("reason", reason).where(F.col("reason").isNotNull())
              .select(*manifest.columns, F.col("_r_sha256").alias("previous_sha256"), "reason"))
+
+
+# ------------------------------------------------------------------ audit reports
+def failed_checks_by_rule(validations: DataFrame) -> DataFrame:
+    """Stored validation results: failed checks per rule and severity, most frequent first."""
+    return (validations.where(~F.col("passed")).groupBy("source", "rule_name", "severity")
+            .agg(F.count(F.lit(1)).alias("failures"), F.max("checked_at").alias("last_failed_at"))
+            .orderBy(F.col("failures").desc(), "source", "rule_name"))
+
+
+def quarantine_volume(quarantine: DataFrame) -> DataFrame:
+    """Quarantined rows per source and rule."""
+    return (quarantine.groupBy("source", "rule_name").agg(F.count(F.lit(1)).alias("rows"))
+            .orderBy(F.col("rows").desc(), "source", "rule_name"))
+
+
+def quarantined_field(quarantine: DataFrame, field: str) -> DataFrame:
+    """One field pulled out of each quarantined raw row (kept as JSON)."""
+    return quarantine.select("run_id", "source", "rule_name",
+                             F.get_json_object("row_json", f"$.{field}").alias(field))

@@ -357,3 +357,18 @@ FROM f LEFT JOIN r ON r.ccn = f.ccn AND r.rn = 1
 # (top 100) and the lookup of the facility with the smallest CCN.
 FINANCIAL_RANKING_SQL = _financial_ranking_sql()
 FACILITY_LOOKUP_SQL = _facility_lookup_sql()
+
+
+def financial_profile(fin: DataFrame, hospital_info: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Cost-report financials with the hospital file's rating; its type and ownership are
+    preferred over the facility registry's (one facility may file several reports a year)."""
+    fac = facilities.select("ccn", "facility_type", F.col("ownership_type").alias("_reg_owner"))
+    info = hospital_info.select("ccn", "hospital_type", "hospital_ownership", "overall_rating", "emergency_services")
+    j = fin.join(fac, "ccn", "left").join(info, "ccn", "left")
+    return j.select(
+        "rpt_rec_num", "ccn", "data_year", "facility_name", F.col("state").alias("provider_state"), "facility_type",
+        F.coalesce("hospital_type", "facility_type").alias("hospital_type"),
+        F.coalesce("hospital_ownership", "_reg_owner").alias("ownership_type"),
+        F.col("overall_rating").alias("cms_overall_rating"), "emergency_services", "total_operating_revenue",
+        "total_operating_expenses", "net_income", "operating_margin", "cost_to_charge_ratio", "total_discharges",
+        "occupancy_rate", "revenue_per_discharge", "avg_daily_census")

@@ -91,10 +91,10 @@ def _drg_code():
     return pad_left(code, 3)
 
 
-def load_stays(raw: DataFrame, run_id: int = -1) -> StaysLoad:
+def load_stays(raw: DataFrame, run_id: int = -1, source: str = "inpatient", round_totals: bool = True) -> StaysLoad:
     """Hospital discharge lines: DRG code from the code or the description, totals from averages."""
     masks = [("drg_code_not_null", _drg_code().isNull())]
-    kept, bad = Q.quarantine(raw, masks, run_id, "inpatient", raw_columns=raw.columns,
+    kept, bad = Q.quarantine(raw, masks, run_id, source, raw_columns=raw.columns,
                              reasons={"drg_code_not_null": "drg_code failed drg_code_not_null"})
     discharges = parse_count("total_discharges")
     state = F.upper(clean("provider_state"))
@@ -107,7 +107,8 @@ def load_stays(raw: DataFrame, run_id: int = -1) -> StaysLoad:
     for avg, total in STAY_AVERAGES.items():
         v = parse_money_text(avg)
         cols[avg] = round_even(v, 2, MONEY)
-        cols[total] = round_even(v.try_cast("decimal(24,12)") * discharges.cast("decimal(13,0)"), 2, MONEY)
+        product = v.try_cast("decimal(24,12)") * discharges.cast("decimal(13,0)")
+        cols[total] = round_even(product, 2, MONEY) if round_totals else product.cast(MONEY)
     return StaysLoad(kept.select(*[cols[c].alias(c) for c in STAY_COLUMNS]), bad)
 
 
@@ -286,3 +287,17 @@ FACILITIES_SQL = _facilities_sql()
 STAYS_SQL = _stays_sql()
 STAFFING_SQL = _staffing_sql()
 COST_REPORTS_SQL = _cost_reports_sql()
+
+
+def load_charges(raw: DataFrame, run_id: int = -1) -> StaysLoad:
+    """Inpatient charge lines: as the discharge load, but each total (unrounded average x
+    discharges) is rounded only by its stored type rather than half-even beforehand."""
+    return load_stays(raw, run_id, source="charges", round_totals=False)
+
+
+def staffing_total_from_parts(df: DataFrame) -> DataFrame:
+    """When a journal has no total-hours column, total = RN + LPN + CNA hours, NULL as 0."""
+    if "total_hours" in df.columns:
+        return df
+    parts = [F.coalesce(clean(c).try_cast("decimal(10,2)"), F.lit(0)) for c in ("rn_hours", "lpn_hours", "cna_hours")]
+    return df.withColumn("total_hours", (parts[0] + parts[1] + parts[2]).cast("string"))

@@ -55,6 +55,9 @@ def write_parquet(df: DataFrame, path: str, lineage: dict | None = None, mode: s
 
 def load_periods(df: DataFrame, path: str, period_columns=("data_year",), lineage: dict | None = None) -> int:
     """Replace only the periods present in ``df`` (dynamic partition overwrite)."""
+    from caremart.functions.frames import check_name
+    for c in period_columns:
+        check_name(c)
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -120,3 +123,30 @@ def archive_snapshot(df: DataFrame, folder: str, snapshot_column: str = "snapsho
         }
     finally:
         persisted.unpersist()
+
+
+def register_views(spark: SparkSession, folder: str, names: list[str]) -> list[str]:
+    """Expose the latest published version of each mart under ``folder`` as a temp view."""
+    from caremart.functions.frames import check_name
+    registered = []
+    for name in names:
+        df = read_latest(spark, f"{folder}/{check_name(name)}")
+        if df is not None:
+            df.createOrReplaceTempView(name)
+            registered.append(name)
+    return registered
+
+
+def query(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
+    """Run parameterised SQL over registered views; values are bound, never formatted in."""
+    return spark.sql(sql, args or {})
+
+
+def scan_parquet(spark: SparkSession, path: str, sql: str | None = None, view: str = "t") -> DataFrame:
+    """Scan a Parquet path or glob, optionally through SQL over it as view ``view``."""
+    from caremart.functions.frames import check_name
+    df = spark.read.parquet(path)
+    if sql is None:
+        return df
+    df.createOrReplaceTempView(check_name(view))
+    return spark.sql(sql)
