@@ -46,7 +46,7 @@ def test_year_maps_and_unsafe_names(spark):
             2019: {"Rndrng_NPI": "npi"}}
     out = frames.conform_headers_by_year(df, maps, 2022, keep=["npi", "provider_state", "missing"]).first()
     assert (out.npi, out.provider_state, out.missing) == ("1", "California", None)   # the later alias wins
-    assert frames.conform_headers_by_year(df, maps, 2019).columns[0] == "npi"
+    assert set(frames.conform_headers_by_year(df, maps, 2019).columns) == {"npi", "Rndrng_Prvdr_St", "Rndrng_Prvdr_State_Abrvtn"}
     with pytest.raises(ValueError):
         frames.check_name("data_year; drop")
 
