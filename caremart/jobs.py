@@ -304,3 +304,21 @@ def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Not-null, unique and accepted-value tests of every built model and mart."""
     from caremart.operators.model_tests import run_model_tests
     return run_model_tests(Models(spark, data_dir))
+
+
+def build_warehouse(spark: SparkSession, data_dir: str, warehouse: str, run_id: int = 1) -> DataFrame:
+    """Load the raw sources of ``data_dir`` into ``warehouse`` with their audit trail.
+
+    Returns one row per source with rows loaded and quarantined. Marts built with
+    ``Models(spark, data_dir, warehouse=warehouse)`` then read the loaded tables.
+    """
+    from caremart.sources import ingest
+    from caremart.sources.tables import read_table
+    specs = {"partb_services": ingest.partb_spec(), "partd_prescriptions": ingest.partd_spec(),
+             "geo_spending": ingest.geography_spec(), "taxonomy_codes": ingest.taxonomy_spec(),
+             "facilities": ingest.facilities_spec()}
+    rows = []
+    for i, (table, spec) in enumerate(specs.items()):
+        result = ingest.ingest(spark, spec, read_table(spark, data_dir, table), warehouse, run_id * 100 + i)
+        rows.append((spec.name, result.rows_loaded, result.rows_quarantined))
+    return spark.createDataFrame(rows, "source string, rows_loaded bigint, rows_quarantined bigint")

@@ -18,14 +18,31 @@ from caremart.sources.tables import RawTables
 
 
 class Models:
+    """Models of one raw data folder.
+
+    With ``warehouse`` (a folder written by ``caremart.jobs.build_warehouse``), the loaded
+    tables found there are read instead of conforming the raw files again: marts then scan
+    only the columns they use and prune ``data_year`` partitions.
+    """
+
     def __init__(self, spark: SparkSession, data_dir: str, year_min: int = YEAR_MIN,
-                 year_max: int = YEAR_MAX, run_id: int = -1):
+                 year_max: int = YEAR_MAX, run_id: int = -1, warehouse: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.raw = RawTables(spark, data_dir)
         self.year_min = year_min
         self.year_max = year_max
         self.run_id = run_id
+        self.warehouse = warehouse
+
+    def _loaded(self, name: str) -> DataFrame | None:
+        if not self.warehouse:
+            return None
+        import os
+        path = os.path.join(self.warehouse, name)
+        if "://" not in path and not os.path.exists(path):
+            return None
+        return self.spark.read.parquet(path)
 
     # ----------------------------------------------------------------- sources
     @cached_property
@@ -35,7 +52,8 @@ class Models:
 
     @cached_property
     def partb_lines(self) -> DataFrame:
-        return self.partb_load.lines
+        loaded = self._loaded("partb")
+        return loaded if loaded is not None else self.partb_load.lines
 
     @cached_property
     def partd_load(self):
@@ -44,7 +62,8 @@ class Models:
 
     @cached_property
     def partd_lines(self) -> DataFrame:
-        return self.partd_load.lines
+        loaded = self._loaded("partd")
+        return loaded if loaded is not None else self.partd_load.lines
 
     @cached_property
     def registry_load(self):
@@ -63,7 +82,8 @@ class Models:
     @cached_property
     def taxonomy(self) -> DataFrame:
         from caremart.sources import code_sets
-        return code_sets.taxonomy_codes(self.raw.taxonomy_codes)
+        loaded = self._loaded("taxonomy")
+        return loaded if loaded is not None else code_sets.taxonomy_codes(self.raw.taxonomy_codes)
 
     @cached_property
     def fees(self) -> DataFrame:
@@ -134,7 +154,8 @@ class Models:
     @cached_property
     def geo(self) -> DataFrame:
         from caremart.sources import geography
-        return geography.conform(self.raw.geo_spending)
+        loaded = self._loaded("geovar")
+        return loaded if loaded is not None else geography.conform(self.raw.geo_spending)
 
     @cached_property
     def state_spending_benchmarks(self) -> DataFrame:
@@ -173,7 +194,8 @@ class Models:
     @cached_property
     def facilities(self) -> DataFrame:
         from caremart.sources import facilities
-        return facilities.conform_facilities(self.raw.facilities)
+        loaded = self._loaded("pos")
+        return loaded if loaded is not None else facilities.conform_facilities(self.raw.facilities)
 
     @cached_property
     def stays_load(self):

@@ -126,3 +126,14 @@ def test_ingest_twice_is_idempotent_and_failures_are_recorded(spark, scratch_dir
     assert stored.where("run_id = 3").count() > 0
     fresh = sinks.read_latest(spark, os.path.join(scratch_dir, "_audit", "freshness"))
     assert fresh.groupBy("source", "period").count().where("count > 1").count() == 0
+
+
+def test_marts_from_a_built_warehouse_equal_marts_from_raw(spark, scratch_dir, small_dir):
+    from caremart import jobs
+    from caremart.models import Models
+    summary = {r.source: r for r in jobs.build_warehouse(spark, small_dir, scratch_dir).collect()}
+    assert set(summary) == {"partb", "partd", "geovar", "taxonomy", "pos"}
+    raw_m, wh_m = Models(spark, small_dir), Models(spark, small_dir, warehouse=scratch_dir)
+    for name in ("procedure_price_variation", "national_kpis", "hospital_performance"):
+        a, b = getattr(raw_m, name), getattr(wh_m, name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
