@@ -19,6 +19,24 @@ def export_marts(models, out_dir: str, marts=DEFAULT_MARTS) -> DataFrame:
     or writing it fails, including names that are not marts. Other marts still publish.
     """
     spark: SparkSession = models.spark
+    # The served marts share provider-level models; keep those (one row per provider and
+    # year, far smaller than the claim lines) for the duration of the export so each mart
+    # does not rebuild them.
+    from pyspark import StorageLevel
+    shared = [getattr(models, n) for n in SHARED_MODELS]
+    for df in shared:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _publish_all(models, spark, out_dir, marts)
+    finally:
+        for df in shared:
+            df.unpersist()
+
+
+SHARED_MODELS = ("services_by_year", "prescriptions_by_year", "active_providers", "provider_history")
+
+
+def _publish_all(models, spark, out_dir, marts) -> DataFrame:
     results = []
     for name in marts:
         try:
