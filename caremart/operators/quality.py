@@ -344,3 +344,66 @@ def _quarantine_rows(bad: DataFrame, run_id: int, source: str, raw_columns, reas
 
 def empty_results(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], RESULT_SCHEMA)
+
+
+# ----------------------------------------------------------- referential integrity
+def referential_integrity(df: DataFrame, column: str, parent: DataFrame, parent_column: str,
+                          min_match_rate: float, severity: str = WARN) -> tuple[DataFrame, DataFrame]:
+    """Share of non-NULL ``column`` values found in the parent, and the rows to set aside.
+
+    Returns (one result row, ``df`` with a boolean ``_orphan`` column). Orphans are
+    marked only when the rate fails, so a passing check sets nothing aside. The parent's
+    distinct keys are joined once; values are counted per key first so a hot key moves
+    one row.
+    """
+    keys = parent.select(F.col(parent_column).alias("_k")).where(F.col("_k").isNotNull()).distinct() \
+        .withColumn("_found", F.lit(True))
+    per_key = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    j = per_key.join(keys, "_k", "left")
+    total = F.coalesce(F.sum("_n"), F.lit(0))
+    found = F.coalesce(F.sum(F.when(F.col("_found"), F.col("_n"))), F.lit(0))
+    rate = F.when(total > 0, F.bround(found.cast("decimal(20,0)") / total, 4)).otherwise(F.lit(1)).cast("decimal(10,4)")
+    name = f"{column}_referential_integrity"
+    result = j.agg(rate.alias("rate"), (total - found).alias("unmatched")).select(F.inline(F.array(_result(
+        name, severity, F.col("rate") >= F.lit(min_match_rate), F.format_number(F.col("rate"), 4),
+        f">={min_match_rate:.4f}", F.col("unmatched"))))).drop("_skip")
+    marked = df.join(keys.select(F.col("_k").alias(column), "_found"), column, "left")
+    fail_flag = result.select((~F.col("passed")).cast("int").alias("_f")).agg(F.max("_f")).scalar()
+    marked = marked.withColumn("_orphan", F.col(column).isNotNull() & F.col("_found").isNull() & (fail_flag == 1)) \
+        .drop("_found")
+    return result, marked
+
+
+# ------------------------------------------------------------------- contracts
+@dataclass(frozen=True)
+class Contract:
+    """Expected raw headers of a published file: required and optional columns, row bounds."""
+
+    source: str
+    required: tuple
+    optional: tuple = ()
+    min_rows: int = 0
+    max_rows: int = 1 << 62
+
+
+def validate_contract(df: DataFrame, contract: Contract) -> DataFrame:
+    """Check raw headers against a contract before any renaming.
+
+    Missing required headers block; unexpected headers (the first ten, sorted) and
+    non-text columns warn; the row count is checked against the contract's bounds.
+    """
+    spark = df.sparkSession
+    cols = set(df.columns)
+    missing = sorted(set(contract.required) - cols)
+    unexpected = sorted(cols - set(contract.required) - set(contract.optional))
+    typed = sorted(f.name for f in df.schema.fields if f.dataType.simpleString() != "string")
+    rows = [
+        ("contract_required_columns", BLOCK, not missing, str(missing) if missing else "all_present",
+         str(list(contract.required)), len(missing)),
+        ("contract_unexpected_columns", WARN, not unexpected, str(unexpected[:10]) if unexpected else "none",
+         "[]", len(unexpected)),
+        ("contract_column_types", WARN, not typed, str(typed[:10]) if typed else "all_text", "string", len(typed)),
+    ]
+    head = spark.createDataFrame(rows, RESULT_SCHEMA)
+    bounds = Suite(contract.source, (RowCount(min_rows=contract.min_rows, max_rows=contract.max_rows),)).evaluate(df)
+    return head.unionByName(bounds.drop("suite_passed"))

@@ -257,3 +257,50 @@ LOOKUP_SQL = _lookup_sql()
 COMPARE_SQL = _compare_sql()
 SEARCH_SQL = _search_sql()
 DETAIL_SQL = _detail_sql()
+
+
+# --------------------------------------------------------------- trends and lookups
+def _fips(value: str) -> str:
+    value = (value or "").strip()
+    return value.rjust(2, "0") if len(value) < 2 else value
+
+
+def state_trend(variation: DataFrame, state_fips: str) -> DataFrame:
+    """One state's spending rows by year."""
+    return variation.where(F.col("state_fips") == _fips(state_fips)).orderBy("data_year")
+
+
+def states_by_name(state_summary: DataFrame, year: int) -> DataFrame:
+    """A year's state summaries in state-name order (binary order, NULL last)."""
+    return state_summary.where(F.col("data_year") == year).orderBy(F.col("state_name").asc_nulls_last(), "state_fips")
+
+
+def state_opioid_trend(opioid_states: DataFrame, state_fips: str) -> DataFrame:
+    """One state's opioid prescribing rows by year."""
+    return opioid_states.where(F.col("state_fips") == _fips(state_fips)).orderBy("data_year")
+
+
+def opioid_states_ranked(opioid_states: DataFrame, year: int) -> DataFrame:
+    """A year's states by opioid claim share, highest first."""
+    return opioid_states.where(F.col("data_year") == year).orderBy(
+        F.col("opioid_claim_pct").desc_nulls_last(), F.col("state"))
+
+
+def national_kpi_years(kpis: DataFrame, year: int | None = None) -> DataFrame:
+    """National indicators newest first, or the row of one year."""
+    rows = kpis if year is None else kpis.where(F.col("data_year") == year)
+    return rows.orderBy(F.col("data_year").desc())
+
+
+def procedure_years(trends: DataFrame, code: str, year: int | None = None) -> DataFrame:
+    """One procedure's yearly trend rows, newest first."""
+    rows = trends.where(F.col("hcpcs_code") == (code or "").strip().upper())
+    if year is not None:
+        rows = rows.where(F.col("data_year") == year)
+    return rows.orderBy(F.col("data_year").desc())
+
+
+def snf_by_ccn(quality: DataFrame, ccn: str) -> DataFrame:
+    """The nursing-home quality row of one facility."""
+    key = (ccn or "").strip()
+    return quality.where(F.col("ccn") == (key.rjust(6, "0") if len(key) < 6 else key))
