@@ -168,3 +168,13 @@ def test_opioid_by_state_shares(spark, mid_dir):
     st = opioids.by_state(m.prescriptions_by_year)
     assert st.where(F.col("opioid_prescribers") > F.col("total_prescribers")).count() == 0
     assert st.select("state", "data_year").distinct().count() == st.count()
+
+
+def test_models_pass_their_data_tests(spark, mid_dir, odd_dir):
+    from caremart.operators.model_tests import run_model_tests
+    failed = [tuple(r) for r in run_model_tests(Models(spark, mid_dir)).where(~F.col("passed")).collect()]
+    assert failed == []
+    # The odd tables repeat State rows of one year and leave some State codes empty; the
+    # benchmark mart keeps every State row, and its grain tests report exactly that.
+    odd = {(r.model, r.test) for r in run_model_tests(Models(spark, odd_dir)).where(~F.col("passed")).collect()}
+    assert odd <= {("state_spending_benchmarks", "not_null"), ("state_spending_benchmarks", "unique")}
