@@ -4,8 +4,11 @@ import pytest
 
 from caremart import jobs
 
-CORE = ["procedure_price_variation", "procedure_utilization", "provider_profile", "state_health_summary",
-        "opioid_prescriber_ranks", "hospital_performance", "facility_financials", "national_kpis"]
+import inspect
+
+# Every job of ``caremart.jobs`` that returns a query (the two publishing jobs write files).
+CORE = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
+              if fn.__module__ == jobs.__name__ and name not in ("export_marts", "build_warehouse"))
 
 
 def _plan(df) -> str:
