@@ -67,7 +67,11 @@ def _unique_test(model: str, df: DataFrame, columns) -> DataFrame:
 
 
 def run_model_tests(models, tests: dict = MODEL_TESTS) -> DataFrame:
-    """One result row per test of every listed model of ``models``."""
+    """One result row per test of every listed model of ``models``.
+
+    The tests of all models run as one job; Spark shares the scans and shuffles common to
+    several models (the provider-level summaries feed most marts).
+    """
     parts = []
     for model, specs in tests.items():
         df = getattr(models, model)
