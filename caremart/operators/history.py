@@ -142,3 +142,28 @@ def replay(providers: DataFrame, history: DataFrame | None = None, checkpoint=No
             history = checkpoint(history)
         done = snap_date
     return history
+
+
+def update_stored(providers: DataFrame, folder: str) -> DataFrame:
+    """Bring the history published under ``folder`` up to date with ``providers``.
+
+    Each newly applied snapshot is published as a complete new version (readers always
+    take the latest complete one), so a job stopped part-way resumes at the first
+    snapshot it had not yet published. Returns the latest version.
+    """
+    from caremart.sources.sinks import publish_version, read_latest
+    spark = providers.sparkSession
+    stored = read_latest(spark, folder)
+    history = stored.select(*HISTORY_COLUMNS) if stored is not None else empty_history(spark)
+    done = applied_through(history) if stored is not None else None
+    dates = [r.snapshot_date for r in
+             providers.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    for snap_date in dates:
+        if done is not None and snap_date <= done:
+            continue
+        snap = providers.where(F.col("snapshot_date") == F.lit(snap_date))
+        history = apply_snapshot(history, snap, snap_date)
+        publish_version(history, folder, {"applied_through": str(snap_date)}, skip_empty=False)
+        history = read_latest(spark, folder).select(*HISTORY_COLUMNS)
+        done = snap_date
+    return history

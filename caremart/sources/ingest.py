@@ -188,3 +188,43 @@ def facilities_spec() -> SourceSpec:
                       suite=Q.Suite("pos", (Q.RequiredColumns(expected=("ccn",)), Q.NotNull(column="ccn"),
                                             Q.Unique(columns=("ccn",)))),
                       period_columns=None, dedupe=False)
+
+
+def inpatient_spec() -> SourceSpec:
+    from caremart.functions.text import NA_TOKENS, clean, pad_left
+    from caremart.sources import facilities
+
+    def masks():
+        given = clean("drg_code", NA_TOKENS)
+        derived = F.regexp_extract(clean("drg_description"), r"^([0-9]+)", 1)
+        return [("drg_code_not_null", pad_left(F.coalesce(given, F.when(derived != "", derived)), 3).isNull())]
+
+    def transform(df):
+        return facilities.load_stays(df).stays
+
+    return SourceSpec("inpatient", ("ccn", "data_year"), transform, masks=masks, dedupe=False)
+
+
+def staffing_spec() -> SourceSpec:
+    """Daily staffing journal, written by year and quarter of the work date (replacing
+    only the loaded quarters)."""
+    from caremart.functions.dates import parse_date
+    from caremart.sources import facilities
+
+    def masks():
+        return [("work_date_format", parse_date("work_date", "yyyyMMdd").isNull())]
+
+    def transform(df):
+        days = facilities.conform_staffing(df)
+        return days.withColumns({"year": F.year("work_date"), "quarter": F.quarter("work_date")})
+
+    return SourceSpec("pbj", ("ccn", "work_date"), transform, masks=masks, period_columns=("year", "quarter"))
+
+
+def cost_reports_spec(cells: DataFrame) -> SourceSpec:
+    """Cost report headers with their pivoted cells, one partition per data year."""
+    from caremart.sources import facilities
+    return SourceSpec("cost_reports", ("rpt_rec_num", "ccn"),
+                      lambda reports: facilities.conform_cost_reports(reports, cells),
+                      suite=Q.Suite("cost_reports", (Q.RequiredColumns(expected=("rpt_rec_num", "ccn")),
+                                                     Q.NotNull(column="rpt_rec_num"))), dedupe=False)

@@ -137,3 +137,30 @@ def test_marts_from_a_built_warehouse_equal_marts_from_raw(spark, scratch_dir, s
     for name in ("procedure_price_variation", "national_kpis", "hospital_performance"):
         a, b = getattr(raw_m, name), getattr(wh_m, name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_stored_history_resumes_after_a_stop(spark, scratch_dir, odd_dir):
+    from caremart.models import Models
+    from caremart.operators import history
+    provs = Models(spark, odd_dir).providers
+    first = provs.agg(F.min("snapshot_date")).first()[0]
+    folder = os.path.join(scratch_dir, "history")
+    history.update_stored(provs.where(F.col("snapshot_date") == first), folder)      # stopped after one
+    resumed = history.update_stored(provs, folder)
+    cols = ["npi", "valid_from", "valid_to", "practice_state", "is_active", "primary_taxonomy_code"]
+    batch = history.build_history(provs).select(*cols)
+    assert resumed.select(*cols).exceptAll(batch).count() == 0 and batch.exceptAll(resumed.select(*cols)).count() == 0
+    assert history.update_stored(provs, folder).count() == resumed.count()           # nothing new to apply
+
+
+def test_staffing_and_discharge_loads(spark, scratch_dir, small_dir):
+    from caremart.sources.tables import read_table
+    ingest.ingest(spark, ingest.staffing_spec(), read_table(spark, small_dir, "staffing_days"), scratch_dir, 7)
+    parts = {os.path.basename(p) for p in os.listdir(os.path.join(scratch_dir, "pbj"))}
+    assert any(p.startswith("year=") for p in parts)
+    stays = read_table(spark, small_dir, "inpatient_stays")
+    r = ingest.ingest(spark, ingest.inpatient_spec(), stays, scratch_dir, 8)
+    assert r.rows_loaded + r.rows_quarantined == stays.count()
+    cells = read_table(spark, small_dir, "cost_report_cells")
+    rep = ingest.ingest(spark, ingest.cost_reports_spec(cells), read_table(spark, small_dir, "cost_reports"), scratch_dir, 9)
+    assert rep.rows_loaded == read_table(spark, small_dir, "cost_reports").count()
