@@ -36,7 +36,9 @@ def fold_runs(events: DataFrame) -> DataFrame:
                  F.when(F.col("is_error"), order)).alias("_class"))
     failed = F.col("_failed") == 1
     return agg.select(
-        F.col("run_id").cast("bigint").alias("run_id"), "source", "started_at", "finished_at",
+        F.col("run_id").cast("bigint").alias("run_id"), "source",
+        F.col("started_at").cast("timestamp").alias("started_at"),
+        F.col("finished_at").cast("timestamp").alias("finished_at"),
         F.timestamp_diff("SECOND", F.col("started_at"), F.col("finished_at")).cast("bigint")
         .alias("duration_seconds"),
         F.when(failed, "failed").otherwise("success").alias("status"),

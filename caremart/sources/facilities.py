@@ -189,7 +189,7 @@ class StaffingLoad:
 def conform_staffing(df: DataFrame, carry=()) -> DataFrame:
     work_date = parse_date("work_date", "yyyyMMdd")
     cols = {"ccn": ccn(), "state": F.upper(clean("state")), "work_date": work_date,
-            "mds_census": parse_count("mds_census"), "submitted_at": F.col("submitted_at"),
+            "mds_census": parse_count("mds_census"), "submitted_at": F.col("submitted_at").cast("timestamp"),
             "data_year": F.year(work_date)}
     for h in HOURS:
         cols[h] = round_even(parse_number(h), 2, "decimal(10,2)")
