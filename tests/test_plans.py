@@ -1,11 +1,11 @@
 """Physical-plan properties: pruned scans, no Cartesian products, no row-at-a-time Python."""
 
+import inspect
+
 import pytest
 
 from caremart import jobs
 
-import inspect
-
 # Every job of ``caremart.jobs`` that returns a query (the two publishing jobs write files).
 CORE = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
               if fn.__module__ == jobs.__name__ and name not in ("export_marts", "build_warehouse"))
