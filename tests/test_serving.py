@@ -75,3 +75,24 @@ def test_hospital_rankings_kinds(models):
 
 def test_procedure_detail_unknown_code(models):
     assert serving.procedure_detail(models.procedure_price_variation, models.procedure_trends, "ZZZZZ").count() == 0
+
+
+def test_staging_views_are_year_bounded(spark, models):
+    from caremart.plans import staging
+    names = staging.register_staging(models)
+    assert "stg_part_b_utilization" in names
+    years = {r.data_year for r in spark.sql("SELECT DISTINCT data_year FROM stg_part_b_utilization").collect()}
+    assert years <= {2020, 2021, 2022} and years
+    assert spark.sql("SELECT count(*) AS c FROM stg_providers").first().c == models.providers.count()
+    assert staging.year_counts(models).where("data_year < 2020 OR data_year > 2022").count() == 0
+
+
+def test_financial_ranking_of_one_facility(models):
+    one = models.facility_financials.select("ccn").first().ccn
+    out = hospitals.financial_ranking(models.facility_financials, models.facilities, ccn=one.lstrip("0")).collect()
+    assert out and all(r.ccn == one for r in out)
+    assert [r.position for r in out] == list(range(1, len(out) + 1))
+    years = [r.data_year for r in out]
+    assert years == sorted(years, reverse=True)
+    with pytest.raises(ValueError):
+        hospitals.financial_ranking(models.facility_financials, models.facilities)
