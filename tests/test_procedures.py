@@ -60,3 +60,37 @@ def test_price_variation_plan_prunes_columns(spark, small_dir):
     assert "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert df.where(F.col("provider_count") > 1).count() >= 0
+
+
+def test_price_variation_with_a_hot_code_matches_brute_force(spark):
+    import numpy as np
+    import pandas as pd
+
+    # One code holds a third of all lines; providers bill several lines each.
+    rows = []
+    for i in range(1500):
+        code = "99232" if i % 3 == 0 else f"A{i % 17:04d}"
+        npi = f"{1000000000 + (i * 7) % 211:010d}"
+        svc = Decimal(f"{1 + i % 9}.{i % 10}")
+        pay = Decimal(f"{(i * 37) % 5000}.{i % 100:02d}") if i % 29 else None
+        rows.append((npi, code, "DESC", ["CA", "TX", None][i % 3 if code != "99232" else i % 2], 2020 + i % 3, svc, pay))
+    lines = _lines(spark, rows)
+    got = {(r.hcpcs_code, r.provider_state, r.data_year): r for r in procedures.price_variation(lines).collect()}
+
+    pdf = pd.DataFrame(rows, columns=["npi", "code", "desc", "state", "year", "svc", "pay"]).dropna(subset=["state"])
+    per = pdf.groupby(["code", "state", "year", "npi"]).agg(
+        svc=("svc", lambda s: sum(s)), pay=("pay", lambda s: sum(x for x in s if x is not None)),
+        has_pay=("pay", lambda s: any(x is not None for x in s))).reset_index()
+    per = per[(per.svc > 0) & per.has_pay]
+    per["price"] = [float(p / s) for p, s in zip(per.pay, per.svc)]
+    want = per.groupby(["code", "state", "year"])["price"]
+    assert len(got) == want.ngroups
+    for key, prices in want:
+        r = got[key]
+        v = np.array(sorted(prices))
+        assert r.provider_count == len(v)
+        assert abs(float(r.p25_payment) - np.percentile(v, 25)) <= 0.0051
+        assert abs(float(r.p75_payment) - np.percentile(v, 75)) <= 0.0051
+        assert abs(float(r.avg_payment) - v.mean()) <= 0.0051
+        if len(v) > 1:
+            assert abs(float(r.stddev_payment) - v.std(ddof=1)) <= 0.0051
