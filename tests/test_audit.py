@@ -53,28 +53,28 @@ def test_freshness_and_streaks(spark):
     assert [r.rank for r in recent] == [1, 2, 3] and recent[0].run_id == 11
 
 
-def _checks(spark, metrics, passed=None):
+def _check_history(spark, metrics, passed=None):
     passed = passed or [True] * len(metrics)
     rows = [("r", T0 + dt.timedelta(days=i), i, p, m) for i, (m, p) in enumerate(zip(metrics, passed))]
     return spark.createDataFrame(rows, "rule_name string, ts timestamp, check_id long, passed boolean, metric double")
 
 
 def test_baselines_need_three_samples(spark):
-    assert audit.metric_baselines(_checks(spark, [1.0, 2.0])).count() == 0
-    b = audit.metric_baselines(_checks(spark, [9.4e6, 9.5e6, 9.6e6, 1.0], [True, True, True, False])).first()
+    assert audit.metric_baselines(_check_history(spark, [1.0, 2.0])).count() == 0
+    b = audit.metric_baselines(_check_history(spark, [9.4e6, 9.5e6, 9.6e6, 1.0], [True, True, True, False])).first()
     assert b.sample_count == 3 and b.baseline_mean == pytest.approx(9.5e6) and b.baseline_min == 9.4e6
-    lb = audit.metric_baselines(_checks(spark, [1.0, 2.0, 3.0, 4.0, 5.0]), lookback_runs=3).first()
+    lb = audit.metric_baselines(_check_history(spark, [1.0, 2.0, 3.0, 4.0, 5.0]), lookback_runs=3).first()
     assert lb.baseline_min == 3.0 and lb.sample_count == 3
 
 
 def test_drift(spark):
-    within = audit.baseline_drift(_checks(spark, [9.3e6, 9.5e6, 9.7e6, 9.6e6])).first()
+    within = audit.baseline_drift(_check_history(spark, [9.3e6, 9.5e6, 9.7e6, 9.6e6])).first()
     assert within.passed and within.rule_name == "r_baseline" and within.severity == "WARN"
-    out = audit.baseline_drift(_checks(spark, [9.3e6, 9.5e6, 9.7e6, 5e6])).first()
+    out = audit.baseline_drift(_check_history(spark, [9.3e6, 9.5e6, 9.7e6, 5e6])).first()
     assert not out.passed and out.z_score > 2
-    flat = audit.baseline_drift(_checks(spark, [1.0, 1.0, 1.0, 1.1])).first()
+    flat = audit.baseline_drift(_check_history(spark, [1.0, 1.0, 1.0, 1.1])).first()
     assert flat.z_score is None and not flat.passed
-    assert audit.baseline_drift(_checks(spark, [1.0, 1.0, 1.0])).count() == 0
+    assert audit.baseline_drift(_check_history(spark, [1.0, 1.0, 1.0])).count() == 0
 
 
 def test_changed_files(spark):
