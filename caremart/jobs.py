@@ -44,18 +44,22 @@ def procedure_price_variation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def procedure_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per procedure and year: modal description, volumes, distinct providers, unit payments, office/facility mix."""
     return Models(spark, data_dir).procedure_utilization
 
 
 def procedure_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per procedure, specialty of active providers and year: providers, services, payments, payment per service."""
     return Models(spark, data_dir).procedure_by_specialty
 
 
 def procedure_specialty_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each specialty's share of a procedure's services and payments per year, ranked by services."""
     return Models(spark, data_dir).procedure_specialty_mix
 
 
 def procedure_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Procedure volumes with relative-value volume and change against exactly the prior year."""
     return Models(spark, data_dir).procedure_trends
 
 
@@ -71,6 +75,7 @@ def procedure_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def procedure_price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate deciles of provider unit prices per procedure and year (states pooled)."""
     from caremart.plans import procedures
     m = Models(spark, data_dir)
     return procedures.price_quantiles_approx(m.partb_lines, m.year_min, m.year_max)
@@ -78,40 +83,49 @@ def procedure_price_quantiles_approx(spark: SparkSession, data_dir: str) -> Data
 
 # ------------------------------------------------------------------- providers
 def load_provider_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed provider rows per NPI and registry snapshot (NULL and ambiguous NPIs set aside)."""
     return Models(spark, data_dir).providers
 
 
 def load_provider_taxonomies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per active provider, snapshot and non-empty taxonomy slot."""
     return Models(spark, data_dir).provider_taxonomies
 
 
 def load_taxonomy_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxonomy list with display name and individual-versus-organization flag."""
     return Models(spark, data_dir).taxonomy
 
 
 def active_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active providers of the latest snapshot with specialty, state name and Census region."""
     return Models(spark, data_dir).active_providers
 
 
 def provider_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity periods per provider from all registry snapshots (slowly changing history)."""
     return Models(spark, data_dir).provider_history
 
 
 def provider_history_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbered history periods with previous values, change flags and days in each period."""
     from caremart.plans import providers
     m = Models(spark, data_dir)
     return providers.history_profile(m.provider_history, m.taxonomy, DEFAULT_AS_OF)
 
 
 def provider_services_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider and year: modal type and state, distinct codes, totals, category volumes."""
     return Models(spark, data_dir).services_by_year
 
 
 def provider_prescriptions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per prescriber and year: totals, unit costs, brand/generic split, opioid volume and flag."""
     return Models(spark, data_dir).prescriptions_by_year
 
 
 def provider_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile per active provider: identity, latest-year services and prescribing, history counts."""
     return Models(spark, data_dir).provider_profile
 
 
@@ -132,50 +146,61 @@ def provider_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First page (25) of profiles whose name contains "a", ordered by name, with total and has_next."""
     return serving.provider_search(Models(spark, data_dir).provider_profile, name="a")
 
 
 def providers_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 50 providers of specialties containing "medicine", by Medicare payments."""
     return serving.providers_by_specialty(Models(spark, data_dir).provider_profile, "medicine")
 
 
 def specialty_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per specialty with at least ten providers: providers, services, payments and means."""
     return serving.specialty_summary(Models(spark, data_dir).provider_profile)
 
 
 # ------------------------------------------------------------- prescriptions
 def load_partd_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed prescription lines with brand, generic, opioid and unit-cost fields."""
     return Models(spark, data_dir).partd_lines
 
 
 # ------------------------------------------------------------- code tables
 def load_procedure_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fee schedule with total facility and non-facility relative values and payments."""
     return Models(spark, data_dir).fees
 
 
 def load_drg_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnosis-group weights with padded code and surgical/medical type."""
     return Models(spark, data_dir).drg_weights
 
 
 def distinct_prescribers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct prescribers per drug and year, with exact state counts and claims."""
     from caremart.plans import opioids
     return opioids.distinct_prescribers_approx(Models(spark, data_dir).partd_lines)
 
 
 # ------------------------------------------------------------------ geography
 def load_geo_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed geographic spending rows (levels, FIPS codes, rates, per-capita costs)."""
     return Models(spark, data_dir).geo
 
 
 def state_spending_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's per-capita spending and managed-care share against the nation, per year."""
     return Models(spark, data_dir).state_spending_benchmarks
 
 
 def state_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State benchmarks plus service and prescription totals of providers in that state."""
     return Models(spark, data_dir).state_health_summary
 
 
 def state_spending_variation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State indices, per-capita category costs, national values and physicians per 1,000."""
     return Models(spark, data_dir).state_spending_variation
 
 
@@ -186,15 +211,18 @@ def state_spending_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def national_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National yearly indicators with change in payments and drug cost from the previous row."""
     return Models(spark, data_dir).national_kpis
 
 
 # -------------------------------------------------------------------- opioids
 def opioid_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opioid prescribing by state and year: prescribers and shares of prescribers, claims and cost."""
     return Models(spark, data_dir).opioid_by_state
 
 
 def opioid_prescriber_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every opioid prescriber per year with identity and gapped rank within state."""
     return Models(spark, data_dir).opioid_prescriber_ranks
 
 
@@ -216,6 +244,7 @@ def check_npi_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count_delta_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per service and prescription year against the nearest earlier year, with a 50% change flag."""
     from caremart.operators import integrity
     raw = Models(spark, data_dir).raw
     return integrity.row_count_delta({"partb_services": raw.partb_services,
@@ -224,30 +253,37 @@ def row_count_delta_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- facilities
 def load_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed facility registry: padded CCN, location codes, beds, dates, participation flags."""
     return Models(spark, data_dir).facilities
 
 
 def load_inpatient_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed discharge lines with DRG codes and totals rebuilt from dollar averages."""
     return Models(spark, data_dir).stays
 
 
 def load_cost_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost report headers with ten pivoted worksheet metrics and three ratios."""
     return Models(spark, data_dir).cost_reports
 
 
 def load_staffing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed daily nursing-home staffing rows (repeats once, bad dates set aside)."""
     return Models(spark, data_dir).staffing_days
 
 
 def hospital_discharges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hospital and year: discharges, case-mix index, distinct groups and payments."""
     return Models(spark, data_dir).hospital_discharges
 
 
 def hospital_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospital case mix and payments per year with facility type, ownership and status."""
     return Models(spark, data_dir).hospital_performance
 
 
 def hospital_charge_variation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stay line: charge-to-payment ratio and Medicare share of payments."""
     return Models(spark, data_dir).hospital_charge_variation
 
 
@@ -259,6 +295,7 @@ def hospital_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facility_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post-acute cost reports with revenue per discharge, daily census, occupancy and margins."""
     return Models(spark, data_dir).facility_financials
 
 
@@ -279,10 +316,12 @@ def facility_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nursing_home_staffing_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per nursing home and quarter: days reported, mean hours by role, RN share."""
     return Models(spark, data_dir).nursing_home_staffing_quarterly
 
 
 def dashboard_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of 2022's dashboards: spending outliers, opioid totals, hospital totals."""
     from caremart.plans import hospitals
     m = Models(spark, data_dir)
     return hospitals.dashboard_rollups(m.state_spending_variation, m.opioid_by_state, m.hospital_performance)
