@@ -70,11 +70,14 @@ def ensure_importable(spark: SparkSession) -> None:
     """Ship this package to the Python workers (once per SparkContext).
 
     Jobs that run Python on executors (grouped-map state, Arrow readers) need the package
-    importable there. When it is not installed on the cluster, it is zipped once and
-    distributed with ``addPyFile``.
+    importable there. When it is not installed on the cluster, it is zipped once into the
+    shared checkpoint folder (a local temporary folder only when none is configured, as
+    in local runs) and distributed with ``addPyFile``.
     """
+    import io
     import os
     import tempfile
+    import uuid
     import zipfile
 
     sc = spark.sparkContext
@@ -82,12 +85,23 @@ def ensure_importable(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
-    target = os.path.join(tempfile.mkdtemp(prefix="caremart-pkg-"), "caremart.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, root))
+    shared = checkpoint_dir(spark)
+    if shared:
+        target = f"{shared.rstrip('/')}/packages/caremart-{uuid.uuid4().hex[:8]}.zip"
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(target)
+        out = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(jpath, True)
+        out.write(bytearray(buf.getvalue()))
+        out.close()
+    else:
+        target = os.path.join(tempfile.mkdtemp(prefix="caremart-pkg-"), "caremart.zip")
+        with open(target, "wb") as fh:
+            fh.write(buf.getvalue())
     sc.addPyFile(target)
     sc._caremart_shipped = True
