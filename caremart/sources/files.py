@@ -69,6 +69,11 @@ def read_rrf(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
 
 
 # ------------------------------------------------------------------- ZIP archives
+def _tasks_for(spark: SparkSession, files: int) -> int:
+    """One task per file while files are few; at most four tasks per core when many."""
+    return max(1, min(files, 4 * spark.sparkContext.defaultParallelism))
+
+
 def _file_paths(spark: SparkSession, root: str, glob: str) -> DataFrame:
     """Paths and sizes of matching files under ``root`` (contents are not read)."""
     return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
@@ -84,7 +89,7 @@ def read_zipped(spark: SparkSession, root: str, columns: list[str], member_glob:
     """
     ensure_importable(spark)
     paths = _file_paths(spark, root, "*.zip")
-    n = max(1, paths.count())
+    n = _tasks_for(spark, paths.count())
     schema = T.StructType([T.StructField("archive", T.StringType()), T.StructField("member", T.StringType()),
                            T.StructField("row_number", T.LongType())]
                           + [T.StructField(c, T.StringType()) for c in columns])
@@ -203,7 +208,7 @@ def read_workbooks(spark: SparkSession, root: str, columns: list[str], sheet=0,
     """
     ensure_importable(spark)
     paths = _file_paths(spark, root, glob)
-    n = max(1, paths.count())
+    n = _tasks_for(spark, paths.count())
     wanted = list(columns)
     schema = T.StructType([T.StructField("workbook", T.StringType()), T.StructField("row_number", T.LongType())]
                           + [T.StructField(c, T.StringType()) for c in wanted])
@@ -256,7 +261,7 @@ def landing_manifest(spark: SparkSession, root: str, glob: str = "*", size_bound
     """
     ensure_importable(spark)
     files = _file_paths(spark, root, glob)
-    n = max(1, files.count())
+    n = _tasks_for(spark, files.count())
     base = root.rstrip("/")
     rel = F.regexp_replace(F.regexp_replace(F.col("path"), r"^file:", ""), "^" + re.escape(_local(base)) + "/?", "")
     parts = F.split(rel, "/")
