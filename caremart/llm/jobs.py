@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremart.llm import chat_format, fingerprints, length_buckets, secret_scan, shard_table, source_mix
+from caremart.llm import (
+    chat_format, fingerprints, language_id, length_buckets, nearest_vectors, secret_scan, shard_table, source_mix,
+)
 
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
 
@@ -89,3 +91,16 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         fingerprints.as_text(F.col("edited_print")).alias("edited_fingerprint"),
         fingerprints.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
         fingerprints.likeness(F.col("print"), F.col("next_print")).alias("near_next"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document; three quarters of the documents train the model."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    trees = language_id.train(docs.where(~F.coalesce(held_out, F.lit(False))))
+    return language_id.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), trees).drop("text")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    return nearest_vectors.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
