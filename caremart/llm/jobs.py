@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.llm import (
-    chat_format, fingerprints, language_id, length_buckets, nearest_vectors, secret_scan, shard_table, source_mix,
+    backoff_lm, chat_format, fingerprints, language_id, length_buckets, nearest_vectors, secret_scan, shard_table, source_mix,
 )
 
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
@@ -104,3 +104,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector."""
     return nearest_vectors.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model trained on four fifths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    scored = backoff_lm.score_texts(_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
