@@ -6,9 +6,8 @@ takes the arc of the current state or, failing that, the failure arc and the roo
 log-probabilities add up.
 
 The automaton grows with the corpus, so no machine holds all of it. Documents are dealt to blocks of
-bounded size. Each block asks for the counts of its own distinct words and pairs, split by hash
-range; each range adds up what all blocks report and answers them; and every block then traverses
-its texts with just the arcs it can reach.
+bounded size, each block is told the corpus-wide counts of its own words and pairs, and then
+traverses its texts with just the arcs it can reach.
 """
 
 from __future__ import annotations
@@ -20,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caremart.llm.key_counts import BLOCK_CHARS, answered, count_keys, deal
 from caremart.llm.scratch import arrow_map, ensure_importable
 from caremart.llm.words import mix, slices, word_hashes
 
-BLOCK_CHARS = 16_000_000
+KEY_BYTES = 6
 PAIR_SHARE = 0.1
 _END = np.uint64(0x5851F42D4C957F2D)
 _SHIFT = np.uint64(0xD1342543DE82EF95)
@@ -79,18 +79,6 @@ def _asked(tokens: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys, place[:len(tokens)], place[len(tokens):]
 
 
-def _shortened(keys: np.ndarray) -> bytes:
-    """The upper six bytes of each key."""
-    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
-
-
-def _restored(packed: bytes) -> np.ndarray:
-    short = np.frombuffer(packed, np.uint8).reshape(-1, 6)
-    keys = np.zeros((len(short), 8), np.uint8)
-    keys[:, 2:] = short
-    return keys.view("<u8").ravel()
-
-
 def score_texts(docs: DataFrame, training: Column, pair_share: float = PAIR_SHARE,
                 block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Log10-probability of every text under a model of the texts for which ``training`` is true.
@@ -109,41 +97,17 @@ def score_texts(docs: DataFrame, training: Column, pair_share: float = PAIR_SHAR
     words = arrow_map(rows.where("training").select("text"), _training_words, "word long, n long")
     total, kinds = words.groupBy("word").agg(F.sum("n").alias("n")).agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = int(chars) // block_chars + 1
-    edges = np.array([(i << 64) // blocks for i in range(1, blocks)], np.uint64)
 
-    def ask(table: pa.Table) -> pa.Table:
-        """One row per hash range: each key and its training count in this block."""
+    def keys_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         tokens, starts = _tokens(table.column("text").combine_chunks())
         keys, token_at, pair_at = _asked(tokens, _pairs(tokens, starts))
         trained = np.repeat(table.column("training").to_numpy(), np.diff(starts)).astype(np.float64)
-        counts = np.bincount(token_at, trained, len(keys)) + np.bincount(pair_at, trained, len(keys))
-        # The place of a key between the edges of its range tells it apart with few bytes.
-        place = keys * np.uint64(blocks)
-        cuts = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
-        ranges = [i for i in range(blocks) if cuts[i] < cuts[i + 1]]
-        return pa.table({
-            "range": pa.array(ranges, pa.int32()),
-            "block": pa.array([table.column("block")[0].as_py()] * len(ranges), pa.int32()),
-            "keys": pa.array([_shortened(place[cuts[i]:cuts[i + 1]]) for i in ranges], pa.binary()),
-            "counts": pa.array([counts[cuts[i]:cuts[i + 1]].astype(np.uint32).tobytes() for i in ranges], pa.binary())})
-
-    def answer(table: pa.Table) -> pa.Table:
-        """The corpus-wide counts of the keys, in the order in which each block asked."""
-        asked = [_restored(k) for k in table.column("keys").to_pylist()]
-        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table.column("counts").to_pylist()])
-        _, place = np.unique(np.concatenate(asked), return_inverse=True)
-        sums = np.bincount(place, counts)[place].astype(np.int64)
-        parts = np.split(sums, np.cumsum([len(a) for a in asked])[:-1])
-        return pa.table({"range": table.column("range"), "block": table.column("block"),
-                         "counts": pa.array([p.tobytes() for p in parts], pa.binary())})
+        return keys, np.bincount(token_at, trained, len(keys)) + np.bincount(pair_at, trained, len(keys))
 
     def traverse(table: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, starts = _tokens(table.column("text").combine_chunks())
         _, token_at, pair_at = _asked(tokens, _pairs(tokens, starts))
-        ordered = answers.sort_by("range").column("counts").to_pylist()
-        counts = np.concatenate([np.frombuffer(c, np.int64) for c in ordered])
+        counts = answered(answers)
         seen, followed = counts[token_at], counts[pair_at]
         root = (seen + 0.5) / (total + 0.5 * (kinds + 1))
         # The state before each token is the previous word; a text begins at the root.
@@ -164,9 +128,8 @@ def score_texts(docs: DataFrame, training: Column, pair_share: float = PAIR_SHAR
             "base_score": pa.array(base), "score": pa.array(np.add.reduceat(weight, starts[:-1]))})
 
     # Both uses of the dealt texts share one shuffle.
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")).repartition("block")
-    asked = dealt.groupBy("block").applyInArrow(ask, "range int, block int, keys binary, counts binary")
-    answers = asked.groupBy("range").applyInArrow(answer, "range int, block int, counts binary")
+    dealt, blocks = deal(rows, block_chars)
+    answers = count_keys(dealt, blocks, keys_of, KEY_BYTES)
     kind = rows.schema["doc_id"].dataType.simpleString()
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         traverse, f"doc_id {kind}, training boolean, n_tokens long, n_known long, train_tokens long, "

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.llm import (
-    backoff_lm, chat_format, fingerprints, language_id, length_buckets, nearest_vectors, secret_scan, shard_table, source_mix,
+    backoff_lm, chat_format, fingerprints, jaccard_join, language_id, length_buckets, nearest_vectors, secret_scan, shard_table, source_mix,
 )
 
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
@@ -112,3 +112,8 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = backoff_lm.score_texts(_table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to, named by its smallest id."""
+    return jaccard_join.similar_documents(_table(spark, data_dir, "documents"))
