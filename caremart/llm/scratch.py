@@ -24,11 +24,23 @@ def scratch_folder(spark: SparkSession) -> str:
     return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="caremart-")).rstrip("/")
 
 
+# Lets Spark delete the shuffle files of a query as soon as it ends.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new table in the shared folder and return the table."""
+    """Write ``df`` to a new table in the shared folder and return the table.
+
+    Nothing needs the shuffle files of the query after that, so they are freed at once.
+    """
     spark = df.sparkSession
     path = f"{scratch_folder(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
