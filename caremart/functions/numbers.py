@@ -13,6 +13,8 @@ otherwise fail the whole job.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -78,22 +80,36 @@ def parse_count(c, null_tokens=NA_TOKENS) -> Column:
     return to_whole(parse_number(c, null_tokens))
 
 
+def rounded_quotient(num, den, scale: int, times: int = 1, half_even: bool = False) -> Column:
+    """``times * num / den`` of exact numbers, rounded once, half away from zero or half-even.
+
+    Decimal division keeps only a few places of wide operands, so rounding its result would round
+    twice. Whole-number division of the doubled and scaled operands decides every tie exactly.
+    """
+    n, d = col_(num), col_(den)
+    top = F.abs(n) * F.lit(Decimal(2 * times * 10 ** scale))
+    bottom = F.abs(d) * F.lit(Decimal(1))
+    units = F.call_function("div", top + bottom, bottom * F.lit(Decimal(2)))
+    if half_even:
+        tie = (top + bottom) % (bottom * F.lit(Decimal(2))) == 0
+        units = units - (tie & (units % 2 == 1)).cast("int")
+    sign = F.when((n < 0) != (d < 0), -1).otherwise(1)
+    return units * sign * F.lit(Decimal(1).scaleb(-scale))
+
+
 def ratio(num, den, scale: int, dtype: str) -> Column:
     """``num / den`` rounded half away from zero; NULL unless ``den > 0``."""
-    n, d = col_(num), col_(den)
-    return F.when(d > 0, F.round(n / d, scale)).cast(dtype)
+    return F.when(col_(den) > 0, rounded_quotient(num, den, scale)).cast(dtype)
 
 
 def pct(num, den, scale: int, dtype: str) -> Column:
     """``100 * num / den`` rounded half away from zero; NULL unless ``den > 0``."""
-    n, d = col_(num), col_(den)
-    return F.when(d > 0, F.round(n * 100 / d, scale)).cast(dtype)
+    return F.when(col_(den) > 0, rounded_quotient(num, den, scale, times=100)).cast(dtype)
 
 
 def ratio_even(num, den, scale: int, dtype: str) -> Column:
     """``num / den`` rounded half-even; NULL unless ``den`` is non-zero."""
-    n, d = col_(num), col_(den)
-    return F.when(d != 0, F.bround(n / d, scale)).cast(dtype)
+    return F.when(col_(den) != 0, rounded_quotient(num, den, scale, half_even=True)).cast(dtype)
 
 
 def double_to_decimal(x, scale: int, dtype: str, places: int = 8) -> Column:

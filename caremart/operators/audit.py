@@ -152,7 +152,7 @@ def source_catalog(definitions: DataFrame, runs: DataFrame, existing: DataFrame
     return (j.select(*defs.columns, F.col("l.last_loaded_at").alias("last_loaded_at"),
                      F.col("l.last_row_count").alias("last_row_count"),
                      F.coalesce("successful_runs", F.lit(0)).alias("successful_runs"))
-             .orderBy("tier", "short_name"))
+             .orderBy("tier", "name", "short_name"))
 
 
 # ---------------------------------------------------------------- change detection

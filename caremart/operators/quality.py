@@ -13,6 +13,7 @@ reads only the schema and runs before any row is scanned.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -148,7 +149,8 @@ class NullRate(Rule):
         total = F.count(F.lit(1))
         rate = F.when(total > 0, F.bround(nulls.cast("decimal(20,0)") / total, 4)).otherwise(F.lit(0))
         rate = rate.cast("decimal(10,4)")
-        return _result(self.name, self.severity, rate <= F.lit(self.max_rate).cast("decimal(10,4)"),
+        # The share itself is compared; only the reported metric is rounded.
+        return _result(self.name, self.severity, nulls <= F.lit(Decimal(str(self.max_rate))) * total,
                        F.format_number(rate, 4).alias("m"), f"<={self.max_rate:.4f}", nulls)
 
 
@@ -188,7 +190,7 @@ class ValueRange(Rule):
         return f"{self.column}_value_range"
 
     def result(self):
-        x = F.col(self.column).cast("string").try_cast("double")
+        x = F.nanvl(F.col(self.column).cast("string").try_cast("double"), F.lit(None).cast("double"))
         bad = F.lit(False)
         if self.min_val is not None:
             bad = bad | (x < self.min_val)
@@ -294,7 +296,7 @@ def _columns_of(rule: Rule) -> set[str]:
 def raise_if_blocked(results: DataFrame, source: str) -> None:
     """Raise ``ValidationBlocked`` when a BLOCK rule failed (after results were stored)."""
     failed = (results.where((F.col("severity") == BLOCK) & ~F.col("passed"))
-                     .select("rule_name").limit(20).collect())
+                     .select("rule_name").collect())
     if failed:
         names = ", ".join(r.rule_name for r in failed)
         raise ValidationBlocked(f"validation blocked for {source}: {names}")
@@ -364,8 +366,9 @@ def referential_integrity(df: DataFrame, column: str, parent: DataFrame, parent_
     found = F.coalesce(F.sum(F.when(F.col("_found"), F.col("_n"))), F.lit(0))
     rate = F.when(total > 0, F.bround(found.cast("decimal(20,0)") / total, 4)).otherwise(F.lit(1)).cast("decimal(10,4)")
     name = f"{column}_referential_integrity"
-    result = j.agg(rate.alias("rate"), (total - found).alias("unmatched")).select(F.inline(F.array(_result(
-        name, severity, F.col("rate") >= F.lit(min_match_rate), F.format_number(F.col("rate"), 4),
+    enough = found >= F.lit(Decimal(str(min_match_rate))) * total
+    result = j.agg(rate.alias("rate"), enough.alias("enough"), (total - found).alias("unmatched")).select(F.inline(F.array(_result(
+        name, severity, F.col("enough"), F.format_number(F.col("rate"), 4),
         f">={min_match_rate:.4f}", F.col("unmatched"))))).drop("_skip")
     marked = df.join(keys.select(F.col("_k").alias(column), "_found"), column, "left")
     fail_flag = result.select((~F.col("passed")).cast("int").alias("_f")).agg(F.max("_f")).scalar()

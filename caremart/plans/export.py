@@ -11,6 +11,11 @@ from caremart.sources.sinks import publish_version
 DEFAULT_MARTS = ("provider_profile", "national_kpis", "state_spending_variation", "state_health_summary",
                  "opioid_by_state", "opioid_prescriber_ranks")
 
+# Everything that may be published.
+MARTS = (*DEFAULT_MARTS, "provider_history", "procedure_price_variation", "procedure_specialty_mix", "procedure_trends",
+         "state_spending_benchmarks", "hospital_performance", "hospital_charge_variation",
+         "nursing_home_staffing_quarterly")
+
 
 def export_marts(models, out_dir: str, marts=DEFAULT_MARTS) -> DataFrame:
     """Publish each requested mart of ``models`` under ``out_dir``/<mart>.
@@ -23,7 +28,13 @@ def export_marts(models, out_dir: str, marts=DEFAULT_MARTS) -> DataFrame:
     # year, far smaller than the claim lines) for the duration of the export so each mart
     # does not rebuild them.
     from pyspark import StorageLevel
-    shared = [getattr(models, n) for n in SHARED_MODELS]
+    shared = []
+    for name in SHARED_MODELS:
+        try:
+            shared.append(getattr(models, name))
+        except Exception:
+            # The marts that need this model report the failure.
+            continue
     for df in shared:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -40,9 +51,9 @@ def _publish_all(models, spark, out_dir, marts) -> DataFrame:
     results = []
     for name in marts:
         try:
-            df = getattr(models, name) if name in DEFAULT_MARTS or _is_mart(models, name) else None
-            if df is None:
+            if name not in MARTS:
                 raise KeyError(f"not a mart: {name}")
+            df = getattr(models, name)
             lineage = {"mart": name, "source_dir": models.data_dir,
                        "built_at": dt.datetime.now(dt.timezone.utc).isoformat()}
             rows = publish_version(df, f"{out_dir}/{name}", lineage)
@@ -50,8 +61,3 @@ def _publish_all(models, spark, out_dir, marts) -> DataFrame:
             rows = -1
         results.append((name, rows))
     return spark.createDataFrame(results, "mart string, rows_written bigint")
-
-
-def _is_mart(models, name: str) -> bool:
-    attr = getattr(type(models), name, None)
-    return attr is not None and not name.startswith("_") and name not in ("raw", "spark", "data_dir")

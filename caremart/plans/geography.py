@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremart.functions.geo_codes import census_region, state_fips, state_name
-from caremart.functions.numbers import MONEY, SUM_MONEY, ratio
+from caremart.functions.numbers import MONEY, SUM_MONEY, ratio, rounded_quotient
 from caremart.plans.common import YEAR_MAX, YEAR_MIN, in_years
 from caremart.sources.geography import CATEGORIES
 
@@ -137,7 +137,7 @@ def national_kpis(services: DataFrame, prescriptions: DataFrame, geo: DataFrame,
     def change(c):
         prev = F.lag(c).over(w)
         return F.when(prev.isNotNull() & (prev != 0),
-                      F.round((F.col(c) - prev) * 100 / prev, 2)).cast("decimal(12,2)")
+                      rounded_quotient(F.col(c) - prev, prev, 2, times=100)).cast("decimal(12,2)")
 
     return j.select(
         "data_year", "total_providers", "total_services", "total_medicare_payments",

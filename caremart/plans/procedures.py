@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caremart.functions.numbers import (MONEY, SUM_MONEY, SUM_SERVICES, double_to_decimal, pct,
+from caremart.functions.numbers import (MONEY, SUM_MONEY, SUM_SERVICES, double_to_decimal, pct, rounded_quotient,
                                         ratio)
 from caremart.plans.common import YEAR_MAX, YEAR_MIN, in_years, mode_lowest
 
@@ -172,7 +172,7 @@ def trends(util: DataFrame, fees: DataFrame) -> DataFrame:
     def yoy(c):
         prev = F.lag(c).over(w)
         ok = (prev_year == F.col("data_year") - 1) & (prev != 0)
-        return F.when(ok, F.round((F.col(c) - prev) * 100 / prev, 2)).cast("decimal(12,2)")
+        return F.when(ok, rounded_quotient(F.col(c) - prev, prev, 2, times=100)).cast("decimal(12,2)")
 
     j = util.join(rvus, "hcpcs_code", "left")
     return j.select(

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremart.functions.geo_codes import state_name
 from caremart.functions.numbers import MONEY, SUM_MONEY, ratio
-from caremart.plans.common import YEAR_MAX, YEAR_MIN, in_years, numbered_page, validate_range
+from caremart.plans.common import YEAR_MAX, YEAR_MIN, in_years, validate_range
 
 WORSE = ("WORSE THAN THE NATIONAL RATE", "WORSE THAN NATIONAL RATE")
 BETTER = ("BETTER THAN THE NATIONAL RATE", "BETTER THAN NATIONAL RATE")
@@ -165,24 +165,25 @@ def hospice_quality(hospice: DataFrame, facilities: DataFrame) -> DataFrame:
                     .alias("avg_payment_per_beneficiary"))
 
 
-def postacute_rankings(hha_mart: DataFrame, hospice_mart: DataFrame, year: int = 2022,
-                       state: str | None = None, limit: int = 100) -> DataFrame:
-    """A year's home health agencies by episodes and hospices by beneficiaries."""
-    limit = validate_range(limit, 1, 500, "limit")
-    h = hha_mart.where(F.col("data_year") == year)
-    s = hospice_mart.where(F.col("data_year") == year)
-    if state is not None:
-        h = h.where(F.col("provider_state") == state.strip().upper())
-        s = s.where(F.col("provider_state") == state.strip().upper())
-    top_h = numbered_page(h, [F.col("total_episodes").desc_nulls_last(), F.col("ccn")], 0, limit).select(
-        F.lit("home_health").alias("kind"), F.col("position").cast("int").alias("position"), "ccn",
-        "facility_name", "provider_state", F.col("total_episodes").alias("volume"),
-        F.col("avg_payment_per_episode").alias("payment_per_unit"))
-    top_s = numbered_page(s, [F.col("total_beneficiaries").desc_nulls_last(), F.col("ccn")], 0, limit).select(
-        F.lit("hospice").alias("kind"), F.col("position").cast("int").alias("position"), "ccn",
-        "facility_name", "provider_state", F.col("total_beneficiaries").alias("volume"),
-        F.col("avg_payment_per_beneficiary").alias("payment_per_unit"))
-    return top_h.unionByName(top_s).withColumn("data_year", F.lit(year).cast("int"))
+def postacute_rankings(hha_mart: DataFrame, hospice_mart: DataFrame, year: int | None = None,
+                       state: str | None = None) -> DataFrame:
+    """Home health agencies by episodes and hospices by beneficiaries, ranked within each year.
+
+    All agencies and years are listed unless ``year`` or ``state`` narrows them; ties in volume are
+    ranked by certification number.
+    """
+    def listed(kind, mart, volume, unit):
+        rows = mart.select(F.lit(kind).alias("kind"), "data_year", "ccn", "facility_name", "provider_state",
+                           F.col(volume).alias("volume"), F.col(unit).alias("payment_per_unit"))
+        if year is not None:
+            rows = rows.where(F.col("data_year") == year)
+        return rows if state is None else rows.where(F.col("provider_state") == state.strip().upper())
+
+    rows = listed("home_health", hha_mart, "total_episodes", "avg_payment_per_episode").unionByName(
+        listed("hospice", hospice_mart, "total_beneficiaries", "avg_payment_per_beneficiary"))
+    # One row per agency and year, so a year's window stays small.
+    by_volume = Window.partitionBy("kind", "data_year").orderBy(F.col("volume").desc_nulls_last(), "ccn")
+    return rows.withColumn("position", F.row_number().over(by_volume))
 
 
 # -------------------------------------------------------------- Medicaid drugs

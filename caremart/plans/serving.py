@@ -57,7 +57,7 @@ def procedure_detail(price_variation: DataFrame, trends: DataFrame, code: str, y
     n = F.lit(None)
     p = price.select(
         F.lit("price").alias("kind"), "hcpcs_code", "provider_state", "data_year", "avg_payment",
-        "p25_payment", "p75_payment", "provider_count", n.cast("decimal(22,1)").alias("total_services"),
+        "p25_payment", "p75_payment", "provider_count", "total_services",
         n.cast("decimal(12,2)").alias("yoy_services_change_pct"),
         F.lit(0).alias("_k"), F.col("avg_payment").alias("_s1"), F.col("provider_state").alias("_s2"))
     t = trend.select(
@@ -87,7 +87,9 @@ def provider_compare(profile: DataFrame, npis: list[str]) -> DataFrame:
     """Profiles of 1-10 requested NPIs, with ``found`` false for NPIs without a profile."""
     if not isinstance(npis, (list, tuple)) or not 1 <= len(npis) <= 10:
         raise ValueError("npis must be a list of 1 to 10 identifiers")
-    wanted = sorted({_strip(n) for n in npis if n is not None})
+    if not all(isinstance(n, str) for n in npis):
+        raise ValueError("every identifier must be text")
+    wanted = sorted({_strip(n) for n in npis})
     spark = profile.sparkSession
     req = spark.createDataFrame([(n,) for n in wanted], "npi string")
     prof = profile.where(F.col("npi").isin(wanted)).select(
@@ -242,7 +244,7 @@ def _detail_sql() -> str:
     from caremart.plans.procedures import PRICE_VARIATION_SQL, TRENDS_SQL
     return f"""
 SELECT 'price' AS kind, hcpcs_code, provider_state, data_year, avg_payment, p25_payment, p75_payment, provider_count,
-       CAST(NULL AS DECIMAL(22,1)) AS total_services, CAST(NULL AS DECIMAL(12,2)) AS yoy_services_change_pct
+       total_services, CAST(NULL AS DECIMAL(12,2)) AS yoy_services_change_pct
 FROM ({PRICE_VARIATION_SQL}) WHERE hcpcs_code = '99232'
 UNION ALL
 SELECT 'trend', hcpcs_code, NULL, data_year, NULL, NULL, NULL, provider_count, total_services, yoy_services_change_pct

@@ -95,11 +95,19 @@ def update_freshness(spark: SparkSession, warehouse: str, source: str, periods:
 
 
 def frame_hash(df: DataFrame) -> str:
-    """Order-independent content hash of a frame (xor of row hashes), for change detection."""
-    row = df.select(F.bit_xor(F.xxhash64(*df.columns)).alias("h"), F.count(F.lit(1)).alias("n")).first()
+    """Order-independent content hash of a frame (sum of row hashes), for change detection."""
+    row = df.select(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h"), F.count(F.lit(1)).alias("n")).first()
     return hashlib.sha256(f"{row['h']}:{row['n']}".encode()).hexdigest()
 
 
+def _reason(rule: str) -> str:
+    """``<column> failed <rule>`` of a rule named ``<column>_<rule>``."""
+    for kind in ("not_null", "format"):
+        if rule.endswith(f"_{kind}"):
+            return f"{rule.removesuffix(f'_{kind}')} failed {kind}"
+    return f"row failed {rule}"
+
+
 def ingest(spark: SparkSession, spec: SourceSpec, raw: DataFrame, warehouse: str, run_id: int,
            quarantine_enabled: bool = True) -> IngestResult:
     record_event(spark, warehouse, run_id, spec.name, "start")
@@ -122,7 +130,7 @@ def ingest(spark: SparkSession, spec: SourceSpec, raw: DataFrame, warehouse: str
         base = base.persist(StorageLevel.MEMORY_AND_DISK)
         masks = spec.masks() if spec.masks else []
         kept, bad = Q.quarantine(base, masks, run_id, spec.name, raw_columns=renamed.columns,
-                                 enabled=quarantine_enabled)
+                                 reasons={name: _reason(name) for name, _ in masks}, enabled=quarantine_enabled)
         n_bad = write_parquet(bad, f"{warehouse}/_audit/quarantine", mode="append") if masks else 0
         typed = spec.transform(kept)
         target = f"{warehouse}/{spec.name}"
