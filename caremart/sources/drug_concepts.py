@@ -52,9 +52,14 @@ def concepts(conso: DataFrame) -> DataFrame:
 
 
 def ndc_crosswalk(sat: DataFrame) -> DataFrame:
-    """Distinct (concept, normalised package code) pairs; de-duplicated after normalising."""
+    """Distinct (concept, normalised package code) pairs; de-duplicated after normalising.
+
+    Dashes tell which segment of a ten-digit code is short, so they are used where present.
+    """
+    code = F.col("atv")
+    ndc = F.when(F.contains(code, F.lit("-")), normalize_ndc(code, dash_aware=True)).otherwise(normalize_ndc(code))
     return (sat.where(F.col("atn") == "NDC")
-               .select("rxcui", normalize_ndc(F.col("atv")).alias("ndc"))
+               .select("rxcui", ndc.alias("ndc"))
                .where(F.col("ndc").isNotNull()).distinct())
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from caremart.functions.numbers import pct, ratio, ratio_even, rounded_quotient
 from caremart.operators import quality as Q
 from caremart.plans import export, programs, serving
+from caremart.sources.drug_concepts import ndc_crosswalk
 from caremart.sources.ingest import frame_hash
 from caremart.streaming import staffing
 
@@ -117,3 +118,10 @@ def test_rows_that_land_out_of_order_count(spark, scratch_dir):
     everything = spark.createDataFrame([r for f in files for r in f], schema)
     assert (sorted(staffing.final_result(spark, out, everything).collect())
             == sorted(staffing.batch_quarterly(everything).collect()))
+
+
+def test_dashes_tell_the_short_segment_of_a_package_code(spark):
+    codes = {"1234-5678-90": "01234567890", "12345-678-90": "12345067890", "12345-6789-0": "12345678900",
+             "1234567890": "12345678900", "12345678901": "12345678901"}
+    sat = spark.createDataFrame([(c, "NDC", c) for c in codes], "rxcui string, atn string, atv string")
+    assert dict(ndc_crosswalk(sat).collect()) == codes
