@@ -99,7 +99,7 @@ def test_source_catalog_lists_all_sources(spark):
     assert len(out) == 48
     partb = [r for r in out if r.short_name == "partb"][0]
     assert partb.last_row_count == 42 and partb.successful_runs == 1
-    assert [(r.tier, r.short_name) for r in out] == sorted((r.tier, r.short_name) for r in out)
+    assert [(r.tier, r.name) for r in out] == sorted((r.tier, r.name) for r in out)
     assert catalog.lagged_year(dt.date(2026, 4, 2), 24) == 2024
     assert catalog.lagged_year(dt.date(2026, 4, 2), 6) == 2025
     assert catalog.lagged_year(dt.date(2026, 4, 2), 0) == 2026
