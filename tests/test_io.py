@@ -80,12 +80,12 @@ def test_drug_concepts_lowest_atom(spark, scratch_dir):
                      + "|\n")
     sat = os.path.join(scratch_dir, "sat.rrf")
     with open(sat, "w") as fh:
-        for cui, ndc in (("1", "0002-1433-01"), ("1", "00021433001"), ("2", "12345-6789-1")):
+        for cui, ndc in (("1", "0002-1433-01"), ("1", "00002143301"), ("2", "12345-6789-1")):
             fh.write("|".join([cui, "", "", "", "", "", "", "", "NDC", "RXNORM", ndc, "N", ""]) + "|\n")
     out = drug_concepts.load_drug_concepts(spark, conso, sat).collect()
     names = {(r.rxcui, r.drug_name) for r in out}
     assert names == {("1", "A"), ("2", "C")}
-    assert sorted(r.ndc for r in out if r.rxcui == "1") == ["00021433001"]
+    assert sorted(r.ndc for r in out if r.rxcui == "1") == ["00002143301"]
 
 
 def test_publish_versions_and_lineage(spark, scratch_dir):
