@@ -9,10 +9,11 @@ the functions in ``caremart.plans`` directly for other values.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caremart.models import Models
+from caremart.models import Models, served_marts
 from caremart.plans import serving
 
 # Default clock of the history profile: open periods run to this date.
@@ -65,12 +66,12 @@ def procedure_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
     """First page (25 rows) of 2022's procedures by services."""
-    return serving.top_procedures(Models(spark, data_dir).procedure_trends)
+    return serving.top_procedures(served_marts(spark, data_dir, "procedure_trends").procedure_trends)
 
 
 def procedure_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price spread and trend of the procedure billed on the most lines."""
-    m = Models(spark, data_dir)
+    m = served_marts(spark, data_dir, "procedure_price_variation", "procedure_trends")
     return serving.procedure_detail(m.procedure_price_variation, m.procedure_trends, "99232")
 
 
@@ -132,32 +133,32 @@ def provider_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of the provider with the smallest NPI of the latest registry snapshot."""
     from pyspark.sql import functions as F
-    m = Models(spark, data_dir)
-    first = m.active_providers.agg(F.min("npi")).first()[0] or "0000000000"
+    m = served_marts(spark, data_dir, "provider_profile")
+    first = m.provider_profile.agg(F.min("npi")).first()[0] or "0000000000"
     return serving.provider_lookup(m.provider_profile, first)
 
 
 def provider_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles of three registry NPIs and one unknown NPI."""
     from pyspark.sql import functions as F
-    m = Models(spark, data_dir)
-    some = [r.npi for r in m.active_providers.select("npi").orderBy("npi").limit(3).collect()]
+    m = served_marts(spark, data_dir, "provider_profile")
+    some = [r.npi for r in m.provider_profile.select("npi").orderBy("npi").limit(3).collect()]
     return serving.provider_compare(m.provider_profile, some + ["0000000000"])
 
 
 def provider_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """First page (25) of profiles whose name contains "a", ordered by name, with total and has_next."""
-    return serving.provider_search(Models(spark, data_dir).provider_profile, name="a")
+    return serving.provider_search(served_marts(spark, data_dir, "provider_profile").provider_profile, name="a")
 
 
 def providers_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 50 providers of specialties containing "medicine", by Medicare payments."""
-    return serving.providers_by_specialty(Models(spark, data_dir).provider_profile, "medicine")
+    return serving.providers_by_specialty(served_marts(spark, data_dir, "provider_profile").provider_profile, "medicine")
 
 
 def specialty_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per specialty with at least ten providers: providers, services, payments and means."""
-    return serving.specialty_summary(Models(spark, data_dir).provider_profile)
+    return serving.specialty_summary(served_marts(spark, data_dir, "provider_profile").provider_profile)
 
 
 # ------------------------------------------------------------- prescriptions
@@ -207,7 +208,8 @@ def state_spending_variation(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_spending_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """2022's states ranked by spending index, all regions."""
     from caremart.plans import geography
-    return geography.spending_ranking(Models(spark, data_dir).state_spending_variation, 2022)
+    return geography.spending_ranking(
+        served_marts(spark, data_dir, "state_spending_variation").state_spending_variation, 2022)
 
 
 def national_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +231,8 @@ def opioid_prescriber_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def opioid_top_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """2022's top 100 opioid prescribers, all states."""
     from caremart.plans import opioids
-    return opioids.top_prescribers(Models(spark, data_dir).opioid_prescriber_ranks, 2022)
+    return opioids.top_prescribers(
+        served_marts(spark, data_dir, "opioid_prescriber_ranks").opioid_prescriber_ranks, 2022)
 
 
 # ------------------------------------------------------------------ integrity
@@ -290,7 +293,7 @@ def hospital_charge_variation(spark: SparkSession, data_dir: str) -> DataFrame:
 def hospital_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """2022's top 100 hospitals by discharges and stay lines by charge ratio."""
     from caremart.plans import hospitals
-    m = Models(spark, data_dir)
+    m = served_marts(spark, data_dir, "hospital_performance", "hospital_charge_variation")
     return hospitals.rankings(m.hospital_performance, m.hospital_charge_variation)
 
 
@@ -302,7 +305,7 @@ def facility_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 def facility_financial_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """2022's post-acute cost reports by operating revenue."""
     from caremart.plans import hospitals
-    m = Models(spark, data_dir)
+    m = served_marts(spark, data_dir, "facility_financials", "facilities")
     return hospitals.financial_ranking(m.facility_financials, m.facilities, year=2022)
 
 
@@ -310,7 +313,7 @@ def facility_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry record and latest cost report of the facility with the smallest CCN."""
     from pyspark.sql import functions as F
     from caremart.plans import hospitals
-    m = Models(spark, data_dir)
+    m = served_marts(spark, data_dir, "facilities", "facility_financials_all")
     first = m.facilities.agg(F.min("ccn")).first()[0] or "000000"
     return hospitals.facility_lookup(m.facilities, m.facility_financials_all, first)
 
@@ -323,14 +326,13 @@ def nursing_home_staffing_quarterly(spark: SparkSession, data_dir: str) -> DataF
 def dashboard_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of 2022's dashboards: spending outliers, opioid totals, hospital totals."""
     from caremart.plans import hospitals
-    m = Models(spark, data_dir)
+    m = served_marts(spark, data_dir, "state_spending_variation", "opioid_by_state", "hospital_performance")
     return hospitals.dashboard_rollups(m.state_spending_variation, m.opioid_by_state, m.hospital_performance)
 
 
 # -------------------------------------------------------------- publishing
 def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the six served marts under the session's shared checkpoint folder."""
-    import uuid
     from caremart.plans.export import export_marts as publish
     from caremart.session import checkpoint_dir
     base = checkpoint_dir(spark)
@@ -349,15 +351,21 @@ def build_warehouse(spark: SparkSession, data_dir: str, warehouse: str, run_id:
     """Load the raw sources of ``data_dir`` into ``warehouse`` with their audit trail.
 
     Returns one row per source with rows loaded and quarantined. Marts built with
-    ``Models(spark, data_dir, warehouse=warehouse)`` then read the loaded tables.
+    ``Models(spark, data_dir, warehouse=warehouse)`` then read the loaded tables. The provider
+    registry is also published under ``registry``: all rows, active providers and a dated archive.
     """
     from caremart.sources import ingest
+    from caremart.sources.sinks import archive_snapshot
     from caremart.sources.tables import read_table
     specs = {"partb_services": ingest.partb_spec(), "partd_prescriptions": ingest.partd_spec(),
              "geo_spending": ingest.geography_spec(), "taxonomy_codes": ingest.taxonomy_spec(),
-             "facilities": ingest.facilities_spec()}
+             "facilities": ingest.facilities_spec(), "provider_registry": ingest.registry_spec(),
+             "procedure_fees": ingest.fees_spec(), "inpatient_stays": ingest.inpatient_spec(),
+             "staffing_days": ingest.staffing_spec(),
+             "cost_reports": ingest.cost_reports_spec(read_table(spark, data_dir, "cost_report_cells"))}
     rows = []
     for i, (table, spec) in enumerate(specs.items()):
         result = ingest.ingest(spark, spec, read_table(spark, data_dir, table), warehouse, run_id * 100 + i)
         rows.append((spec.name, result.rows_loaded, result.rows_quarantined))
+    archive_snapshot(spark.read.parquet(f"{warehouse}/nppes"), f"{warehouse}/registry")
     return spark.createDataFrame(rows, "source string, rows_loaded bigint, rows_quarantined bigint")

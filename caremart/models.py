@@ -9,20 +9,31 @@ reuses its shuffle).
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caremart.plans.common import YEAR_MAX, YEAR_MIN
-from caremart.sources.tables import RawTables
+from caremart.session import shared_folder
+from caremart.sources.sinks import folder_state
+from caremart.sources.tables import RAW_TABLES, RawTables, table_path
+
+# Models that are looked up by a key when they are served.
+LOOKUP_KEYS = {"provider_profile": "npi", "procedure_price_variation": "hcpcs_code", "procedure_trends": "hcpcs_code",
+               "facilities": "ccn", "facility_financials_all": "ccn"}
+
+WRITES_AT_ONCE = 4
 
 
 class Models:
     """Models of one raw data folder.
 
     With ``warehouse`` (a folder written by ``caremart.jobs.build_warehouse``), the loaded
-    tables found there are read instead of conforming the raw files again: marts then scan
-    only the columns they use and prune ``data_year`` partitions.
+    tables are read from there instead of conforming the raw files again: marts then scan
+    only the columns they use and prune ``data_year`` partitions. A table missing from the
+    warehouse is an error.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, year_min: int = YEAR_MIN,
@@ -36,13 +47,7 @@ class Models:
         self.warehouse = warehouse
 
     def _loaded(self, name: str) -> DataFrame | None:
-        if not self.warehouse:
-            return None
-        import os
-        path = os.path.join(self.warehouse, name)
-        if "://" not in path and not os.path.exists(path):
-            return None
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(f"{self.warehouse}/{name}") if self.warehouse else None
 
     # ----------------------------------------------------------------- sources
     @cached_property
@@ -72,7 +77,8 @@ class Models:
 
     @cached_property
     def providers(self) -> DataFrame:
-        return self.registry_load.providers
+        loaded = self._loaded("nppes")
+        return loaded if loaded is not None else self.registry_load.providers
 
     @cached_property
     def provider_taxonomies(self) -> DataFrame:
@@ -88,7 +94,8 @@ class Models:
     @cached_property
     def fees(self) -> DataFrame:
         from caremart.sources import code_sets
-        return code_sets.procedure_fees(self.raw.procedure_fees)
+        loaded = self._loaded("rvu")
+        return loaded if loaded is not None else code_sets.procedure_fees(self.raw.procedure_fees)
 
     @cached_property
     def drg_weights(self) -> DataFrame:
@@ -204,12 +211,15 @@ class Models:
 
     @cached_property
     def stays(self) -> DataFrame:
-        return self.stays_load.stays
+        loaded = self._loaded("inpatient")
+        return loaded if loaded is not None else self.stays_load.stays
 
     @cached_property
     def cost_reports(self) -> DataFrame:
         from caremart.sources import facilities
-        return facilities.conform_cost_reports(self.raw.cost_reports, self.raw.cost_report_cells)
+        loaded = self._loaded("cost_reports")
+        return loaded if loaded is not None else facilities.conform_cost_reports(
+            self.raw.cost_reports, self.raw.cost_report_cells)
 
     @cached_property
     def staffing_load(self):
@@ -218,7 +228,8 @@ class Models:
 
     @cached_property
     def staffing_days(self) -> DataFrame:
-        return self.staffing_load.days
+        loaded = self._loaded("pbj")
+        return loaded.drop("year", "quarter") if loaded is not None else self.staffing_load.days
 
     @cached_property
     def hospital_discharges(self) -> DataFrame:
@@ -249,3 +260,49 @@ class Models:
     def nursing_home_staffing_quarterly(self) -> DataFrame:
         from caremart.plans import hospitals
         return hospitals.staffing_quarterly(self.staffing_days, self.year_min, self.year_max)
+
+
+def store_models(models: Models, folder: str, *names: str) -> Models:
+    """Write the named models under ``folder``; ``models`` reads them from there from now on.
+
+    The models of one call are written side by side. A model built later from a stored one starts at
+    its table and not at the raw files, so store models before those that build on them. Tables that
+    are looked up by a key are sorted by it, which lets a scan skip most of the file.
+    """
+    def write(name: str, model: DataFrame) -> None:
+        if name in LOOKUP_KEYS:
+            model = model.repartitionByRange(LOOKUP_KEYS[name]).sortWithinPartitions(LOOKUP_KEYS[name])
+        model.write.parquet(f"{folder}/{name}")
+
+    plans = [getattr(models, name) for name in names]
+    with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+        list(pool.map(write, names, plans))
+    for name in names:
+        models.__dict__[name] = models.spark.read.parquet(f"{folder}/{name}")
+    return models
+
+
+# Marts that the serving queries of an application have stored, by application and data folder: the
+# state of the raw files, the models that read the marts, and the folder of each mart.
+_served: dict[tuple[str, str], tuple[tuple, Models, dict[str, str]]] = {}
+
+
+def served_marts(spark: SparkSession, data_dir: str, *marts: str) -> Models:
+    """Models whose named marts are tables in the shared folder.
+
+    The first query that needs a mart builds and stores it; later ones only scan it. When a raw
+    file changes, the marts are built anew.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    state = tuple(folder_state(spark, table_path(data_dir, name)) for name in RAW_TABLES)
+    if key not in _served or _served[key][0] != state:
+        _served[key] = state, Models(spark, data_dir), {}
+    _, models, folders = _served[key]
+    missing = [m for m in marts if m not in folders or folder_state(spark, f"{folders[m]}/{m}") is None]
+    if missing:
+        folder = f"{shared_folder(spark)}/served-{uuid.uuid4().hex}"
+        stored = store_models(Models(spark, data_dir), folder, *missing)
+        for name in missing:
+            models.__dict__[name] = stored.__dict__[name]
+            folders[name] = folder
+    return models

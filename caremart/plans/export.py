@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from caremart.sources.sinks import publish_version
+from caremart.models import store_models
+from caremart.sources.sinks import publish_version, remove_folder
 
 DEFAULT_MARTS = ("provider_profile", "national_kpis", "state_spending_variation", "state_health_summary",
                  "opioid_by_state", "opioid_prescriber_ranks")
@@ -23,25 +26,20 @@ def export_marts(models, out_dir: str, marts=DEFAULT_MARTS) -> DataFrame:
     Per mart: rows written; 0 for an empty mart (nothing is published); -1 when building
     or writing it fails, including names that are not marts. Other marts still publish.
     """
-    spark: SparkSession = models.spark
-    # The served marts share provider-level models; keep those (one row per provider and
-    # year, far smaller than the claim lines) for the duration of the export so each mart
-    # does not rebuild them.
-    from pyspark import StorageLevel
-    shared = []
+    # The served marts share provider-level models (one row per provider and year). Those are
+    # written once, so no mart rebuilds them from the claim lines, and removed at the end.
+    shared = f"{out_dir}/_shared-{uuid.uuid4().hex[:12]}"
+    build = copy.copy(models)
     for name in SHARED_MODELS:
         try:
-            shared.append(getattr(models, name))
+            store_models(build, shared, name)
         except Exception:
             # The marts that need this model report the failure.
             continue
-    for df in shared:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _publish_all(models, spark, out_dir, marts)
+        return _publish_all(build, models.spark, out_dir, marts)
     finally:
-        for df in shared:
-            df.unpersist()
+        remove_folder(models.spark, shared)
 
 
 SHARED_MODELS = ("services_by_year", "prescriptions_by_year", "active_providers", "provider_history")

@@ -20,19 +20,35 @@ PRICE_GROUP = ["hcpcs_code", "provider_state", "data_year"]
 PRICE_TYPE = "decimal(30,11)"
 
 
-def _quantile_at(q_num: int, q_den: int):
-    """Continuous percentile (linear interpolation) at q_num/q_den from ranked rows.
+def _ranked_prices(prices: DataFrame, group: list[str]) -> DataFrame:
+    """Distinct prices of each group with the ranks they hold: ``_from`` up to, not including, ``_upto``.
 
-    With rows numbered 0..n-1 by price, position h = (n-1) * q; the value is
+    Ranks count providers from 0 by price. Prices are counted per cent and ordered only within
+    their cent, so a group with very many providers is spread over many tasks.
+    """
+    cent = F.floor(F.col("price") * 100).alias("_cent")
+    counts = prices.groupBy(*group, cent, "price").agg(F.count(F.lit(1)).alias("_held"))
+    cents = counts.groupBy(*group, "_cent").agg(F.sum("_held").alias("_held"))
+    lower = Window.partitionBy(*group).orderBy("_cent").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = cents.select(*group, "_cent", F.coalesce(F.sum("_held").over(lower), F.lit(0)).alias("_shift"))
+    inside = Window.partitionBy(*group, "_cent").orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
+    upto = F.col("_shift") + F.sum("_held").over(inside)
+    return (counts.join(shifts, [*group, "_cent"])
+            .select(*group, "price", (upto - F.col("_held")).alias("_from"), upto.alias("_upto")))
+
+
+def _quantile(q_num: int, q_den: int):
+    """Continuous percentile (linear interpolation) at q_num/q_den from ranked prices.
+
+    With n providers ranked from 0, position h = (n-1) * q; the value is
     v[floor(h)] + (v[ceil(h)] - v[floor(h)]) * frac(h), all in exact decimals.
     """
-    h_num = (F.col("_n") - 1) * q_num
-    lo = F.floor(h_num / q_den)
-    hi = F.ceil(h_num / q_den)
-    frac = ((h_num % q_den) / F.lit(q_den)).cast("decimal(5,4)")
-    v_lo = F.max(F.when(F.col("_rn") == lo, F.col("price")))
-    v_hi = F.max(F.when(F.col("_rn") == hi, F.col("price")))
-    return v_lo, v_hi, frac
+    h_num = (F.col("provider_count") - 1) * q_num
+
+    def at(rank):
+        return F.max(F.when((F.col("_from") <= rank) & (rank < F.col("_upto")), F.col("price")))
+    lo, hi = at(F.floor(h_num / q_den)), at(F.ceil(h_num / q_den))
+    return lo + (hi - lo) * F.first((h_num % q_den / F.lit(q_den)).cast("decimal(5,4)"))
 
 
 def provider_prices(lines: DataFrame, group: list[str]) -> DataFrame:
@@ -63,20 +79,14 @@ def price_variation(lines: DataFrame, year_min: int = YEAR_MIN, year_max: int =
         mode_lowest("hcpcs_description").alias("hcpcs_description"))
 
     prices = provider_prices(base, g)
-    w = Window.partitionBy(*g).orderBy("price")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = prices.select(*g, "price",
-                           (F.row_number().over(w) - 1).alias("_rn"),
-                           F.count(F.lit(1)).over(whole).alias("_n"))
-    lo25, hi25, f25 = _quantile_at(1, 4)
-    lo75, hi75, f75 = _quantile_at(3, 4)
-    stats = ranked.groupBy(*g).agg(
+    stats = prices.groupBy(*g).agg(
         F.count(F.lit(1)).alias("provider_count"),
         (F.sum("price") / F.count(F.lit(1))).alias("_mean"),
         F.min("price").alias("_min"), F.max("price").alias("_max"),
-        F.stddev_samp(F.col("price").cast("double")).alias("_sd"),
-        (lo25 + (hi25 - lo25) * F.first(f25)).alias("_p25"),
-        (lo75 + (hi75 - lo75) * F.first(f75)).alias("_p75"))
+        F.stddev_samp(F.col("price").cast("double")).alias("_sd"))
+    quartiles = (_ranked_prices(prices, g).join(stats.select(*g, "provider_count"), g)
+                 .groupBy(*g).agg(_quantile(1, 4).alias("_p25"), _quantile(3, 4).alias("_p75")))
+    stats = stats.join(quartiles, g)
     stats = stats.select(
         *g, "provider_count",
         F.round("_mean", 2).cast(MONEY).alias("avg_payment"),

@@ -66,6 +66,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The configured checkpoint folder, which all machines share; a new temporary one only in local sessions."""
+    import tempfile
+    folder = checkpoint_dir(spark)
+    if folder:
+        return folder.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+    return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="caremart-")).rstrip("/")
+
+
 def ensure_importable(spark: SparkSession) -> None:
     """Ship this package to the Python workers (once per SparkContext).
 

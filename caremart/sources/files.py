@@ -12,13 +12,13 @@ from __future__ import annotations
 import csv
 import hashlib
 import io
-import os
 import posixpath
 import re
 import zipfile
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,8 +32,28 @@ DEFAULT_NA_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN
 BATCH_ROWS = 50_000
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _plain(path: str) -> str:
+    """A local path without its scheme; other addresses stay as they are."""
+    return re.sub(r"^file:/+", "/", path)
+
+
+def storage_of(path: str) -> tuple[fs.FileSystem, str]:
+    """The storage that holds ``path`` and the path's name there.
+
+    Tasks open files through it, so archives and workbooks may lie on object or cluster storage.
+    """
+    path = _plain(path)
+    if "://" not in path:
+        return fs.LocalFileSystem(), path
+    root, rest = re.match(r"(\w+://[^/]*)(.*)", re.sub("^s3[an]:", "s3:", path)).groups()
+    storage, base = fs.FileSystem.from_uri(root)
+    return storage, base.rstrip("/") + rest
+
+
+def open_file(path: str):
+    """A readable stream with random access to a file on any storage."""
+    storage, name = storage_of(path)
+    return storage.open_input_file(name)
 
 
 def _nullify(df: DataFrame, tokens) -> DataFrame:
@@ -44,14 +64,15 @@ def _nullify(df: DataFrame, tokens) -> DataFrame:
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8",
                    header: bool = True, names: list[str] | None = None, columns: list[str] | None = None,
-                   na_tokens=DEFAULT_NA_TOKENS) -> DataFrame:
+                   na_tokens=DEFAULT_NA_TOKENS, line_breaks: bool = False) -> DataFrame:
     """CSV, TSV or pipe-delimited text as all-string columns (no type inference).
 
     ``names`` gives the column names of a headerless file; ``columns`` keeps only the
-    wanted columns that exist; ``na_tokens`` become NULL.
+    wanted columns that exist; ``na_tokens`` become NULL. Set ``line_breaks`` for files whose
+    quoted fields hold line breaks; each such file is read by one task.
     """
     reader = spark.read.option("sep", sep).option("encoding", encoding).option("escape", '"')
-    reader = reader.option("multiLine", "false").option("mode", "PERMISSIVE")
+    reader = reader.option("multiLine", str(line_breaks).lower()).option("mode", "PERMISSIVE")
     if names:
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
         df = reader.schema(schema).option("header", str(header).lower()).csv(path)
@@ -99,7 +120,7 @@ def read_zipped(spark: SparkSession, root: str, columns: list[str], member_glob:
     def members(batches):
         for pdf in batches:
             for path in pdf["path"]:
-                with zipfile.ZipFile(_local(path)) as zf:
+                with open_file(path) as archive, zipfile.ZipFile(archive) as zf:
                     for info in zf.infolist():
                         if info.is_dir() or not pattern.match(posixpath.basename(info.filename)):
                             continue
@@ -171,9 +192,9 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
 
 
-def workbook_rows(data: bytes | str, sheet=0):
+def workbook_rows(path: str, sheet=0):
     """Rows of one worksheet as lists of text (``None`` for empty cells)."""
-    with zipfile.ZipFile(data if isinstance(data, str) else io.BytesIO(data)) as zf:
+    with open_file(path) as workbook, zipfile.ZipFile(workbook) as zf:
         path = _sheet_path(zf, sheet)
         if path is None:
             return
@@ -217,7 +238,7 @@ def read_workbooks(spark: SparkSession, root: str, columns: list[str], sheet=0,
         for pdf in batches:
             for path in pdf["path"]:
                 picks, out = None, []
-                for number, values in workbook_rows(_local(path), sheet):
+                for number, values in workbook_rows(path, sheet):
                     if number < header_row:
                         continue
                     if number == header_row:
@@ -243,7 +264,7 @@ def _sha256_files(batches):
         digests = []
         for path in pdf["path"]:
             h = hashlib.sha256()
-            with open(_local(path), "rb") as fh:
+            with open_file(path) as fh:
                 for chunk in iter(lambda: fh.read(1 << 20), b""):
                     h.update(chunk)
             digests.append(h.hexdigest())
@@ -263,7 +284,7 @@ def landing_manifest(spark: SparkSession, root: str, glob: str = "*", size_bound
     files = _file_paths(spark, root, glob)
     n = _tasks_for(spark, files.count())
     base = root.rstrip("/")
-    rel = F.regexp_replace(F.regexp_replace(F.col("path"), r"^file:", ""), "^" + re.escape(_local(base)) + "/?", "")
+    rel = F.regexp_replace(F.regexp_replace(F.col("path"), r"^file:/+", "/"), "^" + re.escape(_plain(base)) + "/?", "")
     parts = F.split(rel, "/")
     depth = F.size(parts)
     source = F.when(depth >= 2, parts.getItem(0))
@@ -285,7 +306,3 @@ def landing_manifest(spark: SparkSession, root: str, glob: str = "*", size_bound
     w = Window.partitionBy("source", "period").orderBy(
         (F.col("_level") > 1).cast("int"), F.col("size_bytes").desc(), F.col("path"))
     return out.withColumn("is_data_file", F.row_number().over(w) == 1).drop("_level")
-
-
-def file_size(path: str) -> int:
-    return os.path.getsize(_local(path))

@@ -41,6 +41,7 @@ class SourceSpec:
     aliases: dict = field(default_factory=dict)
     period_columns: tuple | None = ("data_year",)
     dedupe: bool = True
+    prepare: Callable[[DataFrame], DataFrame] | None = None     # adds what the masks look at
 
 
 @dataclass
@@ -100,9 +101,14 @@ def frame_hash(df: DataFrame) -> str:
     return hashlib.sha256(f"{row['h']}:{row['n']}".encode()).hexdigest()
 
 
+def _period(value) -> int | None:
+    """A year as it is, a date as yyyymmdd."""
+    return int(f"{value:%Y%m%d}") if isinstance(value, dt.date) else value
+
+
 def _reason(rule: str) -> str:
     """``<column> failed <rule>`` of a rule named ``<column>_<rule>``."""
-    for kind in ("not_null", "format"):
+    for kind in ("not_null", "format", "unique"):
         if rule.endswith(f"_{kind}"):
             return f"{rule.removesuffix(f'_{kind}')} failed {kind}"
     return f"row failed {rule}"
@@ -127,6 +133,8 @@ def ingest(spark: SparkSession, spec: SourceSpec, raw: DataFrame, warehouse: str
         Q.raise_if_blocked(results, spec.name)
 
         base = renamed.distinct() if spec.dedupe else renamed
+        if spec.prepare:
+            base = spec.prepare(base)
         base = base.persist(StorageLevel.MEMORY_AND_DISK)
         masks = spec.masks() if spec.masks else []
         kept, bad = Q.quarantine(base, masks, run_id, spec.name, raw_columns=renamed.columns,
@@ -136,7 +144,7 @@ def ingest(spark: SparkSession, spec: SourceSpec, raw: DataFrame, warehouse: str
         target = f"{warehouse}/{spec.name}"
         if spec.period_columns:
             rows = load_periods(typed, target, spec.period_columns, lineage={"source": spec.name, "run_id": run_id})
-            periods = [r[0] for r in typed.select(spec.period_columns[0]).distinct().collect()]
+            periods = [_period(r[0]) for r in typed.select(spec.period_columns[0]).distinct().collect()]
         else:
             rows = write_parquet(typed, target, {"source": spec.name, "run_id": run_id})
             periods = []
@@ -175,6 +183,22 @@ def partd_spec(min_rows: int = 0, max_rows: int = 1 << 62) -> SourceSpec:
                       suite=partd.rule_suite(min_rows, max_rows), masks=masks)
 
 
+def registry_spec() -> SourceSpec:
+    """Provider registry, written by snapshot; NULL and ambiguous NPIs are quarantined."""
+    from caremart.sources import registry
+
+    def masks():
+        return [("npi_not_null", F.col("npi").isNull()), ("npi_unique", F.col("_rows") > 1)]
+
+    return SourceSpec("nppes", ("npi", "snapshot_date"), registry.conform, masks=masks,
+                      period_columns=("snapshot_date",), prepare=registry.counted_rows)
+
+
+def fees_spec() -> SourceSpec:
+    from caremart.sources import code_sets
+    return SourceSpec("rvu", ("hcpcs_code", "fee_year"), code_sets.procedure_fees, period_columns=None, dedupe=False)
+
+
 def geography_spec() -> SourceSpec:
     from caremart.sources import geography
     return SourceSpec("geovar", ("bene_geo_lvl", "data_year"), geography.conform, suite=geography.rule_suite(),

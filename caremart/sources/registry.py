@@ -107,11 +107,18 @@ class RegistryLoad:
     quarantined: DataFrame
 
 
+def counted_rows(raw: DataFrame) -> DataFrame:
+    """Cleaned distinct rows with ``_rows``, how many of them share the NPI and snapshot."""
+    rows = clean_rows(raw).distinct()
+    # Rows without an NPI fail another rule, so they are spread out and not counted together.
+    spread = F.when(F.col("npi").isNull(), F.xxhash64(*rows.columns))
+    per_key = Window.partitionBy("npi", "snapshot_date", spread)
+    return rows.withColumn("_rows", F.count(F.lit(1)).over(per_key))
+
+
 def load(raw: DataFrame, run_id: int = -1) -> RegistryLoad:
     """Clean every snapshot, set aside NULL and ambiguous NPIs, and type the rest."""
-    rows = clean_rows(raw).distinct()
-    per_key = Window.partitionBy("npi", "snapshot_date")
-    tagged = rows.withColumn("_rows", F.count(F.lit(1)).over(per_key))
+    tagged = counted_rows(raw)
     masks = [("npi_not_null", F.col("npi").isNull()),
              ("npi_unique", F.col("_rows") > 1)]
     kept, bad = Q.quarantine(tagged, masks, run_id, SOURCE, raw_columns=raw.columns,

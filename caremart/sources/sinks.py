@@ -24,6 +24,20 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made earlier in the same run."""
+    fs, folder = _fs(spark, path)
+    fs.delete(folder, True)
+
+
+def folder_state(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """Size and time of the last change of a file or folder; None if it does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    return fs.getContentSummary(p).getLength(), fs.getFileStatus(p).getModificationTime()
+
+
 def with_lineage(df: DataFrame, lineage: dict | None) -> DataFrame:
     """Attach lineage key-values as schema metadata; it is stored in the Parquet footer."""
     if not lineage or not df.columns:
@@ -113,16 +127,13 @@ def read_latest(spark: SparkSession, folder: str) -> DataFrame | None:
 def archive_snapshot(df: DataFrame, folder: str, snapshot_column: str = "snapshot_date",
                      active_column: str = "is_active") -> dict[str, int]:
     """Publish all rows, the active subset and a dated archive partitioned by snapshot."""
-    from pyspark import StorageLevel
-    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return {
-            "all": load_periods(persisted, f"{folder}/all", (snapshot_column,)),
-            "active": load_periods(persisted.where(F.col(active_column)), f"{folder}/active", (snapshot_column,)),
-            "archive": load_periods(persisted, f"{folder}/archive", (snapshot_column,)),
-        }
-    finally:
-        persisted.unpersist()
+    rows = {"archive": load_periods(df, f"{folder}/archive", (snapshot_column,))}
+    # The other two are copies of what was just written, so the input is built once.
+    loaded = [r[0] for r in df.select(snapshot_column).distinct().collect()]
+    archived = df.sparkSession.read.parquet(f"{folder}/archive").where(F.col(snapshot_column).isin(loaded))
+    rows["all"] = load_periods(archived, f"{folder}/all", (snapshot_column,))
+    rows["active"] = load_periods(archived.where(F.col(active_column)), f"{folder}/active", (snapshot_column,))
+    return rows
 
 
 def register_views(spark: SparkSession, folder: str, names: list[str]) -> list[str]:

@@ -132,11 +132,43 @@ def test_marts_from_a_built_warehouse_equal_marts_from_raw(spark, scratch_dir, s
     from caremart import jobs
     from caremart.models import Models
     summary = {r.source: r for r in jobs.build_warehouse(spark, small_dir, scratch_dir).collect()}
-    assert set(summary) == {"partb", "partd", "geovar", "taxonomy", "pos"}
+    assert set(summary) == {"partb", "partd", "geovar", "taxonomy", "pos", "nppes", "rvu", "inpatient", "pbj",
+                            "cost_reports"}
     raw_m, wh_m = Models(spark, small_dir), Models(spark, small_dir, warehouse=scratch_dir)
-    for name in ("procedure_price_variation", "national_kpis", "hospital_performance"):
+    for name in ("procedure_price_variation", "national_kpis", "hospital_performance", "active_providers",
+                 "procedure_trends", "facility_financials", "nursing_home_staffing_quarterly"):
         a, b = getattr(raw_m, name), getattr(wh_m, name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    published = {kind: spark.read.parquet(os.path.join(scratch_dir, "registry", kind)) for kind in ("all", "active", "archive")}
+    assert published["all"].count() == published["archive"].count() == summary["nppes"].rows_loaded
+    assert published["active"].count() == published["all"].where("is_active").count() > 0
+    reasons = spark.read.parquet(os.path.join(scratch_dir, "_audit", "quarantine")).where("source = 'nppes'")
+    assert {r.reason for r in reasons.select("reason").distinct().collect()} <= {"npi failed not_null", "npi failed unique"}
+
+
+def test_a_table_missing_from_the_warehouse_is_an_error(spark, scratch_dir, small_dir):
+    from pyspark.errors import AnalysisException
+
+    from caremart.models import Models
+    with pytest.raises(AnalysisException):
+        Models(spark, small_dir, warehouse=scratch_dir).facilities.count()
+
+
+def test_quoted_line_breaks_stay_in_their_field(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "notes.csv")
+    with open(path, "w") as fh:
+        fh.write('id,note\n1,"two\nlines"\n2,one\n')
+    rows = files.read_delimited(spark, path, line_breaks=True).orderBy("id").collect()
+    assert [tuple(r) for r in rows] == [("1", "two\nlines"), ("2", "one")]
+
+
+def test_files_are_found_by_their_address(scratch_dir):
+    path = os.path.join(scratch_dir, "a b.txt")
+    with open(path, "w") as fh:
+        fh.write("text")
+    for address in (path, f"file:{path}", f"file://{path}"):
+        with files.open_file(address) as stream:
+            assert stream.read() == b"text"
 
 
 def test_stored_history_resumes_after_a_stop(spark, scratch_dir, odd_dir):

@@ -175,6 +175,8 @@ def test_models_pass_their_data_tests(spark, mid_dir, odd_dir):
     failed = [tuple(r) for r in run_model_tests(Models(spark, mid_dir)).where(~F.col("passed")).collect()]
     assert failed == []
     # The odd tables repeat State rows of one year and leave some State codes empty; the
-    # benchmark mart keeps every State row, and its grain tests report exactly that.
+    # benchmark mart keeps every State row, and the grain tests of the models on its rows
+    # report exactly that.
     odd = {(r.model, r.test) for r in run_model_tests(Models(spark, odd_dir)).where(~F.col("passed")).collect()}
-    assert odd <= {("state_spending_benchmarks", "not_null"), ("state_spending_benchmarks", "unique")}
+    assert odd <= {(model, test) for test in ("not_null", "unique") for model in
+                   ("state_spending_benchmarks", "state_health_summary", "state_spending_variation")}

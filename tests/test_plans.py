@@ -39,3 +39,33 @@ def test_marts_over_a_loaded_table_read_only_needed_columns(spark, small_dir, sc
 def test_year_filter_reaches_the_scan(spark, small_dir):
     plan = _plan(jobs.procedure_utilization(spark, small_dir))
     assert "PushedFilters: [IsNotNull(data_year), GreaterThanOrEqual(data_year,2020)" in plan
+
+
+def test_a_lookup_scans_one_stored_mart_by_its_key(spark, small_dir):
+    plan = _plan(jobs.provider_lookup(spark, small_dir))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert len(scans) == 1 and "EqualTo(npi," in scans[0] and "Exchange" not in plan
+
+
+def test_stored_marts_follow_the_raw_files(spark, small_dir, scratch_dir):
+    import os
+    import shutil
+
+    from caremart.models import served_marts
+    folder = os.path.join(scratch_dir, "raw")
+    shutil.copytree(small_dir, folder)
+    before = served_marts(spark, folder, "facilities").facilities
+    assert served_marts(spark, folder, "facilities").facilities is before
+    os.chmod(folder, 0o755)
+    some = spark.read.parquet(os.path.join(small_dir, "facilities.parquet")).limit(5)
+    changed = os.path.join(scratch_dir, "changed")
+    some.coalesce(1).write.parquet(changed)
+    part = next(f for f in os.listdir(changed) if f.startswith("part-"))
+    os.replace(os.path.join(changed, part), os.path.join(folder, "facilities.parquet"))
+    assert served_marts(spark, folder, "facilities").facilities.count() == 5
+
+
+def test_price_ranks_are_not_ordered_in_one_task_per_code(spark, small_dir):
+    plan = _plan(jobs.procedure_price_variation(spark, small_dir))
+    ordered = [line for line in plan.splitlines() if "Window [" in line and "price#" in line]
+    assert ordered and all("_cent#" in line for line in ordered)
