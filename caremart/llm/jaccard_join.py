@@ -39,12 +39,6 @@ def _digest(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def linked(one: np.ndarray, other: np.ndarray, percent: int = PERCENT) -> bool:
-    """Whether the intersection is at least ``percent`` of the union, exactly."""
-    both = len(np.intersect1d(one, other, assume_unique=True))
-    return 100 * both >= percent * (len(one) + len(other) - both)
-
-
 class CountTree:
     """R-tree over the count vectors of sorted shingle sets, packed level by level."""
 
@@ -74,19 +68,34 @@ class CountTree:
         return self.order[at]
 
 
-def classes(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
-    """For each set the first set it is connected with by links. Pairs already connected are skipped."""
-    root = np.arange(len(sets))
+def link_counts(sets: list[np.ndarray], copies: np.ndarray, across: int = 0,
+                percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
+    """For each set the first set it is connected with by links, and the copies of all sets linked to it.
+
+    With ``across``, only the first ``across`` sets are compared, and only with the sets after them.
+    """
+    root, found = np.arange(len(sets)), np.zeros(len(sets), np.int64)
     tree = CountTree(sets)
-    for i in range(len(sets)):
-        if not root.any():
-            break
+    # Shingles by number, so that one marked set is compared with many others at once.
+    _, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+    parts = np.split(shingles.astype(np.int32), np.cumsum(tree.sizes)[:-1])
+    marked = np.zeros(len(shingles), bool)
+    for i in range(across or len(sets)):
         near = tree.near(i, percent)
-        for j in near[near != i]:
-            if root[j] != root[i] and linked(sets[i], sets[j], percent):
-                low, high = sorted((root[i], root[j]))
-                root[root == high] = low
-    return root
+        near = near[near >= max(i + 1, across)]
+        if not len(near):
+            continue
+        marked[parts[i]] = True
+        starts = np.cumsum(tree.sizes[near]) - tree.sizes[near]
+        both = np.add.reduceat(marked[np.concatenate([parts[j] for j in near])], starts, dtype=np.int64)
+        marked[parts[i]] = False
+        others = near[100 * both >= percent * (tree.sizes[i] + tree.sizes[near] - both)]
+        found[i] += copies[others].sum()
+        found[others] += copies[i]
+        joined = np.unique(root[np.append(others, i)])
+        if len(joined) > 1:
+            root[np.isin(root, joined)] = joined[0]
+    return root, found
 
 
 def shingled(docs: DataFrame, width: int, percent: int, block_chars: int) -> DataFrame:
@@ -134,42 +143,59 @@ def shingled(docs: DataFrame, width: int, percent: int, block_chars: int) -> Dat
         candidates, f"doc_id {kind}, n long, node long, shingles binary, keys array<long>"), "shingled")
 
 
-def _links(table: DataFrame, percent: int, cell_shingles: int) -> DataFrame:
-    """Links that connect every set with all sets it can reach."""
+def _links(table: DataFrame, copies: DataFrame, percent: int, cell_shingles: int) -> DataFrame:
+    """(node, linked, links): a set that ``node`` is connected with, and a share of its links.
+
+    The shares of a node add up to the number of documents whose sets are linked to it; other
+    copies of its own set are not among them.
+    """
     nodes = table.where("shingles is not null")
     keyed = nodes.select("node", F.explode("keys").alias("key")).distinct()
     hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("held")).where("held > 1").drop("held")
-    groups = connected(keyed.join(hubs, "key").select("node", "hub"))
+    groups = connected(keyed.join(hubs, "key").select("node", "hub")).join(copies, "node", "left")
     # Sets are sent once per cell. A large group is cut into parts, and every two parts make a cell.
     grouped = nodes.select("node", "n", "shingles").join(groups, "node")
     parts = grouped.groupBy("root").agg(F.ceil(F.sum("n") / cell_shingles).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     celled = (grouped.join(parts, "root").withColumn("part", part)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("root", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"), "node", "shingles"))
+              .select("root", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"),
+                      "part", "node", F.coalesce("copies", F.lit(1)).alias("copies"), "shingles"))
 
     def search(cell: pa.Table) -> pa.Table:
-        sets = dict(zip(cell.column("node").to_pylist(), cell.column("shingles").to_pylist()))
-        names = np.array(list(sets), np.int64)
-        root = classes([np.frombuffer(s, np.uint64) for s in sets.values()], percent)
-        moved = root != np.arange(len(root))
-        return pa.table({"node": pa.array(names[moved]), "linked": pa.array(names[root[moved]])})
+        left, right = cell.column("left")[0].as_py(), cell.column("right")[0].as_py()
+        rows = {node: rest for node, *rest in zip(*[cell.column(c).to_pylist() for c in ("node", "part", "copies", "shingles")])}
+        # Pairs within a part are compared in the part's own cell only.
+        names = sorted(rows, key=lambda node: rows[node][0])
+        across = sum(rows[node][0] == left for node in names) if left < right else 0
+        if left < right and across in (0, len(names)):
+            return pa.table({c: pa.array([], pa.int64()) for c in ("node", "linked", "links")})
+        root, links = link_counts([np.frombuffer(rows[node][2], np.uint64) for node in names],
+                                  np.array([rows[node][1] for node in names]), across, percent)
+        names, some = np.array(names, np.int64), links > 0
+        return pa.table({"node": pa.array(names[some]), "linked": pa.array(names[root[some]]), "links": pa.array(links[some])})
 
-    return celled.groupBy("root", "left", "right").applyInArrow(search, "node long, linked long")
+    return celled.groupBy("root", "left", "right").applyInArrow(search, "node long, linked long, links long")
 
 
 def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, block_chars: int = BLOCK_CHARS,
                       cell_shingles: int = CELL_SHINGLES) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text).
+    """(doc_id, n_shingles, component_id, n_links) of every row of ``docs`` (doc_id, text).
 
     A document is its set of distinct ``width``-word shingles, A-Z read as a-z; one with fewer words
     is a single shingle, and one without words (or null) has none and no links. Two documents are
     linked if they share at least ``percent`` of all their shingles. ``component_id`` is the smallest doc_id
-    that links lead to. Rows without an id belong to components but never name them.
+    that links lead to. Rows without an id belong to components but never name them. ``n_links`` is the
+    number of other rows that the row is linked to, copies included.
     """
     table = shingled(docs, width, percent, block_chars)
-    roots = connected(_links(table, percent, cell_shingles))
-    members = table.select("doc_id", "n", "node").join(roots, "node", "left").withColumn("class", F.coalesce("root", "node"))
+    copies = table.where("node is not null").groupBy("node").agg(F.count("*").alias("copies")).where("copies > 1")
+    links = stored(_links(table, copies, percent, cell_shingles), "found")
+    roots = connected(links.select("node", "linked"))
+    linked_to = links.groupBy("node").agg(F.sum("links").alias("links"))
+    known = roots.join(linked_to, "node", "full").join(copies, "node", "full")
+    members = table.select("doc_id", "n", "node").join(known, "node", "left").withColumn("class", F.coalesce("root", "node"))
     first = members.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first"))
     return members.join(first, "class", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id"))
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id"),
+        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"))

@@ -115,5 +115,5 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of near duplicates that every document belongs to, named by its smallest id."""
+    """Every document's group of near duplicates, named by its smallest id, and the number of its links."""
     return jaccard_join.similar_documents(_table(spark, data_dir, "documents"))

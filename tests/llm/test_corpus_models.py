@@ -41,20 +41,22 @@ def brute_components(texts):
     for t in texts:
         w = (t or "").lower().split()
         sets.append({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
-    root = list(range(len(texts)))
+    root, links = list(range(len(texts))), [0] * len(texts)
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and b and 100 * len(a & b) >= 75 * len(a | b):
+                links[i] += 1
+                links[j] += 1
                 old, new = max(root[i], root[j]), min(root[i], root[j])
                 root = [new if r == old else r for r in root]
-    return [(len(s), r) for s, r in zip(sets, root)]
+    return [(len(s), r, n) for s, r, n in zip(sets, root, links)]
 
 
 @pytest.mark.parametrize("sizes", [{}, {"block_chars": 5_000, "cell_shingles": 150}])
 def test_near_duplicates_equal_all_pairs(spark, sizes):
     texts = similar_texts()
     table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, node string")
-    got = {r[0]: (r[1], r[2]) for r in jaccard_join.similar_documents(table, **sizes).collect()}
+    got = {r[0]: tuple(r)[1:] for r in jaccard_join.similar_documents(table, **sizes).collect()}
     assert [got[i] for i in range(len(texts))] == brute_components(texts)
 
 
@@ -62,9 +64,9 @@ def test_near_duplicates_of_odd_tables(spark):
     schema = "doc_id long, text string"
     assert jaccard_join.similar_documents(spark.createDataFrame([], schema)).count() == 0
     only_empty = spark.createDataFrame([(1, None), (2, ""), (None, " ")], schema)
-    assert sorted(jaccard_join.similar_documents(only_empty).collect(), key=str) == [(1, 0, 1), (2, 0, 2), (None, 0, None)]
+    assert sorted(jaccard_join.similar_documents(only_empty).collect(), key=str) == [(1, 0, 1, 0), (2, 0, 2, 0), (None, 0, None, 0)]
     repeated = spark.createDataFrame([(4, "a b c"), (4, "a b c"), (None, "a b c"), (4, "d")], schema)
-    assert sorted(tuple(r) for r in jaccard_join.similar_documents(repeated).collect() if r[0]) == [(4, 1, 4)] * 3
+    assert sorted(tuple(r) for r in jaccard_join.similar_documents(repeated).collect() if r[0]) == [(4, 1, 4, 0)] + [(4, 1, 4, 2)] * 2
 
 
 def test_count_tree_never_rules_out_a_link():
@@ -72,10 +74,11 @@ def test_count_tree_never_rules_out_a_link():
     base = np.unique(rng.integers(0, 2**63, 300, dtype=np.uint64))
     sets = [np.unique(np.concatenate([base[rng.random(len(base)) < keep], rng.integers(0, 2**63, 20, dtype=np.uint64)]))
             for keep in rng.uniform(0.5, 1, 400)]
+    linked = lambda a, b: 100 * len(np.intersect1d(a, b)) >= jaccard_join.PERCENT * len(np.union1d(a, b))
     tree = jaccard_join.CountTree(sets)
     for i in range(0, 400, 7):
         near = set(tree.near(i).tolist())
-        assert {j for j in range(400) if jaccard_join.linked(sets[i], sets[j])} <= near
+        assert {j for j in range(400) if linked(sets[i], sets[j])} <= near
 
 
 def test_languages_of_held_out_texts(spark):
