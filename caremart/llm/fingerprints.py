@@ -1,7 +1,8 @@
 """Fingerprints that keep every shingle hash below a fixed fraction of the hash range.
 
 The number of kept hashes grows with the document, so fingerprints of very unequal documents can
-still be compared, and the fingerprint of a union is the union of the fingerprints.
+still be compared, and the fingerprint of a union is the union of the fingerprints. The fraction is
+large, as a text of a few dozen words has too few shingles to be thinned out much.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from caremart.llm.text import WORD
 
 WIDTH = 5
-KEEP_ONE_IN = 8
+KEEP_ONE_IN = 2
 
 
 def fingerprint(text: Column, keep_one_in: int = KEEP_ONE_IN, width: int = WIDTH) -> Column:

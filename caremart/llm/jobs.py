@@ -78,12 +78,14 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     bands = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = fingerprints.with_next(
-        docs.withColumn("print", fingerprints.fingerprint(F.col("text"))), "doc_id", ["text", "print"], bands)
+    # Hashes do not compress, so texts are shuffled and their fingerprints made afterwards.
+    pairs = fingerprints.with_next(docs, "doc_id", ["text"], bands)
     length = F.length("text")
     cut = F.floor(length / 3).cast("int")
-    edited = pairs.select("*", length.cast("long").alias("n_chars"), F.concat(
-        F.substr("text", F.lit(1), length - cut), F.substr("next_text", F.lit(1), cut)).alias("edited")).drop("text", "next_text")
+    edited = pairs.select(
+        "doc_id", length.cast("long").alias("n_chars"),
+        F.concat(F.substr("text", F.lit(1), length - cut), F.substr("next_text", F.lit(1), cut)).alias("edited"),
+        fingerprints.fingerprint(F.col("text")).alias("print"), fingerprints.fingerprint(F.col("next_text")).alias("next_print"))
     both = edited.withColumn("edited_print", fingerprints.fingerprint(F.col("edited")))
     return both.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),

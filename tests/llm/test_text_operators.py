@@ -61,7 +61,7 @@ def test_fingerprints_estimate_overlap(spark):
     prints = docs(spark, rows).select("doc_id", fingerprints.fingerprint(F.col("text")).alias("p"))
     p = dict(prints.collect())
     assert p[2] == p[3] and p[4] == p[5] == [] and p[6] == p[7] and len(p[6]) == 1
-    assert 0.8 * 500 < len(p[1]) < 1.2 * 500
+    assert 0.9 * 2000 < len(p[1]) < 1.1 * 2000
     pair = prints.alias("a").join(prints.alias("b"), F.expr("a.doc_id = 2 and b.doc_id = 1"))
     like, part, both = pair.select(fingerprints.likeness(F.col("a.p"), F.col("b.p")),
                                    fingerprints.containment(F.col("a.p"), F.col("b.p")),
@@ -69,6 +69,19 @@ def test_fingerprints_estimate_overlap(spark):
     assert part == 1.0 and abs(like - 0.5) < 0.07 and both == p[1]
 
 
+def test_fingerprints_of_short_near_copies_are_alike(spark):
+    # Texts of 11 to 59 words and the same texts with another last word.
+    texts = [[f"w{i}x{k}" for k in range(11 + i % 49)] for i in range(490)]
+    rows = [(i, " ".join(t), " ".join(t[:-1] + ["other"])) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "i long, one string, two string")
+    got = table.select("i", fingerprints.likeness(*[fingerprints.fingerprint(F.col(c)) for c in ("one", "two")])).collect()
+    exact = {i: (len(t) - 5) / (len(t) - 3) for i, t in enumerate(texts)}
+    assert min(exact.values()) >= 0.75
+    # With half of the shingles, one pair in 1,500 is expected to share no hash.
+    assert sum(like == 0 for _, like in got) <= 2
+    assert sum(abs(like - exact[i]) for i, like in got) / len(got) < 0.08
+
+
 @pytest.mark.parametrize("bands", [1, 3, 50])
 def test_next_row_by_descending_key(spark, bands):
     keys = [None, 5, 5, -3, 10**12, 7, 8, 9, None, 2]
