@@ -126,6 +126,15 @@ def _has_letter(texts: pa.Array) -> np.ndarray:
     return found
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The rows whose ``text`` has a letter, which are those that trained trees give a language."""
+    def keep(batches):
+        for batch in slices(batches, "text"):
+            yield batch.filter(pa.array(_has_letter(batch.column("text"))))
+
+    return arrow_map(docs, keep, docs.schema)
+
+
 def identify(docs: DataFrame, trees: ByteTrees | None, text: Column | None = None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row, replacing columns of these names.
 

@@ -15,8 +15,13 @@ from caremart.llm.scratch import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language: empty ones and those without a letter."""
+    """Drop documents whose text is in no language: empty ones and those without a letter.
+
+    Without any labelled text no language can be learned, and every text with a letter is kept.
+    """
     trees = language_id.train(docs)
+    if trees is None:
+        return language_id.with_letters(docs)
     rows = language_id.identify(docs.select(F.struct("*").alias("doc")), trees, F.col("doc.text"))
     return rows.where(F.col("lang_pred") != language_id.UNKNOWN).select("doc.*")
 

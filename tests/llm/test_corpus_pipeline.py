@@ -27,3 +27,12 @@ def test_stages_keep_clean_documents(spark):
     assert masked.text == "[secret]' is not safe" and masked.n_chars == len(masked.text)
     words = sum(len(r.text.split()) + 1 for r in kept["source_mix"])
     assert sum(r.length for r in kept["packing"]) == words
+
+
+def test_documents_without_any_label_are_kept(spark):
+    texts = ["Plain words", None, "", "12 + 3!", "\u00e9", "\u4e2d\u6587", "x"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.schema == docs.schema
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 4, 5, 6]
+    assert corpus_pipeline.known_language(spark, docs.limit(0), "").count() == 0
