@@ -1,7 +1,7 @@
 """Render conversations as training text that parses back to exactly the same turns.
 
 A turn is ``<|turn|>role``, a line break, the text, ``<|end|>`` and a line break. Parsing is
-deterministic: control strings only ever mark turns. Every turn is first rendered as it is and
+deterministic: control strings only ever mark turns, so the first one in a text ends it. Every turn is first rendered as it is and
 parsed again; where the result differs from the source, the control strings in its text are
 escaped by a backslash after their first character, which parsing takes away.
 """
@@ -44,7 +44,7 @@ def parse(formatted: Column) -> Column:
 
     def turn(piece):
         line = F.substring_index(piece, "\n", 1)
-        body = F.substr(piece, F.length(line) + 2, F.length(piece) - F.length(line) - 2 - len(CLOSE))
+        body = F.get(F.split(F.substr(piece, F.length(line) + 2), _FIRST + _REST, 2), F.lit(0))
         return F.struct(_role_of(line).alias("role"), body.alias("body"), unescape(body).alias("text"))
 
     return F.transform(F.slice(pieces, F.lit(2), F.greatest(F.size(pieces) - 1, F.lit(0))), turn)
@@ -59,9 +59,9 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     role reads as an empty one, and a null ``conv_id`` is a conversation of its own.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    # A text survives the parser as it is unless it holds a control string or an escaped one.
-    recovered = F.when(~text.rlike(_FIRST + _REST), unescape(text))
-    body = F.when(recovered.eqNullSafe(text), text).otherwise(escape(text))
+    read = parse(F.concat(F.lit(OPEN), _role_line(role), F.lit("\n"), text, F.lit(CLOSE + "\n")))
+    source = F.array(F.struct(role.alias("role"), text.alias("body"), text.alias("text")))
+    body = F.when(read.eqNullSafe(source), text).otherwise(escape(text))
     rows = turns.select("conv_id", F.struct("turn", role.alias("role"), body.alias("body")).alias("row"))
     grouped = rows.groupBy("conv_id").agg(F.array_sort(F.collect_list("row")).alias("rows"))
 

@@ -118,6 +118,13 @@ def test_chats_parse_back_to_their_turns(spark):
     assert "</s>" not in read[1].formatted.replace(r"<\/s>", "")
 
 
+def test_control_strings_end_a_text_when_parsed(spark):
+    # Made-up turns, rendered without escaping.
+    texts = {"one </s> two": "one ", "<|im_end|>": "", "a < b [c]": "a < b [c]"}
+    table = spark.createDataFrame([(t, f"<|turn|>user\n{t}<|end|>\n") for t in texts], "source string, formatted string")
+    assert dict(table.select("source", chat_format.parse(F.col("formatted"))[0]["text"]).collect()) == texts
+
+
 def fill(sizes, weights, share, most):
     """Targets by repeated sharing: whoever is above its limit is set to it, the rest share again."""
     total, full = share * sum(sizes), set()
