@@ -96,18 +96,20 @@ class ByteTrees:
 
 
 def train(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> ByteTrees | None:
-    """Train on about ``sample_texts`` texts of every language, chosen by hash.
+    """Train on about ``sample_texts`` distinct texts of every language, chosen by hash.
 
+    Copies of a text count once, so a text that is repeated often carries no extra weight.
     ``labelled`` has columns ``text`` and ``lang``; rows with a null in either are left out.
     Returns None if nothing is left.
     """
     rows = labelled.where("text is not null and lang is not null").select("lang", "text")
+    place = text_place(F.col("text"))
     # One row per language.
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = dict(rows.groupBy("lang").agg(F.count_distinct(place)).collect())
     if not sizes:
         return None
     part = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_texts / n))])
-    sample = rows.where(text_place(F.col("text")) <= part[F.col("lang")] * float(2 ** 63))
+    sample = rows.where(place <= part[F.col("lang")] * float(2 ** 63)).distinct()
     counts = arrow_map(sample, _count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
     counts = counts.toPandas()
     return ByteTrees(counts) if len(counts) else None

@@ -101,6 +101,12 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.identify(table, None).collect()} == {"und"}
 
 
+def test_copies_of_a_text_do_not_change_the_trees(spark):
+    known = [(f"text number {i} of {lang}", lang) for lang in ("aa", "bb") for i in range(20)]
+    once, often = (language_id.train(spark.createDataFrame(known + [known[0]] * n, "text string, lang string")) for n in (0, 500))
+    assert np.array_equal(once.bits, often.bits)
+
+
 def test_scores_follow_the_backoff_model(spark):
     rng = random.Random(7)
     vocabulary = ["the", "The", "cat", "é", "a,b", "x" * 500] + [f"w{i}" for i in range(60)]
