@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.llm import (
-    backoff_lm, chat_format, fingerprints, jaccard_join, language_id, length_buckets, nearest_vectors, secret_scan, shard_table, source_mix,
+    backoff_lm, chat_format, decontaminate, fingerprints, importance_draw, jaccard_join, language_id, length_buckets,
+    nearest_vectors, secret_scan, shard_table, source_mix,
 )
 
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
@@ -119,3 +120,17 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, named by its smallest id, and the number of its links."""
     return jaccard_join.similar_documents(_table(spark, data_dir, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every document for looking like the benchmark, and its rank among the tenth that is drawn."""
+    drawn = importance_draw.draw(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and a digest of those items' ids."""
+    found = decontaminate.find_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
