@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from caremart.llm.scratch import stored
 
-# Kinds in report order: pattern, group that holds the secret value, least length of that value.
+# Kinds in report order: pattern, group that holds the secret value, least length of that value, and
+# what the value must contain. Patterns take a run of characters once, however long it is.
 KINDS = {
-    "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
-    "access": (r"AKIA[A-Z0-9]+", 0, 16),
-    "hex": (r"[0-9a-f]{32,}", 0, 32),
-    "token": (r"\b(?=[A-Za-z_-]*[0-9])(?=[A-Z0-9_-]*[a-z])(?=[a-z0-9_-]*[A-Z])[A-Za-z0-9_-]{20,}", 0, 20),
+    "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8, ()),
+    "access": (r"AKIA[A-Z0-9]+", 0, 16, ()),
+    "hex": (r"[0-9a-f]{32,}", 0, 32, ()),
+    "token": (r"\b[A-Za-z0-9_-]{20,}+", 0, 20, ("[0-9]", "[a-z]", "[A-Z]")),
 }
 ALWAYS = 3
 MOST_OWNERS = 2
@@ -40,11 +41,13 @@ def _starts(lengths: Column) -> Column:
     return F.flatten(F.zip_with(chunks, totals(sums, F.lit(0)), totals))
 
 
-def _spans_of(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
+def _spans_of(text: Column, kind: int, pattern: str, group: int, least: int, holds: tuple[str, ...]) -> Column:
     gaps = F.transform(F.split(text, pattern, -1), lambda s: F.length(s))
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
     lengths = F.transform(matches, lambda s: F.length(s))
+    for part in holds:
+        values = F.transform(values, lambda v: F.when(v.rlike(part), v).otherwise(""))
     # Text before match i and match i itself: each total is where the gap after match i begins.
     starts = _starts(F.zip_with(gaps, lengths, lambda gap, n: gap + F.coalesce(n, F.lit(0))))
     spans = F.zip_with(

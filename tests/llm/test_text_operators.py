@@ -5,6 +5,7 @@ All texts, credentials and chat turns are made up for the tests.
 
 import hashlib
 import re
+import time
 from itertools import combinations
 
 import pytest
@@ -54,6 +55,15 @@ def test_secrets_follow_the_patterns_and_count_owners(spark):
     assert secret_scan.scan(docs(spark, [])).count() == 0
 
 
+def test_secret_scan_takes_linear_time(spark):
+    # Texts of one run without a secret, which patterns that look ahead would read again and again.
+    rows = [(1, "a-" * 500_000, "r"), (2, "-" * 1_000_000, "r"), (3, "0a" * 500_000, "r"), (4, "a-" * 200_000 + "B7", "r")]
+    started = time.monotonic()
+    got = dict(secret_scan.scan(docs(spark, rows)).select("doc_id", secret_scan.span_list(F.col("spans"))).collect())
+    assert got == {1: "", 2: "", 3: "hex:0:1000000", 4: "token:0:400002"}
+    assert time.monotonic() - started < 30
+
+
 def test_fingerprints_estimate_overlap(spark):
     words = [f"w{i}" for i in range(4000)]
     rows = [(1, " ".join(words), ""), (2, " ".join(words[:2000]), ""), (3, " ".join(words[:2000]), ""),
