@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caremart.models import Models, served_marts
 from caremart.plans import serving
+from caremart.session import shared_folder
 
 # Default clock of the history profile: open periods run to this date.
 DEFAULT_AS_OF = dt.date(2025, 1, 6)
@@ -369,3 +370,99 @@ def build_warehouse(spark: SparkSession, data_dir: str, warehouse: str, run_id:
         rows.append((spec.name, result.rows_loaded, result.rows_quarantined))
     archive_snapshot(spark.read.parquet(f"{warehouse}/nppes"), f"{warehouse}/registry")
     return spark.createDataFrame(rows, "source string, rows_loaded bigint, rows_quarantined bigint")
+
+
+# ------------------------------------------------------- spending and supply
+def spending_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gini coefficient and shares of the highest paid of each year's payments to individual providers."""
+    from caremart.plans import spending
+    return spending.concentration(Models(spark, data_dir).partb_lines)
+
+
+def state_spending_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's payment per beneficiary against the nation's: price, utilization and service mix."""
+    from caremart.plans import spending
+    m = Models(spark, data_dir)
+    return spending.state_decomposition(m.partb_lines, m.geo)
+
+
+def county_spending_variation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every county's spending per beneficiary against its state and the nation."""
+    from caremart.plans import spending
+    return spending.county_variation(Models(spark, data_dir).geo)
+
+
+def workforce_dynamics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Individual providers entering, leaving and active per state, specialty grouping and year."""
+    from caremart.plans import workforce
+    m = Models(spark, data_dir)
+    return workforce.dynamics(m.providers, m.taxonomy)
+
+
+def county_provider_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Individual providers per county and per thousand beneficiaries."""
+    from caremart.plans import workforce
+    m = Models(spark, data_dir)
+    return workforce.county_supply(m.active_providers, m.raw.zip_counties, m.geo)
+
+
+def drug_spending_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly spending, prescribers and unit costs per drug, with the change from the year before."""
+    from caremart.plans import drugs
+    return drugs.spending_trends(Models(spark, data_dir).partd_lines)
+
+
+def generic_drug_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generic share of claims and cost for the nation, specialties and states per year."""
+    from caremart.plans import drugs
+    return drugs.generic_use(Models(spark, data_dir).partd_lines)
+
+
+def hospital_market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How concentrated each state's inpatient market is per diagnosis group and year, and who leads it."""
+    from caremart.plans import markets
+    return markets.concentration(Models(spark, data_dir).stays)
+
+
+def hospital_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospitals by adjusted cost per case, readmissions against the nation and operating margin."""
+    from caremart.plans import markets
+    m = Models(spark, data_dir)
+    return markets.value(m.stays, m.drg_weights, m.raw.readmission_results, m.cost_reports)
+
+
+# ------------------------------------------------------------------- oversight
+def deactivated_provider_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services and prescriptions of years in which the provider's registry number was inactive."""
+    from caremart.plans import oversight
+    m = Models(spark, data_dir)
+    return oversight.activity_while_deactivated(m.providers, m.partb_lines, m.partd_lines)
+
+
+def provider_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every provider's unit costs against its specialty peers, with those far above flagged."""
+    from caremart.plans import oversight
+    m = Models(spark, data_dir)
+    return oversight.outliers(m.services_by_year, m.prescriptions_by_year)
+
+
+# ------------------------------------------------------------- practice styles
+def _styled_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers of the latest year with their practice style, from a stored table of their features."""
+    from caremart.plans import practice_styles as P
+    m = Models(spark, data_dir)
+    folder = f"{shared_folder(spark)}/styles-{uuid.uuid4().hex}"
+    P.features(m.active_providers, m.services_by_year, m.prescriptions_by_year, m.year_max).write.parquet(folder)
+    return P.styles(P.scaled(spark.read.parquet(folder)))
+
+
+def practice_styles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The practice style of every individual provider who bills and prescribes."""
+    return _styled_providers(spark, data_dir).select(
+        "npi", "style", "total_medicare_payments", "total_drug_cost")
+
+
+def practice_style_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and mean features of each practice style."""
+    from caremart.plans import practice_styles as P
+    return P.report(_styled_providers(spark, data_dir))
