@@ -9,6 +9,7 @@ the functions in ``caremart.plans`` directly for other values.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -348,28 +349,25 @@ def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_model_tests(Models(spark, data_dir))
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, warehouse: str, run_id: int = 1) -> DataFrame:
-    """Load the raw sources of ``data_dir`` into ``warehouse`` with their audit trail.
+def build_warehouse(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
+    """Load every source of ``data_dir`` into ``warehouse`` and build every mart from the loads.
 
-    Returns one row per source with rows loaded and quarantined. Marts built with
-    ``Models(spark, data_dir, warehouse=warehouse)`` then read the loaded tables. The provider
+    ``Models(spark, data_dir, warehouse=warehouse)`` then reads the loaded tables. The provider
     registry is also published under ``registry``: all rows, active providers and a dated archive.
     """
-    from caremart.sources import ingest
+    from caremart.plans.warehouse import refresh
     from caremart.sources.sinks import archive_snapshot
-    from caremart.sources.tables import read_table
-    specs = {"partb_services": ingest.partb_spec(), "partd_prescriptions": ingest.partd_spec(),
-             "geo_spending": ingest.geography_spec(), "taxonomy_codes": ingest.taxonomy_spec(),
-             "facilities": ingest.facilities_spec(), "provider_registry": ingest.registry_spec(),
-             "procedure_fees": ingest.fees_spec(), "inpatient_stays": ingest.inpatient_spec(),
-             "staffing_days": ingest.staffing_spec(),
-             "cost_reports": ingest.cost_reports_spec(read_table(spark, data_dir, "cost_report_cells"))}
-    rows = []
-    for i, (table, spec) in enumerate(specs.items()):
-        result = ingest.ingest(spark, spec, read_table(spark, data_dir, table), warehouse, run_id * 100 + i)
-        rows.append((spec.name, result.rows_loaded, result.rows_quarantined))
-    archive_snapshot(spark.read.parquet(f"{warehouse}/nppes"), f"{warehouse}/registry")
-    return spark.createDataFrame(rows, "source string, rows_loaded bigint, rows_quarantined bigint")
+    report = refresh(spark, data_dir, warehouse, DEFAULT_AS_OF)
+    if report.where("table_name = 'load_provider_registry' and status = 'ok'").count():
+        archive_snapshot(spark.read.parquet(f"{warehouse}/nppes"), f"{warehouse}/registry")
+    return report
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the warehouse of ``data_dir`` in the shared folder; one row per load and mart with its rows."""
+    from caremart.plans.warehouse import refresh
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return refresh(spark, data_dir, f"{shared_folder(spark)}/warehouse-{name}", DEFAULT_AS_OF)
 
 
 # ------------------------------------------------------- spending and supply

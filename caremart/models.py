@@ -30,7 +30,7 @@ WRITES_AT_ONCE = 4
 class Models:
     """Models of one raw data folder.
 
-    With ``warehouse`` (a folder written by ``caremart.jobs.build_warehouse``), the loaded
+    With ``warehouse`` (a folder written by ``caremart.plans.warehouse``), the loaded
     tables are read from there instead of conforming the raw files again: marts then scan
     only the columns they use and prune ``data_year`` partitions. A table missing from the
     warehouse is an error.
@@ -83,7 +83,8 @@ class Models:
     @cached_property
     def provider_taxonomies(self) -> DataFrame:
         from caremart.sources import registry
-        return registry.taxonomies(self.registry_load.rows)
+        loaded = self._loaded("provider_taxonomies")
+        return loaded if loaded is not None else registry.taxonomies(self.registry_load.rows)
 
     @cached_property
     def taxonomy(self) -> DataFrame:
@@ -100,7 +101,8 @@ class Models:
     @cached_property
     def drg_weights(self) -> DataFrame:
         from caremart.sources import code_sets
-        return code_sets.drg_weights(self.raw.drg_weights)
+        loaded = self._loaded("msdrg")
+        return loaded if loaded is not None else code_sets.drg_weights(self.raw.drg_weights)
 
     # --------------------------------------------------------------- providers
     @cached_property

@@ -33,11 +33,12 @@ def scaled(providers: DataFrame) -> DataFrame:
         return F.log1p(value) if c in TOTALS else value
 
     names = TOTALS + PERCENTAGES
-    spread = providers.agg(*[F.struct(F.avg(number(c)).alias("mean"), F.stddev_pop(number(c)).alias("deviation"),
-                                      (F.max(number(c)) > F.min(number(c))).alias("differs")).alias(f"{c}_spread") for c in names])
-    each = [F.when(F.col(f"{c}_spread.differs"), (number(c) - F.col(f"{c}_spread.mean")) / F.col(f"{c}_spread.deviation"))
+    spread = providers.agg(F.struct(*[
+        F.struct(F.avg(number(c)).alias("mean"), F.stddev_pop(number(c)).alias("deviation"),
+                 (F.max(number(c)) > F.min(number(c))).alias("differs")).alias(c) for c in names])).scalar()
+    each = [F.when(F.col(f"_spread.{c}.differs"), (number(c) - F.col(f"_spread.{c}.mean")) / F.col(f"_spread.{c}.deviation"))
             .otherwise(0.0) for c in names]
-    return providers.crossJoin(F.broadcast(spread)).select(*providers.columns, F.array(*each).alias("position"))
+    return providers.withColumn("_spread", spread).withColumn("position", F.array(*each)).drop("_spread")
 
 
 def styles(providers: DataFrame, count: int = STYLES, seed: int = SEED) -> DataFrame:

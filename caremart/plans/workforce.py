@@ -36,9 +36,9 @@ def dynamics(providers: DataFrame, taxonomy: DataFrame) -> DataFrame:
         F.sum("entered").alias("entered"), F.sum("departed").alias("departed"))
     # A group has one row per year from here on.
     by_year = Window.partitionBy(*group).orderBy("year")
-    last = F.broadcast(providers.agg(F.year(F.max("snapshot_date")).alias("last_year")))
+    changes = changes.withColumn("last_year", providers.agg(F.year(F.max("snapshot_date"))).scalar())
     upto = F.least(F.coalesce(F.lead("year").over(by_year) - 1, F.col("last_year")), F.col("last_year"))
-    filled = changes.crossJoin(last).withColumn("upto", upto).where("year <= last_year").withColumn(
+    filled = changes.withColumn("upto", upto).where("year <= last_year").withColumn(
         "each", F.explode(F.sequence("year", "upto")))
     changed = F.col("each") == F.col("year")
     rows = filled.select(*group, F.col("each").alias("year"), *[

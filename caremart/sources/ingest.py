@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import threading
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -29,6 +30,10 @@ RUN_EVENT_SCHEMA = ("run_id bigint, source string, ts timestamp, event string, r
                     "file_hash string, error_class string, error_message string")
 
 
+# Loads may run side by side, but a folder takes the files of one write at a time.
+_AUDIT = threading.Lock()
+
+
 @dataclass(frozen=True)
 class SourceSpec:
     """How to load one source."""
@@ -42,6 +47,7 @@ class SourceSpec:
     period_columns: tuple | None = ("data_year",)
     dedupe: bool = True
     prepare: Callable[[DataFrame], DataFrame] | None = None     # adds what the masks look at
+    checked: Callable[[DataFrame], DataFrame] | None = None     # brings stripped values to the form the rules expect
 
 
 @dataclass
@@ -60,7 +66,8 @@ def record_event(spark: SparkSession, warehouse: str, run_id: int, source: str,
                  rows: int | None = None, file_hash: str | None = None, error_class: str | None = None,
                  error_message: str | None = None) -> None:
     row = (run_id, source, _now(), event, rows, file_hash, error_class, (error_message or "")[:4000] or None)
-    spark.createDataFrame([row], RUN_EVENT_SCHEMA).write.mode("append").parquet(f"{warehouse}/_audit/run_events")
+    with _AUDIT:
+        spark.createDataFrame([row], RUN_EVENT_SCHEMA).write.mode("append").parquet(f"{warehouse}/_audit/run_events")
 
 
 def run_events_for_folding(events: DataFrame) -> DataFrame:
@@ -88,11 +95,12 @@ def update_freshness(spark: SparkSession, warehouse: str, source: str, periods:
     folder = f"{warehouse}/_audit/freshness"
     new = spark.createDataFrame([(source, p, file_hash, loaded_at) for p in (periods or [None])],
                                 "source string, period int, file_hash string, last_loaded_at timestamp")
-    previous = read_latest(spark, folder)
-    allrows = new if previous is None else previous.unionByName(new)
     w = Window.partitionBy("source", "period").orderBy(F.col("last_loaded_at").desc())
-    latest = allrows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    return publish_version(latest, folder)
+    with _AUDIT:
+        previous = read_latest(spark, folder)
+        allrows = new if previous is None else previous.unionByName(new)
+        latest = allrows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+        return publish_version(latest, folder)
 
 
 def frame_hash(df: DataFrame) -> str:
@@ -115,7 +123,9 @@ def _reason(rule: str) -> str:
 
 
 def ingest(spark: SparkSession, spec: SourceSpec, raw: DataFrame, warehouse: str, run_id: int,
-           quarantine_enabled: bool = True) -> IngestResult:
+           quarantine_enabled: bool = True, inputs: str | None = None) -> IngestResult:
+    """Load ``raw`` into ``warehouse``. ``inputs`` describes the raw files and is stored with the table."""
+    lineage = {"source": spec.name, "run_id": run_id} | ({"inputs": inputs} if inputs else {})
     record_event(spark, warehouse, run_id, spec.name, "start")
     try:
         missing = sorted(set(spec.required_columns) - set(raw.columns))
@@ -123,11 +133,12 @@ def ingest(spark: SparkSession, spec: SourceSpec, raw: DataFrame, warehouse: str
         suite = spec.suite or Q.Suite(spec.name, (Q.RequiredColumns(expected=spec.required_columns),))
         stripped = renamed.select(*[(clean(F.col(f.name)) if f.dataType.simpleString() == "string"
                                      else F.col(f.name)).alias(f.name) for f in renamed.schema.fields])
-        results = suite.evaluate(stripped).withColumns({
+        results = suite.evaluate(spec.checked(stripped) if spec.checked and not missing else stripped).withColumns({
             "run_id": F.lit(run_id).cast("bigint"), "source": F.lit(spec.name),
             "checked_at": F.lit(_now()).cast("timestamp")})
         results = results.persist(StorageLevel.MEMORY_AND_DISK)
-        write_parquet(results, f"{warehouse}/_audit/validations", mode="append")
+        with _AUDIT:
+            write_parquet(results, f"{warehouse}/_audit/validations", mode="append")
         if missing:
             raise Q.ValidationBlocked(f"{spec.name}: missing required columns {missing}")
         Q.raise_if_blocked(results, spec.name)
@@ -139,14 +150,17 @@ def ingest(spark: SparkSession, spec: SourceSpec, raw: DataFrame, warehouse: str
         masks = spec.masks() if spec.masks else []
         kept, bad = Q.quarantine(base, masks, run_id, spec.name, raw_columns=renamed.columns,
                                  reasons={name: _reason(name) for name, _ in masks}, enabled=quarantine_enabled)
-        n_bad = write_parquet(bad, f"{warehouse}/_audit/quarantine", mode="append") if masks else 0
+        n_bad = 0
+        if masks:
+            with _AUDIT:
+                n_bad = write_parquet(bad, f"{warehouse}/_audit/quarantine", mode="append")
         typed = spec.transform(kept)
         target = f"{warehouse}/{spec.name}"
         if spec.period_columns:
-            rows = load_periods(typed, target, spec.period_columns, lineage={"source": spec.name, "run_id": run_id})
+            rows = load_periods(typed, target, spec.period_columns, lineage=lineage)
             periods = [_period(r[0]) for r in typed.select(spec.period_columns[0]).distinct().collect()]
         else:
-            rows = write_parquet(typed, target, {"source": spec.name, "run_id": run_id})
+            rows = write_parquet(typed, target, lineage)
             periods = []
         digest = frame_hash(base)
         record_event(spark, warehouse, run_id, spec.name, "finish", rows=rows, file_hash=digest)
@@ -202,7 +216,7 @@ def fees_spec() -> SourceSpec:
 def geography_spec() -> SourceSpec:
     from caremart.sources import geography
     return SourceSpec("geovar", ("bene_geo_lvl", "data_year"), geography.conform, suite=geography.rule_suite(),
-                      dedupe=False)
+                      dedupe=False, checked=lambda df: df.withColumn("bene_geo_lvl", F.initcap("bene_geo_lvl")))
 
 
 def taxonomy_spec(min_rows: int = 0, max_rows: int = 1 << 62) -> SourceSpec:
@@ -219,7 +233,8 @@ def facilities_spec() -> SourceSpec:
     return SourceSpec("pos", ("ccn",), facilities.conform_facilities,
                       suite=Q.Suite("pos", (Q.RequiredColumns(expected=("ccn",)), Q.NotNull(column="ccn"),
                                             Q.Unique(columns=("ccn",)))),
-                      period_columns=None, dedupe=False)
+                      period_columns=None, dedupe=False,
+                      checked=lambda df: df.withColumn("ccn", facilities.ccn()))
 
 
 def inpatient_spec() -> SourceSpec:
@@ -260,3 +275,23 @@ def cost_reports_spec(cells: DataFrame) -> SourceSpec:
                       lambda reports: facilities.conform_cost_reports(reports, cells),
                       suite=Q.Suite("cost_reports", (Q.RequiredColumns(expected=("rpt_rec_num", "ccn")),
                                                      Q.NotNull(column="rpt_rec_num"))), dedupe=False)
+
+
+def taxonomies_spec() -> SourceSpec:
+    """Taxonomy slots of active providers; their rows are set aside by the registry's own load."""
+    from caremart.sources import registry
+    return SourceSpec("provider_taxonomies", ("npi", "snapshot_date"),
+                      lambda raw: registry.taxonomies(registry.load(raw).rows), period_columns=("snapshot_date",), dedupe=False)
+
+
+def drg_weights_spec() -> SourceSpec:
+    from caremart.sources import code_sets
+    return SourceSpec("msdrg", ("drg_code", "drg_title"), code_sets.drg_weights, period_columns=None, dedupe=False)
+
+
+# How to load each table of a warehouse. The cost reports take their cells as a second raw table.
+SPECS = {
+    "partb": partb_spec, "partd": partd_spec, "geovar": geography_spec, "taxonomy": taxonomy_spec, "pos": facilities_spec,
+    "nppes": registry_spec, "provider_taxonomies": taxonomies_spec, "rvu": fees_spec, "msdrg": drg_weights_spec,
+    "inpatient": inpatient_spec, "pbj": staffing_spec, "cost_reports": cost_reports_spec,
+}

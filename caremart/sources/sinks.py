@@ -38,11 +38,12 @@ def folder_state(spark: SparkSession, path: str) -> tuple[int, int] | None:
     return fs.getContentSummary(p).getLength(), fs.getFileStatus(p).getModificationTime()
 
 
-def with_lineage(df: DataFrame, lineage: dict | None) -> DataFrame:
+def with_lineage(df: DataFrame, lineage: dict | None, partition_by: list[str] | None = None) -> DataFrame:
     """Attach lineage key-values as schema metadata; it is stored in the Parquet footer."""
-    if not lineage or not df.columns:
+    stored = [c for c in df.columns if c not in (partition_by or [])]
+    if not lineage or not stored:
         return df
-    first = df.columns[0]
+    first = stored[0]
     meta = dict(df.schema[first].metadata)
     meta["lineage"] = json.dumps(lineage, sort_keys=True, default=str)
     return df.withMetadata(first, meta)
@@ -57,10 +58,13 @@ def read_lineage(df: DataFrame) -> dict:
 
 def write_parquet(df: DataFrame, path: str, lineage: dict | None = None, mode: str = "overwrite",
                   partition_by: list[str] | None = None) -> int:
-    """Write ZSTD Parquet with optional lineage; returns the number of rows written."""
+    """Write ZSTD Parquet with optional lineage; returns the number of rows written.
+
+    Overwriting a partitioned table replaces only the partitions that ``df`` has.
+    """
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    observed = with_lineage(df, lineage).observe(obs, F.count(F.lit(1)).alias("rows"))
-    w = observed.write.mode(mode).option("compression", "zstd")
+    observed = with_lineage(df, lineage, partition_by).observe(obs, F.count(F.lit(1)).alias("rows"))
+    w = observed.write.mode(mode).option("compression", "zstd").option("partitionOverwriteMode", "dynamic" if partition_by else "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -72,14 +76,7 @@ def load_periods(df: DataFrame, path: str, period_columns=("data_year",), lineag
     from caremart.functions.frames import check_name
     for c in period_columns:
         check_name(c)
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        return write_parquet(df, path, lineage, "overwrite", list(period_columns))
-    finally:
-        if previous is not None:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return write_parquet(df, path, lineage, "overwrite", list(period_columns))
 
 
 def publish_version(df: DataFrame, folder: str, lineage: dict | None = None, skip_empty: bool = True) -> int:

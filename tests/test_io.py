@@ -131,16 +131,15 @@ def test_ingest_twice_is_idempotent_and_failures_are_recorded(spark, scratch_dir
 def test_marts_from_a_built_warehouse_equal_marts_from_raw(spark, scratch_dir, small_dir):
     from caremart import jobs
     from caremart.models import Models
-    summary = {r.source: r for r in jobs.build_warehouse(spark, small_dir, scratch_dir).collect()}
-    assert set(summary) == {"partb", "partd", "geovar", "taxonomy", "pos", "nppes", "rvu", "inpatient", "pbj",
-                            "cost_reports"}
+    summary = {r.table_name: r for r in jobs.build_warehouse(spark, small_dir, scratch_dir).collect()}
+    assert len(summary) == 26 and {r.status for r in summary.values()} == {"ok"}
     raw_m, wh_m = Models(spark, small_dir), Models(spark, small_dir, warehouse=scratch_dir)
     for name in ("procedure_price_variation", "national_kpis", "hospital_performance", "active_providers",
                  "procedure_trends", "facility_financials", "nursing_home_staffing_quarterly"):
         a, b = getattr(raw_m, name), getattr(wh_m, name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
     published = {kind: spark.read.parquet(os.path.join(scratch_dir, "registry", kind)) for kind in ("all", "active", "archive")}
-    assert published["all"].count() == published["archive"].count() == summary["nppes"].rows_loaded
+    assert published["all"].count() == published["archive"].count() == summary["load_provider_registry"].rows_written
     assert published["active"].count() == published["all"].where("is_active").count() > 0
     reasons = spark.read.parquet(os.path.join(scratch_dir, "_audit", "quarantine")).where("source = 'nppes'")
     assert {r.reason for r in reasons.select("reason").distinct().collect()} <= {"npi failed not_null", "npi failed unique"}

@@ -6,9 +6,9 @@ import pytest
 
 from caremart import jobs
 
-# Every job of ``caremart.jobs`` that returns a query (the two publishing jobs write files).
+# Every job of ``caremart.jobs`` that returns a query (the publishing jobs write files).
 CORE = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-              if fn.__module__ == jobs.__name__ and name not in ("export_marts", "build_warehouse"))
+              if fn.__module__ == jobs.__name__ and name not in ("export_marts", "build_warehouse", "refresh_warehouse"))
 
 
 def _plan(df) -> str:
