@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -363,11 +364,31 @@ def build_warehouse(spark: SparkSession, data_dir: str, warehouse: str) -> DataF
     return report
 
 
+def shared_warehouse(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the warehouse of ``data_dir`` in the shared folder."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_folder(spark)}/warehouse-{name}"
+
+
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the warehouse of ``data_dir`` in the shared folder; one row per load and mart with its rows."""
     from caremart.plans.warehouse import refresh
-    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return refresh(spark, data_dir, f"{shared_folder(spark)}/warehouse-{name}", DEFAULT_AS_OF)
+    return refresh(spark, data_dir, shared_warehouse(spark, data_dir), DEFAULT_AS_OF)
+
+
+def load_cost_reports_postacute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost reports of nursing homes, home-health agencies and hospices, each kind loaded into its own table."""
+    from caremart.sources import ingest
+    raw = Models(spark, data_dir).raw
+    loads = {kind: (ingest.postacute_reports_spec(kind, raw.cost_report_cells), raw.cost_reports) for kind in ingest.POSTACUTE_KINDS}
+    return ingest.load_tables(spark, loads, shared_warehouse(spark, data_dir), int(time.time() * 1000), "report_kind")
+
+
+def load_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows failing each check of the main loads, and rows that each check sets aside."""
+    from caremart.sources.load_checks import load_audit
+    raw = Models(spark, data_dir).raw
+    return load_audit(raw.partb_services, raw.partd_prescriptions, raw.provider_registry, raw.staffing_days)
 
 
 # ------------------------------------------------------- spending and supply

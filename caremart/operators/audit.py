@@ -9,7 +9,7 @@ pre-filters on every partition before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Failure classes a retry can fix (network and server side); every other class is final.
@@ -188,6 +188,24 @@ def failed_checks_by_rule(validations: DataFrame) -> DataFrame:
             .orderBy(F.col("failures").desc(), "source", "rule_name"))
 
 
+def audit_rows(source: str, rows: DataFrame, checks: list[tuple[str, str, Column]]) -> DataFrame:
+    """Rows failing each check of one source: one result per (rule, severity, condition of failure).
+
+    ``quarantined_rows`` credits every failing row to the first check that it fails. All checks are
+    counted in one pass; without rows, every check passes.
+    """
+    failed = [(rule, severity, F.coalesce(mask, F.lit(True))) for rule, severity, mask in checks]
+    results, earlier = [], F.lit(False)
+    for rule, severity, mask in failed:
+        results.append(F.struct(F.lit(rule).alias("rule_name"), F.lit(severity).alias("severity"), F.count_if(mask).alias("failing_rows"),
+                                F.count_if(mask & ~earlier).alias("quarantined_rows")))
+        earlier = earlier | mask
+    counted = rows.agg(F.count("*").alias("rows_checked"), F.array(*results).alias("results"))
+    return counted.select(F.lit(source).alias("source"), "rows_checked", F.inline("results")).select(
+        "source", "rule_name", "severity", "rows_checked", "failing_rows", "quarantined_rows",
+        (F.col("failing_rows") == 0).alias("passed"))
+
+
 def quarantine_volume(quarantine: DataFrame) -> DataFrame:
     """Quarantined rows per source and rule."""
     return (quarantine.groupBy("source", "rule_name").agg(F.count(F.lit(1)).alias("rows"))

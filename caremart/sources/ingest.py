@@ -15,6 +15,7 @@ import datetime as dt
 import hashlib
 import threading
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Callable
 
 from pyspark import StorageLevel
@@ -289,6 +290,56 @@ def drg_weights_spec() -> SourceSpec:
     return SourceSpec("msdrg", ("drg_code", "drg_title"), code_sets.drg_weights, period_columns=None, dedupe=False)
 
 
+POSTACUTE_KINDS = ("SNF", "HHA", "HOSPICE")
+POSTACUTE_COLUMNS = (
+    "rpt_rec_num", "ccn", "report_status_code", "fiscal_year_begin", "fiscal_year_end", "total_patient_revenue",
+    "total_operating_expenses", "net_income", "total_beds_available", "total_patient_days", "total_discharges",
+    "operating_margin", "cost_to_charge_ratio", "data_year",
+)
+
+
+def postacute_reports_spec(kind: str, cells: DataFrame) -> SourceSpec:
+    """Cost reports of one kind of post-acute facility, in a table of their own."""
+    from caremart.sources import facilities
+
+    def transform(reports):
+        typed = facilities.conform_cost_reports(reports, cells).where(F.col("report_kind") == kind)
+        return typed.withColumnRenamed("total_inpatient_days", "total_patient_days").select(*POSTACUTE_COLUMNS)
+
+    return SourceSpec(f"cost_reports_{kind.lower()}", ("rpt_rec_num", "ccn"), transform,
+                      suite=Q.Suite("cost_reports", (Q.RequiredColumns(expected=("rpt_rec_num", "ccn")),
+                                                     Q.NotNull(column="rpt_rec_num"))), dedupe=False)
+
+
+def enrollment_spec() -> SourceSpec:
+    """Enrollment records of billing providers; those without a valid NPI are quarantined."""
+    from caremart.functions.text import normalize_npi
+    from caremart.sources import reference_codes
+    return SourceSpec("enrollment", ("rendering_npi", "medicare_participation"), reference_codes.enrollment_records,
+                      masks=lambda: [("rendering_npi_format", normalize_npi("rendering_npi", ("",)).isNull())], period_columns=None)
+
+
+def ordering_spec() -> SourceSpec:
+    """Providers who may order and refer; those without a valid NPI are quarantined."""
+    from caremart.functions.text import normalize_npi
+    from caremart.sources import reference_codes
+    return SourceSpec("ordering_referring", ("npi", "provider_last_name"), reference_codes.ordering_records,
+                      masks=lambda: [("npi_format", normalize_npi("npi", ("",)).isNull())], period_columns=None)
+
+
+def load_tables(spark: SparkSession, loads: dict[str, tuple[SourceSpec, DataFrame]], warehouse: str, run_id: int,
+                label: str) -> DataFrame:
+    """Load several sources, each into its own table, and return their rows with the key of each as ``label``."""
+    parts = []
+    for i, (name, (spec, raw)) in enumerate(loads.items()):
+        schema = spec.transform(raw).schema
+        rows = ingest(spark, spec, raw, warehouse, run_id + i).rows_loaded
+        # A load without rows leaves no file to read.
+        table = spark.read.parquet(f"{warehouse}/{spec.name}").select(schema.names) if rows else spark.createDataFrame([], schema)
+        parts.append(table.select(F.lit(name).alias(label), "*"))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 # How to load each table of a warehouse. The cost reports take their cells as a second raw table.
 SPECS = {
     "partb": partb_spec, "partd": partd_spec, "geovar": geography_spec, "taxonomy": taxonomy_spec, "pos": facilities_spec,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from caremart.functions.geo_codes import NON_STATES, census_division, census_region
 from caremart.functions.numbers import MONEY, parse_count, parse_money_text, round_even
-from caremart.functions.text import clean, normalize_npi, pad_left, title_case, zip5
+from caremart.functions.text import clean, clean_upper, normalize_npi, pad_left, title_case, zip5
 from caremart.sources.drug_concepts import dashed_ndc, normalize_ndc
 
 # ICD-10-CM chapters with the titles of the official tabular list: first code, last code, number, title.
@@ -251,3 +251,17 @@ def ordering_referring(raw: DataFrame) -> DataFrame:
                 if "eligible" in raw.columns else F.lit(True))
     return raw.select(normalize_npi("npi").alias("npi"), F.upper(clean("last_name")).alias("last_name"),
                       F.upper(clean("first_name")).alias("first_name"), eligible.alias("is_eligible"))
+
+
+def enrollment_records(raw: DataFrame) -> DataFrame:
+    """Distinct enrollments: a provider may be enrolled under several types and states."""
+    participating = F.coalesce(clean_upper("medicare_participation").isin("Y", "TRUE", "1"), F.lit(False))
+    return raw.select(normalize_npi("rendering_npi", ("",)).alias("npi"), clean_upper("provider_type").alias("provider_type"),
+                      clean_upper("provider_state").alias("state"), participating.alias("participating")).distinct()
+
+
+def ordering_records(raw: DataFrame) -> DataFrame:
+    """Distinct providers listed as eligible to order and refer."""
+    return raw.select(normalize_npi("npi", ("",)).alias("npi"), clean_upper("provider_last_name").alias("last_name"),
+                      clean_upper("provider_first_name").alias("first_name"), clean_upper("practice_state").alias("state"),
+                      F.lit(True).alias("eligible")).distinct()
