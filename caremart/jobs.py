@@ -443,6 +443,11 @@ def hospital_market_concentration(spark: SparkSession, data_dir: str) -> DataFra
     return markets.concentration(Models(spark, data_dir).stays)
 
 
+def hospital_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each hospital's readmission measures compare with the nation, per year."""
+    return Models(spark, data_dir).hospital_readmissions
+
+
 def hospital_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospitals by adjusted cost per case, readmissions against the nation and operating margin."""
     from caremart.plans import markets

@@ -243,6 +243,12 @@ class Models:
         from caremart.plans import hospitals
         return hospitals.performance(self.hospital_discharges, self.facilities)
 
+    @cached_property
+    def hospital_readmissions(self) -> DataFrame:
+        from caremart.plans import programs
+        from caremart.sources.programs import readmissions
+        return programs.hospital_readmissions(readmissions(self.raw.readmission_results), self.facilities)
+
     @cached_property
     def hospital_charge_variation(self) -> DataFrame:
         from caremart.plans import hospitals

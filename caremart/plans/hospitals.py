@@ -359,16 +359,24 @@ FINANCIAL_RANKING_SQL = _financial_ranking_sql()
 FACILITY_LOOKUP_SQL = _facility_lookup_sql()
 
 
-def financial_profile(fin: DataFrame, hospital_info: DataFrame, facilities: DataFrame) -> DataFrame:
-    """Cost-report financials with the hospital file's rating; its type and ownership are
-    preferred over the facility registry's (one facility may file several reports a year)."""
-    fac = facilities.select("ccn", "facility_type", F.col("ownership_type").alias("_reg_owner"))
-    info = hospital_info.select("ccn", "hospital_type", "hospital_ownership", "overall_rating", "emergency_services")
-    j = fin.join(fac, "ccn", "left").join(info, "ccn", "left")
-    return j.select(
-        "rpt_rec_num", "ccn", "data_year", "facility_name", F.col("state").alias("provider_state"), "facility_type",
-        F.coalesce("hospital_type", "facility_type").alias("hospital_type"),
-        F.coalesce("hospital_ownership", "_reg_owner").alias("ownership_type"),
-        F.col("overall_rating").alias("cms_overall_rating"), "emergency_services", "total_operating_revenue",
-        "total_operating_expenses", "net_income", "operating_margin", "cost_to_charge_ratio", "total_discharges",
-        "occupancy_rate", "revenue_per_discharge", "avg_daily_census")
+def financial_profile(reports: DataFrame, hospital_info: DataFrame) -> DataFrame:
+    """One row per facility: its latest cost report, how its finances moved since the one before, and its rating.
+
+    ``reports`` are rows of :func:`financials`; the latest is the one of the last year, ties to the
+    largest report number. ``years_in_loss`` counts the years whose latest report shows a loss.
+    """
+    figures = ("total_operating_revenue", "net_income", "operating_margin", "occupancy_rate", "facility_name", "state")
+    yearly = reports.groupBy("ccn", "data_year").agg(F.max_by(F.struct(*figures), "rpt_rec_num").alias("r"))
+    # A facility has a handful of years.
+    history = yearly.groupBy("ccn").agg(F.sort_array(F.collect_list(F.struct("data_year", "r")), asc=False).alias("years"))
+    last, before = F.col("years")[0], F.get("years", F.lit(1))
+    growth = last["r"]["total_operating_revenue"] / before["r"]["total_operating_revenue"] - 1
+    info = hospital_info.select("ccn", F.col("overall_rating").alias("stars"), F.col("emergency_services").alias("has_emergency_room"))
+    return history.join(info, "ccn", "left").select(
+        "ccn", last["r"]["facility_name"].alias("facility_name"), last["r"]["state"].alias("state"),
+        last["data_year"].alias("latest_year"), F.size("years").alias("years_reported"),
+        last["r"]["total_operating_revenue"].alias("operating_revenue"), last["r"]["operating_margin"].alias("operating_margin"),
+        last["r"]["occupancy_rate"].alias("occupancy_rate"),
+        F.when(before["r"]["total_operating_revenue"] > 0, F.round(growth, 4)).alias("revenue_growth"),
+        (last["r"]["operating_margin"] - before["r"]["operating_margin"]).alias("margin_change"),
+        F.size(F.filter("years", lambda y: y["r"]["net_income"] < 0)).alias("years_in_loss"), "stars", "has_emergency_room")

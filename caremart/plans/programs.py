@@ -4,17 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremart.functions.geo_codes import state_name
 from caremart.functions.numbers import MONEY, SUM_MONEY, ratio
 from caremart.plans.common import YEAR_MAX, YEAR_MIN, in_years, validate_range
 
-WORSE = ("WORSE THAN THE NATIONAL RATE", "WORSE THAN NATIONAL RATE")
-BETTER = ("BETTER THAN THE NATIONAL RATE", "BETTER THAN NATIONAL RATE")
-NO_DIFFERENT = ("NO DIFFERENT THAN THE NATIONAL RATE", "NO DIFFERENT THAN NATIONAL RATE")
-
 # Survey measure families: measure ids containing any of the fragments ("_" is a wildcard).
 SURVEY_SCORES = {
     "nurse_communication_score": ("COMP_1", "NURSE_COMM"),
@@ -31,31 +27,33 @@ def _facility_names(facilities: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------ readmissions
-def hospital_readmissions(readm: DataFrame, facilities: DataFrame) -> DataFrame:
-    """Per hospital and year: measures, mean score, comparison counts and penalty risk."""
-    label = F.col("compared_to_national")
-    agg = readm.groupBy("ccn", "data_year").agg(
-        F.size(F.collect_set("measure_id")).cast("bigint").alias("measure_count"),
-        F.avg("score").cast("decimal(12,4)").alias("avg_readmission_rate"),
-        F.count_if(label.isin(list(WORSE))).alias("measures_worse_than_national"),
-        F.count_if(label.isin(list(BETTER))).alias("measures_better_than_national"),
-        F.count_if(label.isin(list(NO_DIFFERENT))).alias("measures_no_different"),
-        (F.count_if(label.like("%WORSE%")) > 0).alias("has_penalty_risk"))
-    j = agg.join(_facility_names(facilities), "ccn", "left")
-    return j.select("ccn", F.col("_fac_name").alias("facility_name"), F.col("_fac_state").alias("provider_state"),
-                    "data_year", "measure_count", "avg_readmission_rate", "measures_worse_than_national",
-                    "measures_better_than_national", "measures_no_different", "has_penalty_risk")
+def comparison(label: str) -> Column:
+    """``worse``, ``better`` or ``same`` from the wording of a comparison with the nation; null if it makes none."""
+    text = F.lower(label)
+    return (F.when(text.rlike(r"\bno different\b"), "same").when(text.rlike(r"\bworse\b"), "worse")
+             .when(text.rlike(r"\bbetter\b"), "better"))
 
 
-def readmission_listing(readm_mart: DataFrame, year: int = 2022, state: str | None = None,
-                        penalty_risk_only: bool = False) -> DataFrame:
-    """A year's hospitals by mean readmission rate, highest first (no limit)."""
-    rows = readm_mart.where(F.col("data_year") == year)
-    if state is not None:
-        rows = rows.where(F.col("provider_state") == state.strip().upper())
-    if penalty_risk_only:
-        rows = rows.where(F.col("has_penalty_risk"))
-    return rows.orderBy(F.col("avg_readmission_rate").desc_nulls_last(), F.col("ccn"))
+def hospital_readmissions(results: DataFrame, facilities: DataFrame) -> DataFrame:
+    """One row per hospital and year: how its readmission measures compare with the nation.
+
+    A measure reported more than once counts once, by its worst comparison. ``mean_score`` weighs each
+    measure by its cases where they are known. ``worst_measure`` is the one with the highest score among
+    those worse than the nation, and any such measure puts the hospital at risk of a penalty.
+    """
+    severity = F.when(F.col("verdict") == "worse", 3).when(F.col("verdict") == "same", 2).when(F.col("verdict") == "better", 1).otherwise(0)
+    one = (results.withColumn("verdict", comparison("compared_to_national")).groupBy("ccn", "data_year", "measure_id")
+           .agg(F.max(F.struct(severity.alias("severity"), "score", "denominator", "verdict")).alias("m")).select("*", "m.*"))
+    cases = F.when(F.col("score").isNotNull(), F.coalesce("denominator", F.lit(1)))
+    worse = F.col("verdict") == "worse"
+    yearly = one.groupBy("ccn", "data_year").agg(
+        F.count("*").alias("measures"), F.sum("denominator").alias("cases"),
+        (F.sum(F.col("score") * cases) / F.nullif(F.sum(cases), F.lit(0))).cast("decimal(12,4)").alias("mean_score"),
+        *[F.count_if(F.col("verdict") == v).alias(v) for v in ("worse", "same", "better")],
+        F.max_by("measure_id", F.when(worse, F.struct("score", "measure_id"))).alias("worst_measure"))
+    return yearly.join(_facility_names(facilities), "ccn", "left").select(
+        "ccn", "data_year", F.col("_fac_name").alias("hospital"), F.col("_fac_state").alias("state"), "measures", "cases",
+        "mean_score", "worse", "same", "better", "worst_measure", (F.col("worse") > 0).alias("penalty_risk"))
 
 
 # ----------------------------------------------------------- patient experience
@@ -82,59 +80,46 @@ def patient_experience(surveys: DataFrame, facilities: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ nursing-home quality
 def nursing_home_quality(stars: DataFrame, staffing_quarters: DataFrame) -> DataFrame:
-    """Star ratings with the latest quarter's staffing and a rating-consistency flag."""
-    latest = (staffing_quarters.groupBy("ccn").agg(
-        F.max_by(F.struct("avg_rn_hours", "avg_total_hours", "rn_ratio", "year", "quarter"),
-                 F.struct("year", "quarter")).alias("s"))
-        .select("ccn", F.col("s.avg_rn_hours").alias("actual_avg_daily_rn_hours"),
-                F.col("s.avg_total_hours").alias("actual_avg_daily_total_hours"),
-                F.col("s.rn_ratio").alias("actual_rn_ratio"),
-                F.col("s.year").alias("staffing_year"), F.col("s.quarter").alias("staffing_quarter")))
-    j = stars.join(latest, "ccn", "left")
-    sr, rr = F.col("staffing_rating"), F.col("actual_rn_ratio")
-    flag = (F.when((sr >= 4) & (rr < 0.15), "POTENTIAL_OVERRATING")
-             .when((sr <= 2) & (rr > 0.25), "POTENTIAL_UNDERRATING").otherwise("CONSISTENT"))
-    return j.select("ccn", "facility_name", "provider_state", "overall_rating", "health_inspection_rating",
-                    "quality_rating", "staffing_rating", "rn_staffing_rating", "total_number_of_penalties",
-                    "total_fine_amount", "snapshot_date", "staffing_year", "staffing_quarter",
-                    "actual_avg_daily_rn_hours", "actual_avg_daily_total_hours", "actual_rn_ratio",
-                    flag.alias("staffing_consistency_flag"))
+    """Do nursing homes staff as well as their star rating says?
+
+    Homes are graded from 1 to 5 by the share of nurses in their latest quarter's hours, a fifth of the
+    reporting homes in each grade. A staffing rating two or more stars above that grade is ``overrated``, two or
+    more below it ``underrated``. Homes without a rating or staffing are listed without a finding.
+    """
+    latest = staffing_quarters.groupBy("ccn").agg(F.max_by(
+        F.struct(F.format_string("%dQ%d", "year", "quarter").alias("quarter"), "avg_rn_hours", "avg_total_hours", "rn_ratio"),
+        F.struct("year", "quarter")).alias("actual"))
+    share = F.col("actual.rn_ratio")
+    fifths = latest.agg(F.percentile_approx(share, [0.2, 0.4, 0.6, 0.8])).scalar()
+    graded = latest.withColumn("fifths", fifths).withColumn(
+        "staffing_grade", F.when(share.isNotNull(), 1 + F.size(F.filter("fifths", lambda cut: cut < share)))).drop("fifths")
+    gap = F.col("staffing_rating") - F.col("staffing_grade")
+    return stars.join(graded, "ccn", "left").select(
+        "ccn", "facility_name", F.col("provider_state").alias("state"), F.col("overall_rating").alias("overall_stars"),
+        F.col("staffing_rating").alias("staffing_stars"), F.col("actual.quarter").alias("quarter"),
+        F.col("actual.avg_rn_hours").alias("nurse_hours_per_day"), F.col("actual.avg_total_hours").alias("hours_per_day"),
+        share.alias("nurse_share"), "staffing_grade",
+        F.when(gap >= 2, "overrated").when(gap <= -2, "underrated").when(gap.isNotNull(), "in line").alias("finding"))
 
 
 # ------------------------------------------------------------------ quality tiers
-def quality_tiers(stars: DataFrame, readm: DataFrame, facilities: DataFrame) -> DataFrame:
-    """Star ratings and readmission results merged per facility and readmission year."""
-    label = F.col("compared_to_national")
-    ra = readm.groupBy("ccn", "data_year").agg(
-        F.size(F.collect_set("measure_id")).cast("bigint").alias("readmission_measure_count"),
-        F.avg("score").cast("decimal(12,4)").alias("avg_readmission_rate"),
-        F.count_if(label.like("%WORSE%")).alias("measures_worse_than_national"),
-        F.count_if(label.like("%BETTER%")).alias("measures_better_than_national"),
-        F.count_if(label.like("%NO DIFFERENT%")).alias("measures_no_different"))
-    ra = ra.withColumn("has_readmission_penalty_risk", F.col("measures_worse_than_national") > 0)
-    fs = stars.select(F.col("ccn").alias("_fs_ccn"), F.col("facility_name").alias("_fs_name"),
-                      F.col("provider_state").alias("_fs_state"), "overall_rating", "staffing_rating",
-                      F.col("snapshot_date").alias("five_star_snapshot_date"))
-    j = fs.join(ra, fs["_fs_ccn"] == ra["ccn"], "full_outer")
-    key = F.coalesce(F.col("_fs_ccn"), F.col("ccn"))
-    j = j.withColumn("_key", key).drop("ccn")
-    fac = facilities.select(F.col("ccn").alias("_key"), F.col("facility_name").alias("_f_name"),
-                            "facility_type", F.col("state").alias("_f_state"))
-    j = j.join(fac, "_key", "left")
-    rating = F.col("overall_rating")
-    has_ra = F.col("data_year").isNotNull()
-    return j.select(
-        F.col("_key").alias("ccn"), F.coalesce("_f_name", "_fs_name").alias("facility_name"), "facility_type",
-        F.coalesce("_f_state", "_fs_state").alias("provider_state"), "overall_rating", "staffing_rating",
-        "five_star_snapshot_date", F.col("data_year").alias("readmissions_data_year"),
-        "readmission_measure_count", "avg_readmission_rate", "measures_worse_than_national",
-        "measures_better_than_national", "measures_no_different", "has_readmission_penalty_risk",
-        F.col("_fs_ccn").isNotNull().alias("has_five_star_data"), has_ra.alias("has_readmissions_data"),
-        F.when(rating >= 4, "HIGH").when(rating >= 3, "MEDIUM").when(rating >= 1, "LOW")
-        .alias("five_star_quality_tier"),
-        F.when(F.col("has_readmission_penalty_risk"), "AT_RISK")
-         .when(F.col("measures_better_than_national") > 0, "ABOVE_AVERAGE")
-         .when(has_ra, "AVERAGE").alias("readmission_quality_tier"))
+def quality_tiers(stars: DataFrame, readmissions: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Star and readmission tier of every facility and year that has either.
+
+    ``readmissions`` are rows of :func:`hospital_readmissions`. Stars count for the year of their
+    snapshot. The readmission tier says whether more measures are better or worse than the nation.
+    """
+    rated = stars.select("ccn", F.year("snapshot_date").alias("data_year"), F.col("overall_rating").alias("stars"), F.lit(True).alias("has_stars"))
+    compared = readmissions.select("ccn", "data_year", (F.col("better") - F.col("worse")).alias("balance"), F.lit(True).alias("has_readmissions"))
+    both = rated.unionByName(compared, allowMissingColumns=True).groupBy("ccn", "data_year").agg(
+        F.max("stars").alias("stars"), F.max("balance").alias("balance"),
+        *[F.coalesce(F.max(c), F.lit(False)).alias(c) for c in ("has_stars", "has_readmissions")])
+    types = facilities.select("ccn", "facility_name", "facility_type", "state")
+    return both.join(types, "ccn", "left").select(
+        "ccn", "data_year", "facility_name", "facility_type", "state", "has_stars", "has_readmissions", "stars",
+        F.when(F.col("stars") > 3, "high").when(F.col("stars") == 3, "middle").when(F.col("stars") < 3, "low").alias("star_tier"),
+        F.when(F.col("balance") > 0, "better").when(F.col("balance") < 0, "worse").when(F.col("balance") == 0, "like the nation")
+        .alias("readmission_tier"))
 
 
 # ------------------------------------------------------------------ post-acute

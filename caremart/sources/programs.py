@@ -103,17 +103,20 @@ def dialysis(raw: DataFrame) -> DataFrame:
         _int("patient_count").alias("patient_count"), _int("star_rating").alias("star_rating"))
 
 
-def readmissions(raw: DataFrame, year: int) -> DataFrame:
-    """Readmission measures per CCN with the national comparison upper-cased."""
+def readmissions(raw: DataFrame, year: int | Column | None = None) -> DataFrame:
+    """Readmission measures per CCN with the national comparison upper-cased.
+
+    ``year`` is for files that carry no ``data_year`` of their own.
+    """
+    year = F.col("data_year") if year is None else F.lit(year)
     return raw.select(
-        _ccn().alias("ccn"), parse_text("facility_name").alias("facility_name"),
-        F.upper(parse_text("provider_state")).alias("provider_state"), parse_text("measure_id").alias("measure_id"),
+        _ccn().alias("ccn"), F.upper(parse_text("provider_state")).alias("provider_state"),
+        F.upper(parse_text("measure_id")).alias("measure_id"),
         _num("score", 4, "decimal(12,4)").alias("score"),
         _num("lower_estimate", 4, "decimal(12,4)").alias("lower_estimate"),
-        _num("higher_estimate", 4, "decimal(12,4)").alias("higher_estimate"),
+        _num("upper_estimate", 4, "decimal(12,4)").alias("upper_estimate"),
         _int("denominator").alias("denominator"),
-        F.upper(parse_text("compared_to_national")).alias("compared_to_national"),
-        F.lit(year).cast("int").alias("data_year"))
+        F.upper(parse_text("compared_to_national")).alias("compared_to_national"), year.cast("int").alias("data_year"))
 
 
 def hospital_general(raw: DataFrame) -> DataFrame:

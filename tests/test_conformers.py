@@ -79,7 +79,7 @@ def test_equipment_and_quality_files(spark):
                                      "star_rating": "5"})).first()
     assert dial.ccn == "009001" and dial.score == Decimal("1.0500")
     rd = P.readmissions(_frame(spark, {"ccn": "1", "facility_name": "h", "provider_state": "ca", "measure_id": "m",
-                                       "score": "0.9876", "lower_estimate": None, "higher_estimate": None,
+                                       "score": "0.9876", "lower_estimate": None, "upper_estimate": None,
                                        "denominator": "40", "compared_to_national": "worse than the national rate"}),
                         2022).first()
     assert rd.score == Decimal("0.9876") and rd.data_year == 2022

@@ -89,19 +89,16 @@ def test_charges_round_only_by_type(spark):
     assert Decimal(parts.total_hours) == Decimal("3.50")
 
 
-def test_financial_profile_prefers_hospital_file(spark):
-    fin = spark.createDataFrame([(1, "000001", 2022, "A", "TX")],
-                                "rpt_rec_num long, ccn string, data_year int, facility_name string, state string")
-    for c in ("total_operating_revenue", "total_operating_expenses", "net_income", "total_discharges"):
-        fin = fin.withColumn(c, F.lit(1.0))
-    for c in ("operating_margin", "cost_to_charge_ratio", "occupancy_rate"):
-        fin = fin.withColumn(c, F.lit(None).cast("decimal(10,4)"))
-    fin = fin.withColumn("revenue_per_discharge", F.lit(None).cast("decimal(18,2)")) \
-        .withColumn("avg_daily_census", F.lit(None).cast("decimal(12,1)"))
-    info = spark.createDataFrame([("000001", "Acute Care", None, 4, True)],
-                                 "ccn string, hospital_type string, hospital_ownership string, overall_rating int, "
-                                 "emergency_services boolean")
-    fac = spark.createDataFrame([("000001", "Short Term", "Non-profit")],
-                                "ccn string, facility_type string, ownership_type string")
-    r = hospitals.financial_profile(fin, info, fac).first()
-    assert r.hospital_type == "Acute Care" and r.ownership_type == "Non-profit" and r.cms_overall_rating == 4
+def test_financial_profile_follows_the_latest_reports(spark):
+
+    reports = spark.createDataFrame(
+        [(1, "a", 2020, 100.0, -5.0, Decimal("-0.0500")), (2, "a", 2022, 150.0, 3.0, Decimal("0.0200")), (3, "a", 2022, 120.0, 6.0, Decimal("0.0500")),
+         (4, "b", 2021, None, None, None)],
+        "rpt_rec_num long, ccn string, data_year int, total_operating_revenue double, net_income double, operating_margin decimal(10,4)")
+    reports = reports.selectExpr("*", "0.5 as occupancy_rate", "'F' as facility_name", "'TX' as state")
+    info = spark.createDataFrame([("a", 4, True)], "ccn string, overall_rating int, emergency_services boolean")
+    out = {r.ccn: r for r in hospitals.financial_profile(reports, info).collect()}
+    a, b = out["a"], out["b"]
+    assert (a.latest_year, a.years_reported, a.operating_revenue, a.revenue_growth, a.margin_change, a.years_in_loss, a.stars) == (
+        2022, 2, 120.0, 0.2, Decimal("0.1000"), 1, 4)
+    assert (b.latest_year, b.revenue_growth, b.margin_change, b.years_in_loss, b.stars) == (2021, None, None, 0, None)

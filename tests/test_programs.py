@@ -15,21 +15,20 @@ def _fac(spark):
                                  "ccn string, facility_name string, state string, facility_type string")
 
 
-def test_readmission_labels(spark):
+def test_readmissions_against_the_nation(spark):
     raw = spark.createDataFrame(
-        [("1", "M1", "15.1", "Worse Than the National Rate"), ("1", "M2", "Not Available", "Better than national rate"),
-         ("1", "M3", "14.0", "No Different Than the National Rate"), ("1", "M3", "14.0", "WORSE ON SOMETHING"),
-         ("2", "M1", "12.0", None)],
-        "ccn string, measure_id string, score string, compared_to_national string")
-    for c in ("facility_name", "provider_state", "lower_estimate", "higher_estimate", "denominator"):
+        [("1", "M1", "15.0", "100", "Worse Than the National Rate"), ("1", "M2", "Not Available", "50", "Better than national rate"),
+         ("1", "m3 ", "12.0", "300", "No Different Than the National Rate"), ("1", "M3", "12.0", "300", "No Different Than the National Rate"),
+         ("1", "M4", "20.0", None, "WORSE THAN NATIONAL"), ("2", "M1", "12.0", "10", None), ("2", "M2", None, None, "Number of Cases Too Small")],
+        "ccn string, measure_id string, score string, denominator string, compared_to_national string")
+    for c in ("provider_state", "lower_estimate", "upper_estimate"):
         raw = raw.withColumn(c, F.lit(None).cast("string"))
-    readm = P.readmissions(raw, 2022)
-    out = {r.ccn: r for r in programs.hospital_readmissions(readm, _fac(spark)).collect()}
-    a = out["000001"]
-    assert a.measure_count == 3 and a.measures_worse_than_national == 1 and a.measures_better_than_national == 1
-    assert a.measures_no_different == 1 and a.has_penalty_risk and a.facility_name == "GENERAL"
-    assert a.avg_readmission_rate == Decimal("14.3667")
-    assert not out["000002"].has_penalty_risk and out["000002"].facility_name is None
+    out = {r.ccn: r for r in programs.hospital_readmissions(P.readmissions(raw, 2022), _fac(spark)).collect()}
+    a, b = out["000001"], out["000002"]
+    assert (a.measures, a.worse, a.same, a.better, a.worst_measure, a.penalty_risk, a.hospital) == (4, 2, 1, 1, "M4", True, "GENERAL")
+    # (15 x 100 + 12 x 300 + 20 x 1) / 401
+    assert a.cases == 450 and a.mean_score == Decimal("12.7681")
+    assert (b.measures, b.worse, b.penalty_risk, b.hospital, b.worst_measure) == (2, 0, False, None, None)
 
 
 def test_patient_experience_families(spark):
@@ -45,35 +44,49 @@ def test_patient_experience_families(spark):
     assert r.total_measures_reported == 4 and r.max_survey_responses == 100
 
 
-def test_quality_tiers_full_outer(spark):
-    stars = spark.createDataFrame([("000001", "A", "TX", 4, 2, dt.date(2024, 1, 1)),
-                                   ("000003", "C", "NY", 2, 5, dt.date(2024, 1, 1))],
-                                  "ccn string, facility_name string, provider_state string, overall_rating int, "
-                                  "staffing_rating int, snapshot_date date")
-    readm = spark.createDataFrame([("000001", 2022, "M1", Decimal("1"), "BETTER THAN THE NATIONAL RATE"),
-                                   ("000002", 2022, "M1", Decimal("1"), "NO DIFFERENT THAN THE NATIONAL RATE")],
-                                  "ccn string, data_year int, measure_id string, score decimal(12,4), "
-                                  "compared_to_national string")
-    out = {r.ccn: r for r in programs.quality_tiers(stars, readm, _fac(spark)).collect()}
-    assert out["000001"].five_star_quality_tier == "HIGH" and out["000001"].readmission_quality_tier == "ABOVE_AVERAGE"
-    assert out["000001"].facility_type == "Short Term Hospital"
-    assert out["000002"].five_star_quality_tier is None and out["000002"].readmission_quality_tier == "AVERAGE"
-    assert out["000003"].readmission_quality_tier is None and not out["000003"].has_readmissions_data
-
-
-def test_nursing_home_flag(spark):
-    stars = spark.createDataFrame([("1", 5), ("2", 1), ("3", 4)], "ccn string, staffing_rating int")
-    for c, t in (("facility_name", "string"), ("provider_state", "string"), ("overall_rating", "int"),
-                 ("health_inspection_rating", "int"), ("quality_rating", "int"), ("rn_staffing_rating", "int"),
-                 ("total_number_of_penalties", "int"), ("total_fine_amount", "decimal(18,2)"), ("snapshot_date", "date")):
-        stars = stars.withColumn(c, F.lit(None).cast(t))
-    q = spark.createDataFrame([("1", 2022, 1, Decimal("0.30")), ("1", 2022, 2, Decimal("0.10")),
-                               ("2", 2022, 1, Decimal("0.30"))],
-                              "ccn string, year int, quarter int, rn_ratio decimal(10,4)") \
-        .withColumn("avg_rn_hours", F.lit(None).cast("decimal(10,2)")) \
-        .withColumn("avg_total_hours", F.lit(None).cast("decimal(10,2)"))
-    out = {r.ccn: r.staffing_consistency_flag for r in programs.nursing_home_quality(stars, q).collect()}
-    assert out == {"1": "POTENTIAL_OVERRATING", "2": "POTENTIAL_UNDERRATING", "3": "CONSISTENT"}
+def test_quality_tiers_keep_either_side(spark):
+    stars = spark.createDataFrame([("000001", 4, dt.date(2022, 7, 1)), ("000003", 2, dt.date(2022, 7, 1))],
+                                  "ccn string, overall_rating int, snapshot_date date")
+    readm = spark.createDataFrame([("000001", 2022, 0, 2), ("000001", 2021, 1, 0), ("000002", 2022, 1, 1)],
+                                  "ccn string, data_year int, worse long, better long")
+    out = {(r.ccn, r.data_year): r for r in programs.quality_tiers(stars, readm, _fac(spark)).collect()}
+    assert {k: (r.star_tier, r.readmission_tier, r.has_stars, r.has_readmissions) for k, r in out.items()} == {
+        ("000001", 2022): ("high", "better", True, True), ("000001", 2021): (None, "worse", False, True),
+        ("000002", 2022): (None, "like the nation", False, True), ("000003", 2022): ("low", None, True, False)}
+    assert out["000001", 2021].facility_type == "Short Term Hospital"
+
+
+def test_nursing_homes_are_graded_by_their_nurses(spark):
+    # Ten made-up homes whose nurse share in the latest quarter grows with their number.
+    stars = spark.createDataFrame([(str(i), "H", "TX", 3, {0: 5, 9: 2}.get(i, 3) if i != 4 else None) for i in range(10)] + [("x", "H", "TX", 3, 3)],
+                                  "ccn string, facility_name string, provider_state string, overall_rating int, staffing_rating int")
+    quarters = spark.createDataFrame([(str(i), 2022, q, Decimal(i + 1 if q == 2 else 50) / 100) for i in range(10) for q in (1, 2)],
+                                     "ccn string, year int, quarter int, rn_ratio decimal(10,4)").selectExpr(
+        "*", "1.0 as avg_rn_hours", "2.0 as avg_total_hours")
+    out = {r.ccn: (r.staffing_grade, r.finding, r.quarter) for r in programs.nursing_home_quality(stars, quarters).collect()}
+    assert out["0"] == (1, "overrated", "2022Q2") and out["9"] == (5, "underrated", "2022Q2")
+    assert out["5"] == (3, "in line", "2022Q2") and out["4"][1] is None and out["x"] == (None, None, None)
+
+
+def test_postacute_facilities_are_all_listed(spark):
+    facilities = spark.createDataFrame(
+        [("1", "A", "TX", "Skilled Nursing Facility"), ("2", "B", "TX", "SKILLED NURSING FACILITY"), ("3", "C", "NY", "Home Health Agency"),
+         ("4", "D", "TX", "Hospice"), ("5", "E", "TX", "Hospital"), ("6", "F", "TX", "Hospice")],
+        "ccn string, facility_name string, state string, facility_type string")
+    ratings = spark.createDataFrame([("1", None), ("2", 4), ("5", 5)], "ccn string, overall_rating int")
+    agencies = spark.createDataFrame([("3", 2021, 8, Decimal(100)), ("3", 2022, 0, Decimal(5))],
+                                     "ccn string, data_year int, total_episodes long, total_hha_medicare_payment decimal(18,2)")
+    hospices = spark.createDataFrame([("4", 2022, 3, Decimal(10)), ("6", 2022, 3, None)],
+                                     "ccn string, data_year int, total_beneficiaries long, total_hospice_medicare_payment decimal(18,2)")
+
+    def listed(**filters):
+        rows = programs.postacute_facilities(facilities, ratings, agencies, hospices, **filters).collect()
+        return sorted(((r.kind, r.data_year or 0, r.position, r.ccn, r.measure, r.payment_per_unit) for r in rows), key=str)
+
+    assert listed() == [
+        ("hha", 2021, 1, "3", 8, Decimal("12.50")), ("hha", 2022, 1, "3", 0, None), ("hospice", 2022, 1, "4", 3, Decimal("3.33")),
+        ("hospice", 2022, 2, "6", 3, None), ("snf", 0, 1, "2", 4, None), ("snf", 0, 2, "1", None, None)]
+    assert [r[3] for r in listed(state="ny")] == ["3", "3"] and [r[3] for r in listed(min_rating=4, data_year=2022)] == ["3", "4", "6", "2"]
 
 
 def test_medicaid_excludes_flagged_rows(spark):
