@@ -113,10 +113,10 @@ def test_rows_that_land_out_of_order_count(spark, scratch_dir):
                   .option("recursiveFileLookup", "true").parquet(landing))
         for query in staffing.start(stream, out, ckpt):
             query.awaitTermination()
-    emitted = spark.read.schema(staffing.EMIT_SCHEMA).parquet(f"{out}/quarters").collect()
+    emitted = staffing.emit_closed(spark, out).collect()
     assert [(r.quarter, r.days_reported) for r in emitted] == [(1, 3)]
     everything = spark.createDataFrame([r for f in files for r in f], schema)
-    assert (sorted(staffing.final_result(spark, out, everything).collect())
+    assert (sorted(staffing.emit_closed(spark, out, finished=True).collect())
             == sorted(staffing.batch_quarterly(everything).collect()))
 
 
