@@ -490,3 +490,24 @@ def practice_style_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and mean features of each practice style."""
     from caremart.plans import practice_styles as P
     return P.report(_styled_providers(spark, data_dir))
+
+
+def equipment_referral_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of equipment suppliers and referring providers that depend on each other."""
+    from caremart.plans import oversight
+    return oversight.referral_networks(Models(spark, data_dir).raw.equipment_lines)
+
+
+# ------------------------------------------------------------------ monitoring
+def telehealth_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telehealth's share of physician services per year, specialty and state."""
+    from caremart.plans import monitoring
+    m = Models(spark, data_dir)
+    return monitoring.telehealth_adoption(m.partb_lines, m.raw.telehealth_codes)
+
+
+def yearly_trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States and years in which spending or opioid prescribing passed its monitoring threshold."""
+    from caremart.plans import monitoring
+    m = Models(spark, data_dir)
+    return monitoring.trend_alerts(m.geo, m.partd_lines)

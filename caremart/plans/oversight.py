@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremart.functions.numbers import MONEY, SUM_MONEY, double_to_decimal, rounded_quotient
+from caremart.functions.numbers import MONEY, SUM_MONEY, double_to_decimal, parse_number, rounded_quotient
+from caremart.functions.text import normalize_npi
+from caremart.operators.networks import networks
 from caremart.plans.providers import PRESCRIPTIONS_BY_YEAR_SQL, SERVICES_BY_YEAR_SQL
 from caremart.sources.partb import PARTB_LINES_SQL
 from caremart.sources.partd import PARTD_LINES_SQL
 from caremart.sources.registry import REGISTRY_SQL
 
 OUTLIER_THRESHOLD = 2
+MIN_SHARE = 0.1
 
 
 def activity_while_deactivated(providers: DataFrame, services: DataFrame, prescriptions: DataFrame) -> DataFrame:
@@ -58,6 +63,27 @@ def outliers(services: DataFrame, prescriptions: DataFrame, threshold: float = O
         double_to_decimal(z, 4, "decimal(18,4)").alias("z_score"), F.coalesce(z > threshold, F.lit(False)).alias("is_outlier"))
 
 
+def referral_networks(equipment: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+    """Equipment suppliers and referring providers that depend on each other, directly or through others.
+
+    A supplier and a provider are linked if that provider's referrals bring at least ``min_share`` of
+    the supplier's payments over all years. ``equipment`` are raw lines; repeated ones count once.
+    """
+    def number(c):
+        return F.greatest(F.coalesce(parse_number(c), F.lit(0)), F.lit(0))
+
+    paid = number("avg_medicare_payment").cast("decimal(24,12)") * number("number_of_services").cast("decimal(13,2)")
+    pairs = equipment.distinct().select(normalize_npi("supplier_npi").alias("supplier"), normalize_npi("referring_npi").alias("referrer"),
+                                        paid.alias("paid")).where("supplier is not null and referrer is not null")
+    pairs = pairs.groupBy("supplier", "referrer").agg(F.sum("paid").alias("paid"))
+    totals = pairs.groupBy("supplier").agg(F.sum("paid").alias("total"))
+    links = pairs.join(totals, "supplier").where((F.col("paid") > 0) & (F.col("paid") >= F.col("total") * F.lit(Decimal(str(min_share)))))
+    members = networks(links.select("supplier", "referrer"))
+    return links.join(members, F.col("supplier") == F.col("node")).groupBy(F.col("network").alias("network_id")).agg(
+        F.count_distinct("supplier").alias("supplier_count"), F.count_distinct("referrer").alias("referrer_count"),
+        F.count("*").alias("link_count"), F.round(F.sum("paid"), 2).cast(SUM_MONEY).alias("total_payment"))
+
+
 # Reference SQL (DuckDB, over the raw tables) of this module's results.
 DEACTIVATED_ACTIVITY_SQL = f"""
 WITH d AS (SELECT npi, deactivation_date, reactivation_date FROM ({REGISTRY_SQL})

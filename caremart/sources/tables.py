@@ -15,6 +15,7 @@ RAW_TABLES = (
     "provider_registry", "partb_services", "partd_prescriptions", "facilities",
     "inpatient_stays", "staffing_days", "cost_reports", "cost_report_cells",
     "taxonomy_codes", "procedure_fees", "drg_weights", "geo_spending", "events",
+    "readmission_results", "equipment_lines", "telehealth_codes", "zip_counties",
 )
 
 

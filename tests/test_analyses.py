@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from caremart import jobs
-from caremart.plans import drugs, markets, oversight, practice_styles, spending, workforce
+from caremart.operators.networks import networks
+from caremart.plans import drugs, markets, monitoring, oversight, practice_styles, spending, workforce
 from caremart.sources import load_checks
 from tests.oracle import assert_same_rows
 
@@ -21,7 +22,7 @@ SQL = {
     "county_provider_supply": workforce.COUNTY_SUPPLY_SQL, "drug_spending_trends": drugs.SPENDING_TRENDS_SQL,
     "generic_drug_use": drugs.GENERIC_USE_SQL, "hospital_market_concentration": markets.CONCENTRATION_SQL,
     "hospital_value": markets.VALUE_SQL, "deactivated_provider_activity": oversight.DEACTIVATED_ACTIVITY_SQL,
-    "provider_outliers": oversight.OUTLIERS_SQL, "load_audit_report": load_checks.LOAD_AUDIT_SQL,
+    "provider_outliers": oversight.OUTLIERS_SQL, "telehealth_adoption": monitoring.TELEHEALTH_SQL, "yearly_trend_alerts": monitoring.ALERTS_SQL, "load_audit_report": load_checks.LOAD_AUDIT_SQL,
 }
 
 
@@ -108,6 +109,32 @@ def test_market_concentration(spark):
     assert out == {"TX": (3, 100, "c", D("40.00"), D("3400.0")), None: (1, 5, "a", D("100.00"), D("10000.0"))}
 
 
+def test_networks_are_connected_groups(spark):
+    random.seed(9)
+    links = [(f"{random.randrange(400):03d}", f"{random.randrange(400):03d}") for _ in range(230)]
+    links += [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(100)] + [("hub", f"h{i}") for i in range(300)] + [("x", "x"), ("x", None)]
+    names = {n: n for link in links for n in link if n}
+    for _ in range(len(names)):
+        changed = False
+        for a, b in links:
+            if b and names[a] != names[b]:
+                names[a] = names[b] = min(names[a], names[b])
+                changed = True
+        if not changed:
+            break
+    assert dict(networks(spark.createDataFrame(links, "a string, b string")).collect()) == names
+    assert networks(spark.createDataFrame([], "a string, b string")).count() == 0
+
+
+def test_referral_networks(spark):
+    s1, s2, s3, r1, r2, r3 = (str(n) * 10 for n in (1, 2, 3, 4, 5, 6))
+    rows = [(s1, r1, "10", "9.00", 2020), (s1, r1, "10", "9.00", 2020), (s1, r2, "1", "10", 2021), (s2, r2, " 2 ", "50", 2020), (s2, r3, "1", "5", 2020),
+            (s3, r3, "NA", "5", 2020), (s3, None, "9", "5", 2020)]
+    table = spark.createDataFrame(rows, "supplier_npi string, referring_npi string, number_of_services string, avg_medicare_payment string, data_year int")
+    # The repeated row counts once, so the second provider brings a tenth of the first supplier's payments.
+    assert [tuple(r) for r in oversight.referral_networks(table).collect()] == [(s1, 2, 2, 3, D("200.00"))]
+
+
 def test_practice_styles_are_compact(spark):
     random.seed(4)
     names = practice_styles.TOTALS + practice_styles.PERCENTAGES
