@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremart.llm.components import connected
-from caremart.llm.key_counts import BLOCK_CHARS, answered, count_keys, deal
+from caremart.llm.key_counts import answered, count_keys, deal
 from caremart.llm.scratch import ensure_importable, stored
 from caremart.llm.words import mix, shingle_sets, slices
 
@@ -26,6 +26,8 @@ PERCENT = 75
 GROUPS = 64
 FAN = 16
 CELL_SHINGLES = 2_000_000
+# A task holds the texts, shingles and counts of one block at a time.
+BLOCK_CHARS = 8_000_000
 KEY_BYTES = 4
 
 
