@@ -9,7 +9,6 @@ the functions in ``caremart.plans`` directly for other values.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import time
 import uuid
 
@@ -364,20 +363,15 @@ def build_warehouse(spark: SparkSession, data_dir: str, warehouse: str) -> DataF
     return report
 
 
-def shared_warehouse(spark: SparkSession, data_dir: str) -> str:
-    """The folder of the warehouse of ``data_dir`` in the shared folder."""
-    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_folder(spark)}/warehouse-{name}"
-
-
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the warehouse of ``data_dir`` in the shared folder; one row per load and mart with its rows."""
-    from caremart.plans.warehouse import refresh
+    from caremart.plans.warehouse import refresh, shared_warehouse
     return refresh(spark, data_dir, shared_warehouse(spark, data_dir), DEFAULT_AS_OF)
 
 
 def load_cost_reports_postacute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost reports of nursing homes, home-health agencies and hospices, each kind loaded into its own table."""
+    from caremart.plans.warehouse import shared_warehouse
     from caremart.sources import ingest
     raw = Models(spark, data_dir).raw
     loads = {kind: (ingest.postacute_reports_spec(kind, raw.cost_report_cells), raw.cost_reports) for kind in ingest.POSTACUTE_KINDS}
