@@ -59,6 +59,7 @@ MART_TESTS = {
     "opioid_by_state": [("unique", ("state", "data_year"))],
     "opioid_prescriber_ranks": [("unique", ("prescriber_npi", "data_year"))],
     "hospital_performance": [("not_null", "ccn"), ("unique", ("ccn", "data_year"))],
+    "hospital_readmissions": [("not_null", "ccn"), ("unique", ("ccn", "data_year"))],
     "hospital_charge_variation": [("not_null", "ccn"), ("not_null", "drg_code")],
     "facility_financials": [("not_null", "rpt_rec_num"), ("unique", ("rpt_rec_num",))],
     "nursing_home_staffing_quarterly": [("not_null", "ccn"), ("unique", ("ccn", "year", "quarter")),

@@ -50,6 +50,7 @@ def styles(providers: DataFrame, count: int = STYLES, seed: int = SEED) -> DataF
     points = providers.withColumn("vector", array_to_vector("position")).cache()
     distinct = points.select("position").distinct().limit(count).count()
     if distinct < 2:
+        points.unpersist()
         return providers.withColumn("style", F.lit(0))
     for attempt in range(_ATTEMPTS):
         model = KMeans(k=distinct, seed=seed + attempt, maxIter=200, tol=1e-9, featuresCol="vector", predictionCol="style").fit(points)
