@@ -6,7 +6,8 @@ out most pairs; the pairs that are left are verified on the shingles themselves.
 
 Documents that may be linked are first brought together. A document can only have a partner if
 enough of its shingles occur elsewhere, and partners share one of their rarest shingles; documents connected in
-this way form small groups, each searched with a tree of its own. No link is lost on the way.
+this way form groups, each searched with a tree of its own. Where a group grows so large that its parts
+would be compared over and over, it is searched by rare shingle instead. No link is lost on the way.
 """
 
 from __future__ import annotations
@@ -70,28 +71,43 @@ class CountTree:
         return self.order[at]
 
 
-def link_counts(sets: list[np.ndarray], copies: np.ndarray, across: int = 0,
-                percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
+class Overlaps:
+    """Sizes of intersections, with one marked set compared with many others at once."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in sets])
+        _, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        self.parts = np.split(numbers.astype(np.int32), np.cumsum(self.sizes)[:-1])
+        self.marked = np.zeros(len(numbers) + 1, bool)
+
+    def __call__(self, i: int, others: np.ndarray) -> np.ndarray:
+        self.marked[self.parts[i]] = True
+        sizes = self.sizes[others]
+        # The last number belongs to no set; it gives an empty set at the end a place to begin.
+        found = self.marked[np.concatenate([self.parts[j] for j in others] + [[len(self.marked) - 1]])]
+        self.marked[self.parts[i]] = False
+        return np.where(sizes > 0, np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64), 0)
+
+
+def link_counts(sets: list[np.ndarray], copies: np.ndarray, across: int = 0, percent: int = PERCENT,
+                elsewhere: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """For each set the first set it is connected with by links, and the copies of all sets linked to it.
 
     With ``across``, only the first ``across`` sets are compared, and only with the sets after them.
+    Sets that share one of their keys in ``elsewhere`` are left to another call.
     """
     root, found = np.arange(len(sets)), np.zeros(len(sets), np.int64)
-    tree = CountTree(sets)
-    # Shingles by number, so that one marked set is compared with many others at once.
-    _, shingles = np.unique(np.concatenate(sets), return_inverse=True)
-    parts = np.split(shingles.astype(np.int32), np.cumsum(tree.sizes)[:-1])
-    marked = np.zeros(len(shingles), bool)
+    tree, overlap = CountTree(sets), Overlaps(sets)
+    met = Overlaps(elsewhere) if elsewhere else None
     for i in range(across or len(sets)):
         near = tree.near(i, percent)
         near = near[near >= max(i + 1, across)]
         if not len(near):
             continue
-        marked[parts[i]] = True
-        starts = np.cumsum(tree.sizes[near]) - tree.sizes[near]
-        both = np.add.reduceat(marked[np.concatenate([parts[j] for j in near])], starts, dtype=np.int64)
-        marked[parts[i]] = False
+        both = overlap(i, near)
         others = near[100 * both >= percent * (tree.sizes[i] + tree.sizes[near] - both)]
+        if met and len(others):
+            others = others[met(i, others) == 0]
         found[i] += copies[others].sum()
         found[others] += copies[i]
         joined = np.unique(root[np.append(others, i)])
@@ -101,7 +117,7 @@ def link_counts(sets: list[np.ndarray], copies: np.ndarray, across: int = 0,
 
 
 def shingled(docs: DataFrame, width: int, percent: int, block_chars: int) -> DataFrame:
-    """(doc_id, n, node, shingles, keys) of every document, as a stored table.
+    """(doc_id, n, node, shingles, keys, block) of every document, as a stored table.
 
     ``node`` names the set of shingles. ``shingles`` and ``keys`` are null for documents that
     cannot have a partner, and for repeats of a set within a block. Two linked sets share at least
@@ -135,14 +151,38 @@ def shingled(docs: DataFrame, width: int, percent: int, block_chars: int) -> Dat
         return pa.table({
             "doc_id": table.column("doc_id"), "n": pa.array([len(s) for s in sets], pa.int64()),
             "node": pa.array(nodes, pa.int64()), "shingles": pa.array(shingles, pa.binary()),
-            "keys": pa.array(rare, pa.list_(pa.int64()))})
+            "keys": pa.array(rare, pa.list_(pa.int64())), "block": table.column("block")})
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     dealt, blocks = deal(rows, block_chars)
     answers = count_keys(dealt, blocks, keys_of, KEY_BYTES)
     kind = rows.schema["doc_id"].dataType.simpleString()
     return stored(dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        candidates, f"doc_id {kind}, n long, node long, shingles binary, keys array<long>"), "shingled")
+        candidates, f"doc_id {kind}, n long, node long, shingles binary, keys array<long>, block int"), "shingled")
+
+
+def _cells(nodes: DataFrame, copies: DataFrame, cell_shingles: int) -> DataFrame:
+    """(node, block, copies, by_key, cell, parts): where every set that may have a link is to be searched.
+
+    A cell is a group of connected sets. It is cut into parts of ``cell_shingles``, and all pairs of
+    parts are searched. A group of more parts than its sets have keys is searched key by key, which
+    sends each set less often.
+    """
+    keyed = nodes.select("node", F.explode("keys").alias("key")).distinct()
+    hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("held")).where("held > 1").drop("held")
+    groups = connected(keyed.join(hubs, "key").select("node", "hub"))
+    # Of the same set in several blocks, one row is searched.
+    grouped = (nodes.select("node", "block", "n", F.size("keys").alias("keys")).join(groups, "node")
+               .join(copies, "node", "left").where("home is null or home = block"))
+    parts = F.ceil(F.sum("n") / cell_shingles).cast("int").alias("parts")
+    sizes = grouped.groupBy("root").agg(parts, F.avg("keys").alias("width"))
+    placed = stored(grouped.join(sizes, "root").select(
+        "node", "block", "n", F.coalesce("copies", F.lit(1)).alias("copies"), (F.col("parts") > F.col("width")).alias("by_key"),
+        F.col("root").alias("cell"), "parts"), "placed")
+    spread = placed.where("by_key").drop("cell", "parts").join(
+        nodes.select("node", "block", F.explode("keys").alias("cell")), ["node", "block"])
+    held = spread.groupBy("cell").agg(parts, F.count("*").alias("held")).where("held > 1").drop("held")
+    return placed.where("not by_key").unionByName(spread.join(held, "cell")).drop("n")
 
 
 def _links(table: DataFrame, copies: DataFrame, percent: int, cell_shingles: int) -> DataFrame:
@@ -152,32 +192,31 @@ def _links(table: DataFrame, copies: DataFrame, percent: int, cell_shingles: int
     copies of its own set are not among them.
     """
     nodes = table.where("shingles is not null")
-    keyed = nodes.select("node", F.explode("keys").alias("key")).distinct()
-    hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("held")).where("held > 1").drop("held")
-    groups = connected(keyed.join(hubs, "key").select("node", "hub")).join(copies, "node", "left")
-    # Sets are sent once per cell. A large group is cut into parts, and every two parts make a cell.
-    grouped = nodes.select("node", "n", "shingles").join(groups, "node")
-    parts = grouped.groupBy("root").agg(F.ceil(F.sum("n") / cell_shingles).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    celled = (grouped.join(parts, "root").withColumn("part", part)
+    celled = (_cells(nodes, copies, cell_shingles).withColumn("part", part)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("root", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"),
-                      "part", "node", F.coalesce("copies", F.lit(1)).alias("copies"), "shingles"))
+              .join(nodes.select("node", "block", "shingles", "keys"), ["node", "block"])
+              .select("by_key", "cell", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"),
+                      "part", "node", "copies", "shingles", F.when(F.col("by_key"), F.col("keys")).alias("keys")))
 
     def search(cell: pa.Table) -> pa.Table:
-        left, right = cell.column("left")[0].as_py(), cell.column("right")[0].as_py()
-        rows = {node: rest for node, *rest in zip(*[cell.column(c).to_pylist() for c in ("node", "part", "copies", "shingles")])}
         # Pairs within a part are compared in the part's own cell only.
-        names = sorted(rows, key=lambda node: rows[node][0])
-        across = sum(rows[node][0] == left for node in names) if left < right else 0
-        if left < right and across in (0, len(names)):
+        cell = cell.sort_by("part")
+        left, right, key = (cell.column(c)[0].as_py() for c in ("left", "right", "cell"))
+        nodes, copies, part = (cell.column(c).to_numpy() for c in ("node", "copies", "part"))
+        across = int((part == left).sum()) if left < right else 0
+        if left < right and across in (0, len(nodes)):
             return pa.table({c: pa.array([], pa.int64()) for c in ("node", "linked", "links")})
-        root, links = link_counts([np.frombuffer(rows[node][2], np.uint64) for node in names],
-                                  np.array([rows[node][1] for node in names]), across, percent)
-        names, some = np.array(names, np.int64), links > 0
-        return pa.table({"node": pa.array(names[some]), "linked": pa.array(names[root[some]]), "links": pa.array(links[some])})
+        sets = [np.frombuffer(s, np.uint64) for s in cell.column("shingles").to_pylist()]
+        # Sets that share several keys are compared under the smallest.
+        smaller = None
+        if cell.column("by_key")[0].as_py():
+            smaller = [np.array([k for k in keys if k < key], np.int64) for keys in cell.column("keys").to_pylist()]
+        root, links = link_counts(sets, copies, across, percent, smaller)
+        some = links > 0
+        return pa.table({"node": pa.array(nodes[some]), "linked": pa.array(nodes[root[some]]), "links": pa.array(links[some])})
 
-    return celled.groupBy("root", "left", "right").applyInArrow(search, "node long, linked long, links long")
+    return celled.groupBy("by_key", "cell", "left", "right").applyInArrow(search, "node long, linked long, links long")
 
 
 def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, block_chars: int = BLOCK_CHARS,
@@ -191,7 +230,8 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     number of other rows that the row is linked to, copies included.
     """
     table = shingled(docs, width, percent, block_chars)
-    copies = table.where("node is not null").groupBy("node").agg(F.count("*").alias("copies")).where("copies > 1")
+    copies = table.where("node is not null").groupBy("node").agg(
+        F.count("*").alias("copies"), F.min(F.when(F.col("shingles").isNotNull(), F.col("block"))).alias("home")).where("copies > 1")
     links = stored(_links(table, copies, percent, cell_shingles), "found")
     roots = connected(links.select("node", "linked"))
     linked_to = links.groupBy("node").agg(F.sum("links").alias("links"))

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from caremart.llm import backoff_lm, components, jaccard_join, language_id, nearest_vectors
+from caremart.llm import backoff_lm, components, jaccard_join, key_counts, language_id, nearest_vectors
 
 
 def test_components_of_paths_stars_and_loops(spark):
@@ -52,7 +52,29 @@ def brute_components(texts):
     return [(len(s), r, n) for s, r, n in zip(sets, root, links)]
 
 
-@pytest.mark.parametrize("sizes", [{}, {"block_chars": 5_000, "cell_shingles": 150}])
+def test_blocks_write_no_more_messages_than_keys(spark):
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("the"), "id", F.col("id") % 7).alias("text"))
+    dealt, blocks = key_counts.deal(docs, block_chars=5)
+    assert blocks > 300
+
+    def numbers(table):
+        words = " ".join(table.column("text").to_pylist()).split()
+        return np.unique(np.array([int(w) if w != "the" else 999 for w in words], np.uint64) << np.uint64(53), return_counts=True)
+
+    rows = key_counts.count_keys(dealt, blocks, numbers, 6).collect()
+    assert len(rows) <= 3 * 300
+    counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in rows])
+    assert counts.max() == 300
+
+
+def test_ranges_cut_all_keys_evenly():
+    keys = np.sort(np.random.default_rng(1).integers(0, 2 ** 64, 1000, np.uint64, endpoint=False))
+    for many in (1, 3, 6_000_001):
+        ranges, places = key_counts.key_ranges(keys, many)
+        assert [(int(k) * many >> 64, int(k) * many % 2 ** 64) for k in keys] == list(zip(ranges.tolist(), places.tolist()))
+
+
+@pytest.mark.parametrize("sizes", [{}, {"block_chars": 5_000, "cell_shingles": 150}, {"block_chars": 5_000, "cell_shingles": 5}])
 def test_near_duplicates_equal_all_pairs(spark, sizes):
     texts = similar_texts()
     table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, node string")
