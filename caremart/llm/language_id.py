@@ -52,10 +52,36 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     [pa.array([lang] * len(code), pa.string()), pa.array(code), pa.array(count)], ["lang", "code", "n"])
 
 
+def _blended(n: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Chance of every byte (column) after every context (row), given counts and the chances of the next shorter context."""
+    total, kinds = n.sum(1, keepdims=True), (n > 0).sum(1, keepdims=True)
+    return np.where(total == 0, shorter, np.where(n > 0, n, kinds * shorter) / np.maximum(total + kinds, 1))
+
+
+def _tree(code: np.ndarray, n: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the code lengths of every two-byte context begin, and the code lengths in bits.
+
+    Only contexts that were seen have entries of their own; the others use those of their last byte.
+    """
+    own, last = code % base, code // base % base
+    seen, place = np.unique(code // base, return_inverse=True)
+
+    def counted(context, contexts):
+        return np.bincount(context * base + own, n, contexts * base).reshape(contexts, base)
+
+    none = _blended(counted(0, 1), np.full((1, base), 1 / 256))
+    one = _blended(counted(last, base), none)
+    two = _blended(counted(place, len(seen)), one[seen % base])
+    row = np.tile(np.arange(base), base)
+    row[seen] = base + np.arange(len(seen))
+    return (row * base).astype(np.int32), -np.log2(np.concatenate([one, two]).ravel()).astype(np.float32)
+
+
 class ByteTrees:
-    """Frozen code lengths, in bits, of every byte after every context, one table per language.
+    """Frozen code lengths, in bits, of every byte after every context, one tree per language.
 
-    Bytes unseen in training share one symbol.
+    Bytes unseen in training share one symbol. The size of a tree follows the contexts seen in its
+    language, a few megabytes at most for most languages.
     """
 
     def __init__(self, counts: pd.DataFrame):
@@ -68,20 +94,8 @@ class ByteTrees:
         self.classes[0] = 0
         self.base = len(seen) + 2
         code = sum(self.classes[d] * self.base ** k for k, d in enumerate(digits))
-        tables = []
-        for lang in self.languages:
-            mine = (counts["lang"] == lang).to_numpy()
-            full = np.bincount(code[mine], counts["n"][mine], self.base ** (ORDER + 1))
-            chance = np.full(self.base, 1 / 256)
-            for order in range(ORDER + 1):
-                # Counts of this order: sum over the bytes further back.
-                n = full.reshape(-1, self.base ** order, self.base).sum(0)
-                total, kinds = n.sum(1, keepdims=True), (n > 0).sum(1, keepdims=True)
-                shorter = np.tile(chance.reshape(-1, self.base), (len(n) // max(1, chance.size // self.base), 1))
-                whole = np.maximum(total + kinds, 1)
-                chance = np.where(total == 0, shorter, np.where(n > 0, n / whole, kinds / whole * shorter))
-            tables.append(-np.log2(chance.ravel()))
-        self.bits = np.array(tables, np.float32)
+        of_language = [(counts["lang"] == lang).to_numpy() for lang in self.languages]
+        self.trees = [_tree(code[mine], counts["n"].to_numpy()[mine], self.base) for mine in of_language]
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """Bits that each language needs for each text: array (texts, languages)."""
@@ -90,8 +104,9 @@ class ByteTrees:
         filled = np.flatnonzero(np.diff(offsets))
         if len(filled):
             code = _symbols(data, offsets, self.classes[1:], self.base)
-            for i, table in enumerate(self.bits):
-                out[filled, i] = np.add.reduceat(table[code], offsets[filled], dtype=np.float64)
+            context, own = np.divmod(code, self.base)
+            for i, (begins, bits) in enumerate(self.trees):
+                out[filled, i] = np.add.reduceat(bits[begins[context] + own], offsets[filled], dtype=np.float64)
         return out
 
 

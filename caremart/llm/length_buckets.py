@@ -78,7 +78,7 @@ def pack(docs: DataFrame, longest: int = LONGEST, buckets: int = BUCKETS, batch_
     """
     if batch_tokens < longest:
         raise ValueError("a batch must hold at least one sequence of the longest length")
-    rows = stored(sequences(docs, longest), "sequences")
+    rows = stored(sequences(docs, longest).withColumn("row", F.monotonically_increasing_id()), "sequences")
     # At most `longest` distinct lengths, whatever the corpus.
     histogram = sorted((r["length"], r["count"]) for r in rows.groupBy("length").count().collect())
     ends = bucket_lengths([n for n, _ in histogram], [c for _, c in histogram], buckets)
@@ -91,7 +91,11 @@ def pack(docs: DataFrame, longest: int = LONGEST, buckets: int = BUCKETS, batch_
     table = rows.sparkSession.createDataFrame(
         [(n, bucket_of[n], slices_of[n]) for n in bucket_of], "length int, bucket int, slices long")
     # Slices of a bucket are numbered apart and shifted by the rows of the slices before them.
-    sliced = rows.join(F.broadcast(table), "length").withColumn("slice", F.pmod("place", "slices"))
+    # Rows that repeat more often than a slice is long are dealt to all slices by their number.
+    often = rows.groupBy("place", "part").count().where(F.col("count") > SLICE_ROWS).drop("count").withColumn("often", F.lit(True))
+    dealt = F.when(F.col("often"), F.xxhash64("row")).otherwise(F.col("place"))
+    sliced = (rows.join(F.broadcast(table), "length").join(often, ["place", "part"], "left")
+              .withColumn("slice", F.pmod(dealt, "slices")))
     counts = sliced.groupBy("bucket", "slice").count()
     earlier = Window.partitionBy("bucket").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     shifts = counts.select("bucket", "slice", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("shift"))

@@ -5,9 +5,10 @@ All texts are made up for the tests.
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,8 +118,8 @@ def test_languages_of_held_out_texts(spark):
     assert [got[i].lang_pred for i, _, _ in asked] == [lang for _, _, lang in asked]
     assert all(0 <= r.score <= 1 for r in got.values()) and got[100].score == 0
     # Every context's byte probabilities add up to at most 1.
-    chances = np.exp2(-trees.bits.astype(float)).reshape(len(sounds), -1, trees.base).sum(2)
-    assert chances.max() < 1 + 1e-3
+    for _, bits in trees.trees:
+        assert np.exp2(-bits.astype(float)).reshape(-1, trees.base).sum(1).max() < 1 + 1e-3
     assert language_id.train(spark.createDataFrame([], "text string, lang string")) is None
     assert {r.lang_pred for r in language_id.identify(table, None).collect()} == {"und"}
 
@@ -126,7 +127,37 @@ def test_languages_of_held_out_texts(spark):
 def test_copies_of_a_text_do_not_change_the_trees(spark):
     known = [(f"text number {i} of {lang}", lang) for lang in ("aa", "bb") for i in range(20)]
     once, often = (language_id.train(spark.createDataFrame(known + [known[0]] * n, "text string, lang string")) for n in (0, 500))
-    assert np.array_equal(once.bits, often.bits)
+    assert all(np.array_equal(a, b) for one, other in zip(once.trees, often.trees) for a, b in zip(one, other))
+
+
+def plain_code_length(known: list[str], text: str) -> float:
+    """Bits of ``text`` by prediction by partial matching, one byte at a time; None stands before every text."""
+    follows = defaultdict(Counter)
+    for one in known:
+        data = [None, None, *one.encode()]
+        for i in range(2, len(data)):
+            for order in range(3):
+                follows[tuple(data[i - order:i])][data[i]] += 1
+
+    def chance(context, byte):
+        shorter = chance(context[1:], byte) if context else 1 / 256
+        seen = follows.get(context)
+        if not seen:
+            return shorter
+        whole = seen.total() + len(seen)
+        return seen[byte] / whole if byte in seen else len(seen) / whole * shorter
+
+    data = [None, None, *text.encode()]
+    return -sum(math.log2(chance(tuple(data[i - 2:i]), data[i])) for i in range(2, len(data)))
+
+
+def test_code_lengths_equal_plain_partial_matching(spark):
+    known = {"aa": ["the cat sat", "a hat", "that"], "bb": ["le chat était là", "l'été"], "cc": ["x"]}
+    rows = [(text, lang) for lang, texts in known.items() for text in texts]
+    trees = language_id.train(spark.createDataFrame(rows, "text string, lang string"))
+    asked = ["the chat", "été", "", "zzz 漢字", "x", "tat at the hat"]
+    want = [[plain_code_length(known[lang], text) for lang in trees.languages] for text in asked]
+    assert np.allclose(trees.code_lengths(pa.array(asked)), want, rtol=1e-5)
 
 
 def test_scores_follow_the_backoff_model(spark):

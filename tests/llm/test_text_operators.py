@@ -218,6 +218,16 @@ def test_batches_hold_every_token_within_budget(spark):
     assert length_buckets.pack(docs(spark, [])).count() == 0
 
 
+def test_rows_that_repeat_often_are_packed_once_each(spark, monkeypatch):
+    monkeypatch.setattr(length_buckets, "SLICE_ROWS", 50)
+    rows = [(1, "one two", "s")] * 1000 + [(i, "w " * (i % 9), "s") for i in range(500)]
+    got = length_buckets.pack(docs(spark, rows), longest=16, buckets=2, batch_tokens=64).toPandas()
+    assert len(got) == 1500 and not got.duplicated(["bucket", "batch", "batch_row"]).any()
+    for bucket, some in got.groupby("bucket"):
+        full = some.groupby("batch").size().sort_index()
+        assert (full.iloc[:-1] == 64 // bucket).all() and list(full.index) == list(range(len(full)))
+
+
 def test_span_digest_matches_plain_regular_expressions(spark, small_dir):
     """On whole texts of a table, the always-reported spans equal those of Python's own matcher."""
     assign = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
