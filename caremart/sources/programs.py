@@ -4,7 +4,8 @@ Medicaid drug use, drug and fee schedules, and Medicare Advantage enrollment and
 
 Each takes the raw frame after header renaming (``conform_headers``) and returns typed
 columns. Identifiers stay text and are padded only when short; money is parsed from
-dollar text to decimals.
+dollar text to decimals. A year or quarter that the file itself does not carry is given
+as a number for a file of one period, or as a column for files read together.
 """
 
 from __future__ import annotations
@@ -137,7 +138,7 @@ def _facility_head() -> list:
             state.alias("provider_state"), state_fips(state).alias("provider_state_fips")]
 
 
-def snf_utilization(raw: DataFrame, year: int) -> DataFrame:
+def snf_utilization(raw: DataFrame, year: int | Column) -> DataFrame:
     return raw.select(*_facility_head(), parse_count("total_stays").alias("total_stays"),
                       parse_count("total_covered_days").alias("total_covered_days"),
                       _money("total_snf_charge").alias("total_snf_charge"),
@@ -146,7 +147,7 @@ def snf_utilization(raw: DataFrame, year: int) -> DataFrame:
                       F.lit(year).cast("int").alias("data_year"))
 
 
-def hha_utilization(raw: DataFrame, year: int) -> DataFrame:
+def hha_utilization(raw: DataFrame, year: int | Column) -> DataFrame:
     return raw.select(*_facility_head(), parse_count("total_episodes").alias("total_episodes"),
                       parse_count("total_hha_visits").alias("total_hha_visits"),
                       _money("total_hha_charge").alias("total_hha_charge"),
@@ -155,7 +156,7 @@ def hha_utilization(raw: DataFrame, year: int) -> DataFrame:
                       F.lit(year).cast("int").alias("data_year"))
 
 
-def hospice_utilization(raw: DataFrame, year: int) -> DataFrame:
+def hospice_utilization(raw: DataFrame, year: int | Column) -> DataFrame:
     return raw.select(*_facility_head(), parse_count("total_beneficiaries").alias("total_beneficiaries"),
                       parse_count("total_days").alias("total_days"),
                       _money("total_hospice_charge").alias("total_hospice_charge"),
@@ -163,7 +164,7 @@ def hospice_utilization(raw: DataFrame, year: int) -> DataFrame:
                       F.lit(year).cast("int").alias("data_year"))
 
 
-def equipment_claims(raw: DataFrame, year: int) -> DataFrame:
+def equipment_claims(raw: DataFrame, year: int | Column) -> DataFrame:
     """Medical-equipment lines: referrer x supplier x code, both NPIs normalised, averages."""
     return raw.select(
         normalize_npi("referring_npi").alias("referring_npi"), normalize_npi("supplier_npi").alias("supplier_npi"),
@@ -179,7 +180,7 @@ def equipment_claims(raw: DataFrame, year: int) -> DataFrame:
 
 
 # --------------------------------------------------------------- drugs and fees
-def medicaid_drug_use(raw: DataFrame, year: int) -> DataFrame:
+def medicaid_drug_use(raw: DataFrame, year: int | Column) -> DataFrame:
     """State x package code x quarter; suppressed rows are kept (with their flag)."""
     state = F.upper(parse_text("state"))
     return raw.select(
@@ -192,7 +193,7 @@ def medicaid_drug_use(raw: DataFrame, year: int) -> DataFrame:
         parse_text("suppression_flag").alias("suppression_flag"), F.lit(year).cast("int").alias("data_year"))
 
 
-def drug_prices(raw: DataFrame, quarter: int, year: int) -> DataFrame:
+def drug_prices(raw: DataFrame, quarter: int | Column, year: int | Column) -> DataFrame:
     """Quarterly drug payment limits per procedure code (not rounded to cents)."""
     return raw.select(
         F.upper(parse_text("hcpcs_code")).alias("hcpcs_code"),
@@ -202,7 +203,7 @@ def drug_prices(raw: DataFrame, quarter: int, year: int) -> DataFrame:
         F.lit(quarter).cast("int").alias("quarter"), F.lit(year).cast("int").alias("data_year"))
 
 
-def lab_fees(raw: DataFrame, year: int) -> DataFrame:
+def lab_fees(raw: DataFrame, year: int | Column) -> DataFrame:
     return raw.select(F.upper(parse_text("hcpcs_code")).alias("hcpcs_code"),
                       F.upper(parse_text("short_description")).alias("short_description"),
                       _money("rate").alias("payment_limit"), _money("floor").alias("national_floor"),
@@ -216,7 +217,7 @@ def equipment_fees(raw: DataFrame, quarter: str) -> DataFrame:
                       F.lit(quarter).alias("quarter_label"))
 
 
-def outpatient_groups(raw: DataFrame, year: int) -> DataFrame:
+def outpatient_groups(raw: DataFrame, year: int | Column) -> DataFrame:
     return raw.select(parse_text("apc").alias("apc"), F.upper(parse_text("group_title")).alias("group_title"),
                       _money("payment_rate").alias("payment_rate"),
                       _num("relative_weight", 4, "decimal(10,4)").alias("relative_weight"),
@@ -224,7 +225,7 @@ def outpatient_groups(raw: DataFrame, year: int) -> DataFrame:
                       F.lit(year).cast("int").alias("effective_year"))
 
 
-def nursing_rates(raw: DataFrame, year: int) -> DataFrame:
+def nursing_rates(raw: DataFrame, year: int | Column) -> DataFrame:
     return raw.select(F.upper(parse_text("payment_group")).alias("payment_group"),
                       F.upper(parse_text("component")).alias("component"), _money("rate").alias("rate"),
                       _num("case_mix_index", 4, "decimal(10,4)").alias("case_mix_index"),
@@ -232,7 +233,7 @@ def nursing_rates(raw: DataFrame, year: int) -> DataFrame:
 
 
 # ------------------------------------------------------------ Medicare Advantage
-def ma_enrollment(raw: DataFrame, year: int) -> DataFrame:
+def ma_enrollment(raw: DataFrame, year: int | Column) -> DataFrame:
     """Contract x plan x county x month enrollment with the state prefix of the county."""
     county = pad_left(parse_text("county_fips"), 5)
     return raw.select(
@@ -244,7 +245,7 @@ def ma_enrollment(raw: DataFrame, year: int) -> DataFrame:
         _rate_fraction("penetration_rate").alias("penetration_rate"), F.lit(year).cast("int").alias("data_year"))
 
 
-def ma_benchmarks(raw: DataFrame, year: int) -> DataFrame:
+def ma_benchmarks(raw: DataFrame, year: int | Column) -> DataFrame:
     """County rate book: money to cents; percent signs stripped but not rescaled."""
     def pct_text(c):
         return F.regexp_replace(parse_text(c), "%", "").try_cast("decimal(10,4)")
