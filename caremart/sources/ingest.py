@@ -22,6 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caremart.functions.frames import distinct_rows
 from caremart.functions.text import clean
 from caremart.operators import quality as Q
 from caremart.sources.programs import conform_headers
@@ -144,7 +145,7 @@ def ingest(spark: SparkSession, spec: SourceSpec, raw: DataFrame, warehouse: str
             raise Q.ValidationBlocked(f"{spec.name}: missing required columns {missing}")
         Q.raise_if_blocked(results, spec.name)
 
-        base = renamed.distinct() if spec.dedupe else renamed
+        base = distinct_rows(renamed) if spec.dedupe else renamed
         if spec.prepare:
             base = spec.prepare(base)
         base = base.persist(StorageLevel.MEMORY_AND_DISK)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremart.functions.dates import parse_date
+from caremart.functions.frames import distinct_rows
 from caremart.functions.geo_codes import state_fips
 from caremart.functions.text import clean, normalize_npi
 from caremart.operators import quality as Q
@@ -109,7 +110,7 @@ class RegistryLoad:
 
 def counted_rows(raw: DataFrame) -> DataFrame:
     """Cleaned distinct rows with ``_rows``, how many of them share the NPI and snapshot."""
-    rows = clean_rows(raw).distinct()
+    rows = distinct_rows(clean_rows(raw))
     # Rows without an NPI fail another rule, so they are spread out and not counted together.
     spread = F.when(F.col("npi").isNull(), F.xxhash64(*rows.columns))
     per_key = Window.partitionBy("npi", "snapshot_date", spread)

@@ -1,6 +1,7 @@
 """Physical-plan properties: pruned scans, no Cartesian products, no row-at-a-time Python."""
 
 import inspect
+import re
 
 import pytest
 
@@ -69,3 +70,19 @@ def test_price_ranks_are_not_ordered_in_one_task_per_code(spark, small_dir):
     plan = _plan(jobs.procedure_price_variation(spark, small_dir))
     ordered = [line for line in plan.splitlines() if "Window [" in line and "price#" in line]
     assert ordered and all("_cent#" in line for line in ordered)
+
+
+@pytest.mark.parametrize("name", ["load_partb_services"])
+def test_whole_rows_are_gathered_only_after_they_move(spark, small_dir, name):
+    # A task that gathers whole rows as it reads them holds its whole part of the file.
+    lines = _plan(getattr(jobs, name)(spark, small_dir)).splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "rendering_npi_name" in line)
+    move = max(i for i, line in enumerate(lines[:scan]) if "Exchange" in line)
+    assert not any("Aggregate" in line for line in lines[move:scan])
+
+
+def test_whole_rows_move_to_more_partitions_when_there_is_more_input(spark):
+    from caremart.functions.frames import distinct_rows
+    few, many = (distinct_rows(spark.range(0, 300, 1, n).selectExpr("id % 100 as k", "id % 50 as v")) for n in (1, 6))
+    parts = [int(re.search(r", (\d+)\), REPARTITION", _plan(df))[1]) for df in (few, many)]
+    assert parts[1] == 6 * parts[0] and many.count() == few.count() == 100
