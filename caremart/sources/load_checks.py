@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremart.functions.dates import parse_date
+from caremart.functions.frames import distinct_rows
 from caremart.functions.sql_text import clean as sql_clean
 from caremart.functions.text import clean_all
 from caremart.operators.audit import audit_rows
@@ -24,7 +25,7 @@ def load_audit(services: DataFrame, prescriptions: DataFrame, registry: DataFram
     Repeated raw rows count once; values are compared without surrounding white space.
     """
     def rows(raw):
-        return clean_all(raw.distinct(), ("",))
+        return clean_all(distinct_rows(raw), ("",))
 
     # Providers without a number fail another check; they are spread out and not counted together.
     alone = F.when(F.col("npi").isNull(), F.rand(0))

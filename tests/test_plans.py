@@ -72,7 +72,7 @@ def test_price_ranks_are_not_ordered_in_one_task_per_code(spark, small_dir):
     assert ordered and all("_cent#" in line for line in ordered)
 
 
-@pytest.mark.parametrize("name", ["load_partb_services"])
+@pytest.mark.parametrize("name", ["load_partb_services", "load_audit_report"])
 def test_whole_rows_are_gathered_only_after_they_move(spark, small_dir, name):
     # A task that gathers whole rows as it reads them holds its whole part of the file.
     lines = _plan(getattr(jobs, name)(spark, small_dir)).splitlines()
