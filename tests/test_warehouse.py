@@ -6,6 +6,7 @@ import os
 import pytest
 
 from caremart.plans import warehouse
+from caremart.session import COMPILED_BYTES, METHOD_LIMIT
 from caremart.sources import sinks
 
 AS_OF = dt.date(2025, 1, 6)
@@ -50,3 +51,14 @@ def test_a_second_refresh_writes_nothing(spark, small_dir, tmp_path):
     stored = files_of(target)
     assert warehouse.refresh(spark, small_dir, target, AS_OF).collect() == first and files_of(target) == stored
     assert {r.status for r in first} == {"ok"}
+
+
+def test_a_refresh_runs_in_methods_that_the_jvm_compiles(spark, small_dir, tmp_path, monkeypatch):
+    def limit(refresh, name):
+        return int(refresh.spark.conf.get(METHOD_LIMIT))
+
+    monkeypatch.setattr(warehouse.Refresh, "load", limit)
+    monkeypatch.setattr(warehouse.Refresh, "build", limit)
+    report = warehouse.refresh(spark, small_dir, str(tmp_path), AS_OF).collect()
+    assert {r.rows_written for r in report} == {COMPILED_BYTES}
+    assert spark.conf.get(METHOD_LIMIT, None) is None
