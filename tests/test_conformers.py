@@ -119,3 +119,27 @@ def test_code_tables(spark):
     asp = P.drug_prices(_frame(spark, {"hcpcs_code": "j9999", "short_description": "x", "dosage": "1 mg",
                                        "payment_limit": "$1,234.5678"}), 1, 2024).first()
     assert asp.payment_limit == Decimal("1234.5678") and asp.hcpcs_code == "J9999"
+
+
+def test_prescription_lines_trim_each_text_column_once(spark):
+    """Unit costs and rules read cleaned columns: the plan names few trims for each column."""
+    columns = ["prescriber_npi", "prescriber_last_name", "prescriber_first_name", "prescriber_state",
+               "specialty_description", "drug_name", "generic_name", "total_claim_count", "total_day_supply",
+               "total_drug_cost", "total_beneficiary_count", "is_opioid_flag"]
+    raw = spark.createDataFrame([(" 12", "L", "F\t", "ca ", "S", " Drug", "dRUG", " 4", "8 ", "10.50", "NA", "Y\n", 2021)],
+                                ", ".join(f"{c} string" for c in columns) + ", data_year int")
+    lines = partd.load(raw).lines
+    r = lines.first()
+    assert (r.prescriber_npi, r.prescriber_first_name, r.prescriber_state, r.drug_name) == ("0000000012", "F", "CA", "Drug")
+    assert (str(r.cost_per_claim), str(r.cost_per_day), r.is_generic, r.is_opioid) == ("2.62", "1.31", True, True)
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    # Two for each column, as test and as value, and some more in the filter of the row rules.
+    assert plan.count("trim(") <= 3 * len(columns)
+
+
+def test_strip_removes_white_space_at_both_ends_only(spark):
+    from caremart.functions.text import WHITESPACE, strip
+    values = [w + "a b" for w in WHITESPACE] + ["a b" + w for w in WHITESPACE] + [WHITESPACE + "a b" + WHITESPACE, "a b"]
+    others = ["\x01a", "a\x01", "\u00a0a\u00a0", "\u00e9", "", None]
+    rows = spark.createDataFrame([(v,) for v in values + others + [WHITESPACE]], "v string").select(strip("v")).collect()
+    assert [r[0] for r in rows] == ["a b"] * len(values) + others + [""]
